@@ -1,0 +1,34 @@
+"""The as-of join: what held for a key at a given moment."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyweir.functions.times import MICROSECOND
+from tallyweir.operators.ordered import with_max_before
+from tallyweir.operators.slices import Slices
+
+
+def asof_join(rows: DataFrame, timeline: DataFrame, slices: Slices) -> DataFrame:
+    """Give each row the other columns of its key's latest timeline entry at or before its time.
+
+    Both frames have the key columns and the one time column of `slices`. Every row is kept
+    exactly once, with nulls if nothing matches; null keys and times match nothing. Among
+    entries at the same instant, the one that is greatest in its other columns wins.
+
+    The two frames are sorted together, so no row is ever paired with more than one entry.
+    """
+    (time,) = slices.order
+    located_by = [*slices.keys, time]
+    payload = [name for name in timeline.columns if name not in located_by]
+    # Entries move one tick back, so that rows at the same instant see them as earlier.
+    entries = timeline.dropna(subset=located_by).select(
+        *slices.keys,
+        (F.col(time) - F.lit(MICROSECOND)).alias(time),
+        F.struct(time, *payload).alias("_entry"),
+    )
+    both = rows.unionByName(entries, allowMissingColumns=True)
+    return (
+        with_max_before(both, slices, "_match", F.col("_entry"))
+        .where(F.col("_entry").isNull())
+        .select(*rows.columns, *(F.col("_match")[name].alias(name) for name in payload))
+    )
