@@ -33,13 +33,13 @@ def trailing_distinct(rows: DataFrame, day: str, value: str, days: int) -> DataF
 def frequent_values(rows: DataFrame, value: str, share: float, error: float) -> DataFrame:
     """The values that make up at least `share` of the non-null column `value`.
 
-    `estimated_count` is never too low, and too high by at most `error` times the number of rows.
-    So no frequent value is missed, and none with a share below `share - error` is reported.
+    `estimated_count` is off by at most half of `error` times the number of rows. So no frequent
+    value is missed, and none with a share below `share - error` is reported.
     """
     if not 0 < error < share <= 1:
         raise ValueError("0 < error < share <= 1 is required")
-    # A sketch of m counters is off by less than 4 / m of all rows.
-    counters = math.ceil(4 / error)
+    # A sketch of m counters is off by less than 3 / m of all rows.
+    counters = math.ceil(6 / error)
     most_reported = math.ceil(1 / (share - error))
     return (
         rows.where(F.col(value).isNotNull())
@@ -49,11 +49,13 @@ def frequent_values(rows: DataFrame, value: str, share: float, error: float) ->
             F.expr(f"approx_top_k_accumulate(`{value}`, {counters})").alias("sketch"),
             F.count("*").alias("total"),
         )
+        # Without a group, an empty partition emits an empty sketch, which Spark 4.1 fails to write.
+        .groupBy(F.lit(True))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
             F.sum("total").alias("total"),
         )
         .select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_reported})")))
-        .where(F.col("count") / F.col("total") >= share)
+        .where(F.col("count") / F.col("total") >= share - error / 2)
         .select(F.col("item").alias(value), F.col("count").alias("estimated_count"))
     )

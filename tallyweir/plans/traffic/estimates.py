@@ -31,7 +31,8 @@ def approx_frequent_paths(
 ) -> DataFrame:
     """The raw page paths that draw at least `share` of all events with a path.
 
-    Counts are too high by at most `error` of all those events.
+    Counts are off by less than `error` of all those events, and paths that fall short of `share`
+    by less than that may appear too.
     """
     events = read_table(spark, data_dir, "activity_log").select("event_id", "page_path").distinct()
     return frequent_values(events, "page_path", share, error)
