@@ -43,4 +43,5 @@ def revenue() -> Column:
 
 def money_sum(amount: str) -> Column:
     """The exact sum of the non-null values of the column `amount`, 0.00 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    # Most events have no amount; the filter spares them the slow update of a wide decimal.
+    return F.expr(f"coalesce(sum({amount}) FILTER (WHERE {amount} IS NOT NULL), 0)").cast(MONEY)

@@ -33,9 +33,8 @@ def epoch_micros(time: str) -> Column:
 
 
 def time_cell(time: str, width: timedelta) -> Column:
-    """The start, in epoch microseconds, of the cell of a fixed grid that `time` falls in."""
-    position = epoch_micros(time)
-    return position - F.pmod(position, F.lit(micros(width)))
+    """The start of the cell of a fixed grid that `time` falls in. Rows without a time are dropped."""
+    return F.window(time, f"{micros(width)} microseconds")["start"]
 
 
 def as_instant(time: str) -> Column:

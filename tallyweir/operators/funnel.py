@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.operators.joins import salted_join
 from tallyweir.operators.slices import Slices
 
 
@@ -19,8 +20,8 @@ def funnel_steps(
     once, at its earliest event of the first step. It reaches each further step at the earliest
     such event strictly after the step before, if that is at most `limit` after the entry.
 
-    Each step joins events to one row per key and takes a minimum, so no history is sorted or
-    gathered, and the events of hot keys are reduced where they are read.
+    Each step joins events to one row per key and takes a minimum, so the history of a hot key is
+    never gathered in one task.
     """
     keys, moment = slices.keys, F.col(time)
     (first, enters), *later = steps.items()
@@ -33,7 +34,7 @@ def funnel_steps(
     in_time = (moment > F.col("reached_at")) & (moment - F.col("entered_at") <= F.lit(limit))
     for name, condition in later:
         reached = (
-            slices.look_up(events.where(condition).select(*keys, time), reached)
+            salted_join(events.where(condition).select(*keys, time), reached, slices)
             .where(in_time)
             .groupBy(*keys)
             .agg(F.min("entered_at").alias("entered_at"), F.min(time).alias("reached_at"))

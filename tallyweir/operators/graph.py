@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyweir.sources.folders import materialize
 
 # The jumps of one pass share one shuffle of the table that they look into.
-_JUMPS_PER_PASS = 3
+_JUMPS_PER_PASS = 4
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     own, nor do nodes that lie on a cycle or lead into one.
 
     This is pointer jumping: a node skips to what its known ancestor knows, so each pass makes the
-    known distance four times as long.
+    known distance five times as long.
     """
     pending = links.select(
         "node",
@@ -72,22 +72,15 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     trees shrink to their roots. A node that stays alone in one pass is left with a smaller
     neighbour for the next, so two passes at least halve the nodes that still have edges.
     """
-    merges: list[DataFrame] = []
+    merged = None
     edges, remaining = _distinct_edges(edges)
     while remaining:
         links = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = chain_roots(materialize(links, "links")).select("node", "root")
-        merges.append(roots)
+        merged = roots if merged is None else _rename(merged, "root", roots).unionByName(roots)
         edges, remaining = _distinct_edges(_rename(_rename(edges, "low", roots), "high", roots))
-
-    rows = rows.withColumn(name, F.col(node))
-    if not merges:
-        return rows
-    # Later passes have fewer nodes, so going backwards touches the large tables only once.
-    final = merges.pop()
-    for earlier in reversed(merges):
-        final = materialize(_rename(earlier, "root", final).unionByName(final), "components")
-    return _rename(rows, name, final)
+    alone = rows.withColumn(name, F.col(node))
+    return alone if merged is None else _rename(alone, name, merged)
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:

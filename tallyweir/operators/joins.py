@@ -1,4 +1,4 @@
-"""The as-of join: what held for a key at a given moment."""
+"""Joins that Spark lacks, or that it would run in one task for a hot key."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,24 @@ from tallyweir.operators.ordered import with_max_before
 from tallyweir.operators.slices import Slices
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, slices: Slices, how: str = "inner") -> DataFrame:
+    """An inner or left join on the keys of `slices`, with the rows of hot keys spread over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    the next step does not build on its partitioning. Use this where that is not so, as when
+    `lookup` is an aggregate. Only the hot keys of `lookup` are repeated.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"a {how} join cannot be salted")
+    if not slices.cuts:
+        return rows.join(lookup, list(slices.keys), how)
+    salts = F.when(slices.is_hot, slices.spread).otherwise(1)
+    # The partition tells equal rows apart and, unlike a random number, is the same on a retry.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(repeated, [*slices.keys, "_salt"], how).drop("_salt")
+
+
 def asof_join(rows: DataFrame, timeline: DataFrame, slices: Slices) -> DataFrame:
     """Give each row the other columns of its key's latest timeline entry at or before its time.
 

@@ -31,41 +31,46 @@ def refine_centres(
     features: Sequence[str],
     weight: str,
     centres: Sequence[Point],
-    tolerance: float = 0.01,
+    tolerance: float = 0.02,
 ) -> list[Point]:
     """Move the centres to the means of their points until the clusters have settled.
 
     In the clusters of the returned centres, at most `tolerance` of the weight is nearer to the
     mean of another cluster than to its own. No cluster is empty if there are enough distinct
-    points. `points` is read once per pass, so it should be small, cached or stored.
+    points. `points` is read once per pass, so it should be cached or stored.
     """
     centres, previous = list(centres), None
-    means = F.array(*(F.sum(F.col(name) * F.col(weight)) / F.sum(weight) for name in features))
-    farthest = F.max(F.struct("nearest.distance", F.array(*features).alias("point")))
+    means = ", ".join(f"sum(`{name}` * `{weight}`) / sum(`{weight}`)" for name in features)
     while True:
+        nearest = nearest_centre(features, centres)
         before = nearest_centre(features, previous)["index"] if previous else F.lit(-1)
-        moved = F.sum(F.when(F.col("nearest.index") != before, F.col(weight)).otherwise(0))
         clusters = (
-            points.withColumn("nearest", nearest_centre(features, centres))
-            .groupBy(F.col("nearest.index").alias("cluster"))
+            points.withColumns({"_cluster": nearest["index"], "_before": before})
+            .groupBy(F.col("_cluster").alias("cluster"))
             .agg(
-                F.sum(weight).alias("weight"),
-                moved.alias("moved"),
-                means.alias("mean"),
-                farthest.alias("farthest"),
+                F.expr(f"sum(`{weight}`) AS weight"),
+                F.expr(f"sum(if(_cluster = _before, 0, `{weight}`)) AS moved"),
+                F.expr(f"array({means}) AS mean"),
             )
             .collect()
         )
         if not clusters:
             return centres
-
         updated = {row.cluster: row.mean for row in clusters}
+        moved = sum(row.moved for row in clusters) / sum(row.weight for row in clusters)
+
         empty = [index for index in range(len(centres)) if index not in updated]
-        outlier = max(row.farthest for row in clusters)
-        if empty and outlier.distance > _SAME_POINT:
-            updated[empty[0]], previous = outlier.point, None
-        elif sum(row.moved for row in clusters) <= tolerance * sum(row.weight for row in clusters):
-            return previous
+        if empty and (outlier := _farthest_point(points, features, nearest["distance"])):
+            updated[empty[0]], previous = outlier, None
+        elif moved <= tolerance:
+            # The share was measured for the previous clusters, which are these if nothing moved.
+            return previous if moved else centres
         else:
             previous = centres
         centres = [updated.get(index, centre) for index, centre in enumerate(centres)]
+
+
+def _farthest_point(points: DataFrame, features: Sequence[str], distance: Column) -> Point | None:
+    """The point that is farthest from its centre; None if every point is a centre."""
+    farthest = F.max(F.struct(distance, F.array(*features).alias("point")))
+    return points.where(distance > _SAME_POINT).agg(farthest["point"]).first()[0]

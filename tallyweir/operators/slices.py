@@ -10,11 +10,12 @@ The sample only decides where the cuts fall. Results are exact, and the same for
 
 from __future__ import annotations
 
-import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
@@ -30,44 +31,57 @@ _SLICES_PER_PARTITION = 4
 # These two bound the sample, the cuts and everything that is broadcast, whatever the input size.
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 16
+# A key that was drawn fewer times than this may have been drawn by chance.
+_MIN_SAMPLES_PER_SLICE = 4
 
 
 @dataclass(frozen=True, eq=False)
 class Slices:
     """How to group rows by `keys`, sort them by `order`, and cut the keys that are too large.
 
-    A row's `position` is the hash of its keys followed by its order values; `cuts` are sorted
-    positions. The slices apply to every frame that has the same key and order columns.
+    A row's `position` is the hash of its keys followed by its order values as numbers; `cuts` are
+    sorted positions. The slices apply to every frame that has the same key and order columns.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    position: Column
+    position: Sequence[Column]
     cuts: Sequence[tuple[int, ...]]
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slices:
-        """Find the hot keys of `rows`. Without keys, all rows are one group.
-
-        This counts and samples `rows` at once, so pass a plain scan rather than the result of a
-        shuffle. Order columns are integers or times without a zone.
+    def plan(
+        cls,
+        table: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        where: Column | str = "true",
+    ) -> Slices:
+        """Find the hot keys among the rows of `table` that meet `where`.
+
+        Without keys, all rows are one group. Order columns are integers or times without a zone.
+        The table is counted and sampled at once; if it is a plain Parquet scan, the count reads
+        only the files' footers.
         """
-        position = F.array(_key_hash(keys), *(_as_number(rows, name) for name in order))
-        cuts: set[tuple[int, ...]] = set()
-        for _, sampled in groupby(_sample(rows, position), key=lambda found: found[0]):
-            cuts.update(list(sampled)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE])
-        return cls(keys, order, position, sorted(cuts))
+        # Keys that share a hash share their cuts, but never a window or a summary.
+        key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+        position = [key_hash, *(_as_number(table, name) for name in order)]
+        return cls(keys, order, position, _choose_cuts(table, where, position))
 
     @property
     def is_hot(self) -> Column:
-        """Whether the row's key is cut into several slices. Never null."""
-        return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        """Whether the row's key is cut into several slices."""
+        return self.position[0].isin(sorted({cut[0] for cut in self.cuts}))
 
     @property
     def is_on_cut(self) -> Column:
         """Whether the row's slice is a single position, shared by all of the slice's rows."""
         return F.col(SLICE) % 2 == 1
 
+    @property
+    def spread(self) -> int:
+        """The number of tasks that the largest key needs."""
+        return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises with the order within each key.
 
@@ -75,20 +89,25 @@ class Slices:
         """
         if not self.cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        # The cuts stay constants inside one expression; as a column they could be copied per row.
+        constants = [F.lit(values) for values in np.array(self.cuts, dtype=np.int64).T]
         strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
         position = F.col("_position")
 
+        def cut(index: Column) -> Column:
+            found = F.array(*(F.get(values, index) for values in constants))
+            return F.when(index < len(self.cuts), found)
+
         def bisect(passed: Column, stride: Column) -> Column:
             further = passed + stride
-            return F.when(F.get(cuts, further - 1) < position, further).otherwise(passed)
+            return F.when(cut(further - 1) < position, further).otherwise(passed)
 
         def number(passed: Column) -> Column:
-            return 2 * passed + F.get(cuts, passed).eqNullSafe(position).cast("int")
+            return 2 * passed + cut(passed).eqNullSafe(position).cast("int")
 
         search = F.aggregate(F.lit(strides), F.lit(0), bisect, number)
         return (
-            rows.withColumn("_position", F.when(self.is_hot, self.position))
+            rows.withColumn("_position", F.when(self.is_hot, F.array(*self.position)))
             .withColumn(SLICE, F.when(position.isNull(), 0).otherwise(search))
             .drop("_position")
         )
@@ -108,7 +127,7 @@ class Slices:
     def hand_over(self, assigned: DataFrame, summaries: DataFrame, **values: Column) -> DataFrame:
         """Compute `values` on the summaries and add them to the rows of the same slice.
 
-        They are null for ordinary keys. There are at most three summaries per cut.
+        They are null for ordinary keys. The broadcast has at most three rows per cut.
         """
         slice_id = F.struct(*self.keys, SLICE)
         handed = summaries.select(
@@ -117,43 +136,30 @@ class Slices:
         joined = assigned.join(F.broadcast(handed), slice_id == F.col("_slice_id"), "left")
         return joined.drop("_slice_id")
 
-    def look_up(self, rows: DataFrame, one_per_key: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows` on the keys to a frame with at most one row per key, as inner or left join.
-
-        Rows of hot keys are not shuffled. Their partners, at most one per cut, are broadcast.
-        """
-        keys = list(self.keys)
-        if not self.cuts:
-            return rows.join(one_per_key, keys, how)
-        hot = self.is_hot
-        ordinary = rows.where(~hot).join(one_per_key.where(~hot), keys, how)
-        return ordinary.union(rows.where(hot).join(F.broadcast(one_per_key.where(hot)), keys, how))
-
-
-def _key_hash(keys: Sequence[str]) -> Column:
-    # Keys that share a hash share their cuts, but never a window or a summary.
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-
 
 def _as_number(rows: DataFrame, name: str) -> Column:
-    """A bigint that sorts like the column, nulls first."""
+    """A bigint that sorts like the column."""
     data_type = rows.schema[name].dataType
     if isinstance(data_type, TimestampNTZType):
-        number = epoch_micros(name)
-    elif isinstance(data_type, IntegralType):
-        number = F.col(name)
-    else:
-        raise TypeError(f"cannot slice along {name}, which is a {data_type.simpleString()}")
-    return F.coalesce(number, F.lit(-(2**63)))
-
-
-def _sample(rows: DataFrame, position: Column) -> list[tuple[int, ...]]:
-    """The sorted positions of a few rows per slice; none if one slice can hold all rows."""
-    spark = rows.sparkSession
-    total = rows.count()
+        return epoch_micros(name)
+    if isinstance(data_type, IntegralType):
+        return F.col(name).cast("bigint")
+    raise TypeError(f"cannot slice along {name}, which is a {data_type.simpleString()}")
+
+
+def _choose_cuts(
+    table: DataFrame, where: Column | str, position: Sequence[Column]
+) -> list[tuple[int, ...]]:
+    """Sample a few rows per slice, and cut each key wherever it has filled a slice with them."""
+    spark = table.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    slices = min(total // min_rows, _SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
-    if slices < 2:
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
+    total = table.count()
+    if total <= min_rows:
         return []
-    sample = rows.sample(fraction=min(1.0, slices * _SAMPLES_PER_SLICE / total), seed=0)
-    return sorted(tuple(row[0]) for row in sample.select(position).collect())
+    fraction = min(1.0, _SAMPLES_PER_SLICE / max(min_rows, total / slices))
+    drawn = table.sample(fraction=fraction, seed=0).where(where).select(F.array(*position)).collect()
+    sample = sorted(tuple(found) for (found,) in drawn if None not in found)
+    step = max(len(sample) // slices, round(min_rows * fraction), _MIN_SAMPLES_PER_SLICE)
+    per_key = groupby(sample, key=lambda found: found[0])
+    return [cut for _, positions in per_key for cut in list(positions)[step::step]]

@@ -11,10 +11,10 @@ weighs less than 1e-200, far beyond the precision of a double.
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyweir.operators.slices import SLICE, Slices
+from tallyweir.operators.slices import Slices
 
 _DECAY_PER_BLOCK = 1e-200
 
@@ -63,21 +63,27 @@ def _with_average_before_slice(
         return assigned.withColumn("_before_slice", F.lit(None).cast("double"))
     decay = 1 - weight
     backwards = slices.within().orderBy(*map(F.desc, slices.order))
+    # A slice turns the average s before it into `closing + fade * s`.
     summaries = slices.summarize(
         assigned.withColumn("_age", F.row_number().over(backwards) - 1),
-        F.count("*").alias("length"),
+        F.sum(weight * F.col(value) * F.pow(decay, "_age")).alias("closing"),
+        F.pow(decay, F.count("*")).alias("fade"),
         F.max_by(value, "_age").alias("first"),
-        F.sum(weight * F.col(value) * F.pow(decay, "_age")).alias("share"),
-    ).withColumn("end", F.sum("length").over(slices.across()))
+    )
+    closing, fade = F.col("closing"), F.col("fade")
+
+    def earlier(name: str, slices_back: int) -> Column:
+        return F.lag(name, slices_back, 0.0).over(slices.across())
 
     # A series starts as if its first value had been the average so far.
-    start = F.when(F.col("end") == F.col("length"), F.col("first") * F.pow(decay, "length"))
-    share = (F.col("share") + F.zeroifnull(start)).alias("share")
-    in_reach = Window.partitionBy(*slices.keys).orderBy("end").rangeBetween(-_block_rows(decay), 0)
-    closing = F.aggregate(
-        "reach",
-        F.lit(0.0),
-        lambda total, other: total + other["share"] * F.pow(decay, F.col("end") - other["end"]),
-    )
-    summaries = summaries.withColumn("reach", F.collect_list(F.struct("end", share)).over(in_reach))
+    start = F.when(F.row_number().over(slices.across()) == 1, F.col("first")).otherwise(0)
+    summaries = summaries.withColumn("closing", closing + fade * start)
+    # Each step doubles the number of slices that a summary covers, until it covers all before it.
+    for bit in range((2 * slices.spread).bit_length()):
+        summaries = summaries.withColumns(
+            {
+                "closing": closing + fade * earlier("closing", 1 << bit),
+                "fade": fade * earlier("fade", 1 << bit),
+            }
+        )
     return slices.hand_over(assigned, summaries, _before_slice=F.lag(closing).over(slices.across()))

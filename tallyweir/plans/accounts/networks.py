@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.graph import chain_roots, with_component
+from tallyweir.operators.joins import salted_join
 from tallyweir.operators.slices import Slices
 from tallyweir.sources.folders import materialize
 from tallyweir.sources.tables import read_table
@@ -41,12 +42,12 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    links = Slices.plan(on_devices, ["device_id"]).look_up(on_devices, shared)
+    links = salted_join(on_devices, shared, Slices.plan(on_devices, ["device_id"]))
 
     users = logins.select("user_id").distinct()
     members = materialize(
         with_component(users, "user_id", links.select("user_id", "first_user"), "group_id"), "groups"
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    sized = Slices.plan(members, ["group_id"]).look_up(members, sizes)
+    sized = salted_join(members, sizes, Slices.plan(members, ["group_id"]))
     return sized.select("user_id", "group_id", "group_size")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.events import event_day, event_type, money_sum
-from tallyweir.operators.asof import asof_join
+from tallyweir.operators.joins import asof_join, salted_join
 from tallyweir.operators.ordered import with_running_values
 from tallyweir.operators.slices import Slices
 from tallyweir.plans.accounts.profiles import effective_updates
@@ -19,12 +19,15 @@ def plan_timeline(profiles: DataFrame, updates: DataFrame, slices: Slices) -> Da
     The stored profile opens a user's timeline, and updates that are no newer are dropped. Of
     updates at the same instant, the highest id stands. `slices` names the hot users.
     """
+    effective = effective_updates(updates).selectExpr(
+        "user_id", "changed_at", "update_id", "deleted", "if(deleted, NULL, plan_id) AS plan_id"
+    )
     changes = (
-        slices.look_up(effective_updates(updates), profiles.select("user_id", "updated_at"), "left")
+        salted_join(effective, profiles.select("user_id", "updated_at"), slices, "left")
         .where("updated_at IS NULL OR changed_at > updated_at")
         .groupBy("user_id", F.col("changed_at").alias("since"))
         .agg(
-            F.max_by(F.expr("if(deleted, NULL, plan_id)"), "update_id").alias("plan_id"),
+            F.max_by("plan_id", "update_id").alias("plan_id"),
             F.max_by("deleted", "update_id").alias("deleted"),
         )
     )
@@ -69,14 +72,16 @@ def revenue_by_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     Every purchase counts once. The plan is null for buyers who were anonymous, deleted or not
     yet known.
     """
+    log = read_table(spark, data_dir, "activity_log")
     updates = read_table(spark, data_dir, "profile_updates")
-    purchases = (
-        read_table(spark, data_dir, "activity_log")
-        .where((event_type() == "purchase") & F.col("event_time").isNotNull())
-        .select("event_id", "user_id", "event_time", "amount")
+    is_purchase = (event_type() == "purchase") & F.col("event_time").isNotNull()
+    # A user can be hot through purchases or through updates.
+    moments = log.select("user_id", "event_time", is_purchase.alias("counts")).union(
+        updates.selectExpr("user_id", "changed_at", "true")
     )
-    moments = purchases.select("user_id", "event_time").union(updates.select("user_id", "changed_at"))
-    slices = Slices.plan(moments, ["user_id"], ["event_time"])
+    slices = Slices.plan(moments, ["user_id"], ["event_time"], where="counts")
+
+    purchases = log.where(is_purchase).select("event_id", "user_id", "event_time", "amount")
     timeline = plan_timeline(read_table(spark, data_dir, "user_profiles"), updates, slices)
     plans = timeline.selectExpr("user_id", "since AS event_time", "plan_id")
     return (

@@ -44,12 +44,19 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .when(mistyped("user_id") | mistyped("event_type") | mistyped("amount_cents"), "bad_field")
     )
     return (
-        lines.select("*", parse_object("raw_line", list(LINE_SCHEMA)))
+        _use_all_cores(lines)
+        .select("*", parse_object("raw_line", list(LINE_SCHEMA)))
         .withColumn("typed", typed)
         .select(*lines.columns, "typed.*", reason.alias("reason"))
     )
 
 
+def _use_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing costs far more than a shuffle, so a load of a few files is spread out first."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if lines.rdd.getNumPartitions() < cores else lines
+
+
 def event_table(work: Folder) -> KeyedTable:
     """Each event as its latest valid line gave it."""
     return KeyedTable(

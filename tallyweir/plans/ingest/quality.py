@@ -30,17 +30,16 @@ def activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "unpriced": (event_type() == "purchase") & F.isnull("amount"),
         "bad_latency": F.expr("latency_ms < 0"),
     }
+    # The broken rules travel as the bits of one number, which keeps the shuffled rows narrow.
+    bits = {name: 1 << index for index, name in enumerate(rules)}
+    broken = sum(F.when(rule, bits[name]).otherwise(0) for name, rule in rules.items())
     per_user = (
         read_table(spark, data_dir, "activity_log")
-        .withColumns({"received_day": F.to_date("received_at"), **rules})
-        .groupBy("event_id", "received_day", "user_id", *rules)
+        .withColumns({"received_day": F.to_date("received_at"), "broken": broken})
+        .groupBy("event_id", "received_day", "user_id", "broken")
         .agg(F.count("*").alias("copies"))
-        .groupBy("received_day", "user_id")
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("event_count"),
-            *(F.count_if(name).alias(name) for name in rules),
-        )
+        .groupBy("received_day", "user_id", "broken")
+        .agg(F.sum("copies").alias("deliveries"), F.count("*").alias("events"))
     )
     known_users = (
         read_table(spark, data_dir, "user_profiles")
@@ -51,9 +50,13 @@ def activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         per_user.join(known_users, "user_id", "left")
-        .withColumn("unknown_user", F.expr("if(is_known, 0, unknown_user)"))
+        .withColumn("broken", F.expr(f"if(is_known, broken - {bits['unknown_user']}, broken)"))
         .groupBy("received_day")
-        .agg(*(F.sum(name).alias(name) for name in ("row_count", "event_count", *rules)))
+        .agg(
+            F.sum("deliveries").alias("row_count"),
+            F.sum("events").alias("event_count"),
+            *(F.expr(f"sum(if(broken & {bit} > 0, events, 0)) AS {name}") for name, bit in bits.items()),
+        )
     )
 
 
@@ -66,12 +69,10 @@ def lateness_profile(
     before it. Events from a clock that runs ahead take no part. The running maximum over the
     whole log is computed in slices, not in one sorted task.
     """
-    arrivals = (
-        read_table(spark, data_dir, "activity_log")
-        .where("event_time <= received_at")
-        .select("event_id", "received_at", "event_time")
-    )
-    slices = Slices.plan(arrivals, [], ["received_at"])
+    log = read_table(spark, data_dir, "activity_log")
+    takes_part = "event_time <= received_at"
+    slices = Slices.plan(log, [], ["received_at"], where=takes_part)
+    arrivals = log.where(takes_part).select("event_id", "received_at", "event_time")
     lags = with_max_before(arrivals.distinct(), slices, "newest", F.col("event_time")).selectExpr(
         "newest - event_time AS lag"
     )

@@ -21,10 +21,11 @@ def purchase_funnel(
 
     Each step must come strictly after the one before, and at most `limit` after the first view.
     """
-    events = read_table(spark, data_dir, "activity_log").where(has_user_and_time())
+    log = read_table(spark, data_dir, "activity_log")
+    slices = Slices.plan(log, ["user_id"], where="user_id IS NOT NULL")
     steps = {name: event_type() == kind for name, kind in FUNNEL.items()}
     return (
-        funnel_steps(events, Slices.plan(events, ["user_id"]), "event_time", steps, limit)
+        funnel_steps(log.where(has_user_and_time()), slices, "event_time", steps, limit)
         .groupBy(F.to_date("entered_at").alias("entry_day"))
         .agg(*(F.count_if(F.col("step") == name).alias(name) for name in FUNNEL))
     )

@@ -60,7 +60,7 @@ def last_view_before_event(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = log.where(has_user_and_time()).select(
         *identity, is_view.alias("is_view"), F.when(is_view, F.col("page_path")).alias("page_path")
     )
-    slices = Slices.plan(placed, ["user_id"], ["event_time"])
+    slices = Slices.plan(log, ["user_id"], ["event_time"], where=has_user_and_time())
     view = F.when(F.col("is_view"), F.struct("event_time", "event_id", "page_path"))
     matched = with_max_before(placed.distinct(), slices, "view", view).selectExpr(
         *identity,
@@ -78,12 +78,10 @@ def smoothed_latency(spark: SparkSession, data_dir: str, *, weight: float = 0.2)
     This is an exponentially weighted average over the user's whole history, in which the newest
     event has the share `weight`.
     """
-    measured = (
-        read_table(spark, data_dir, "activity_log")
-        .where(has_user_and_time() & has_latency())
-        .select("event_id", "user_id", "event_time", "latency_ms")
-    )
-    slices = Slices.plan(measured, ["user_id"], ["event_time", "event_id"])
+    log = read_table(spark, data_dir, "activity_log")
+    is_measured = has_user_and_time() & has_latency()
+    slices = Slices.plan(log, ["user_id"], ["event_time", "event_id"], where=is_measured)
+    measured = log.where(is_measured).select("event_id", "user_id", "event_time", "latency_ms")
     return with_exponential_average(
         measured.distinct(), slices, "smoothed_ms", "latency_ms", weight
     ).drop("event_time")

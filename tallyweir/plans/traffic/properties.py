@@ -14,19 +14,22 @@ from tallyweir.sources.tables import read_table
 def props_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, and the count and sum of their property `k`, per campaign and client system.
 
-    Events with unreadable properties count too, under a null campaign and system.
+    Events with unreadable properties count too, under a null campaign and system. Parsing costs
+    ten times as much as shuffling, so equal texts are counted first and parsed once.
     """
     per_client = (
         read_table(spark, data_dir, "activity_log")
         .select("event_id", "props")
         .distinct()
-        .select(parse_object("props", ["campaign", "client", "k"]))
+        .groupBy("props")
+        .agg(F.count("*").alias("events"))
+        .select("events", parse_object("props", ["campaign", "client", "k"]))
         .withColumns({"campaign": as_string(F.col("campaign")), "k": as_integer(F.col("k"))})
         .groupBy("campaign", "client")
         .agg(
-            F.count("*").alias("event_count"),
-            F.count("k").alias("k_count"),
-            F.sum(F.col("k").cast("decimal(28,0)")).alias("k_sum"),
+            F.sum("events").alias("event_count"),
+            F.expr("sum(if(k IS NULL, 0, events)) AS k_count"),
+            F.expr("sum(cast(k AS decimal(19,0)) * events) AS k_sum"),
         )
     )
     # Many events share a client object, so it is opened only after they have been added up.

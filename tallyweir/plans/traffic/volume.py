@@ -1,10 +1,13 @@
 """Exact counts of events and users over time, by route and by kind of account."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyweir.functions.events import event_day, event_type, has_latency, money_sum
 from tallyweir.functions.routes import route_of
+from tallyweir.functions.times import time_cell
 from tallyweir.sources.tables import read_table
 
 
@@ -39,7 +42,7 @@ def sliding_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "event_id",
             "user_id",
-            F.window("event_time", "15 minutes")["start"].alias("quarter"),
+            time_cell("event_time", timedelta(minutes=15)).alias("quarter"),
             (event_type() == "error").alias("is_error"),
         )
         .distinct()

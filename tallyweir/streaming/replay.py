@@ -10,8 +10,9 @@ import math
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,10 +21,10 @@ from tallyweir.session import ROCKSDB_STATE
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.loads import plan_loads
 
-# Every state partition costs a few files per batch. Batches up to the first size therefore get
-# one partition per the second size, and keep their state on the heap.
-SMALL_BATCH_BYTES = 32 << 20
-_SMALL_PARTITION_BYTES = 512 << 10
+# Every state partition costs a few files per batch. Batches of up to this many rows therefore get
+# only as many partitions as they can keep busy, and keep their state on the heap.
+SMALL_BATCH_ROWS = 2_000_000
+_MIN_PARTITION_ROWS = 40_000
 
 # The local file system has checksums of its own, and its default manager forks for each rename.
 _LOCAL_CHECKPOINTS = {
@@ -47,7 +48,7 @@ def replay(
     stagings = _stage_new_rows(rows, feed, batches)
     landing.create()
     stream = (
-        _stream_session(work, feed.size() // batches)
+        _stream_session(work, stagings[0]["batch_rows"] if stagings else None)
         .readStream.schema(rows.schema)
         .parquet(landing.path, recursiveFileLookup=True)
     )
@@ -55,51 +56,57 @@ def replay(
     try:
         _process_landed(query)
         for number, staging in enumerate(stagings):
-            for load in staging.names():
+            staged = feed / staging["folder"]
+            for load in staged.names():
                 if load.startswith("load="):
-                    staging.move(load, f"{landing.path}/{number:06d}-{load.removeprefix('load=')}")
+                    staged.move(load, f"{landing.path}/{number:06d}-{load.removeprefix('load=')}")
                     _process_landed(query)
     finally:
         query.stop()
 
 
-def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[Folder]:
-    """Stage the rows that no earlier call has staged, and return all stagings in order."""
-    feed.create()
-    records = [feed.read_json(name) for name in feed.names() if name.endswith(".json")]
-    if records:
-        staged_until = time_literal(datetime.fromisoformat(records[-1]["last"]))
+def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[dict[str, Any]]:
+    """Stage the rows that no earlier call has staged, and return the records of all stagings."""
+    stagings = [feed.read_json(name) for name in feed.names() if name.endswith(".json")]
+    if stagings:
+        staged_until = time_literal(datetime.fromisoformat(stagings[-1]["last"]))
         rows = rows.where(F.col("received_at") > staged_until)
     loads = plan_loads(rows, batches)
-    if loads:
-        record = {"folder": uuid.uuid4().hex, "last": loads[-1].last.isoformat()}
-        names = [F.when(load.holds_row(), f"{index:06d}") for index, load in enumerate(loads)]
-        labelled = rows.withColumn("load", F.coalesce(*names)).where("load IS NOT NULL")
-        labelled.write.partitionBy("load").parquet((feed / record["folder"]).path)
-        feed.publish_json(f"{len(records):06d}.json", record)
-        records.append(record)
-    return [feed / record["folder"] for record in records]
-
-
-def _stream_session(work: Folder, batch_bytes: int) -> SparkSession:
+    if not loads:
+        return stagings
+
+    folder, seen = uuid.uuid4().hex, Observation()
+    names = [F.when(load.holds_row(), f"{index:06d}") for index, load in enumerate(loads)]
+    labelled = rows.withColumn("load", F.coalesce(*names)).observe(seen, F.count("*").alias("rows"))
+    labelled.write.partitionBy("load").parquet((feed / folder).path)
+    staging = {
+        "folder": folder,
+        "last": loads[-1].last.isoformat(),
+        "batch_rows": math.ceil(seen.get["rows"] / len(loads)),
+    }
+    feed.publish_json(f"{len(stagings):06d}.json", staging)
+    return [*stagings, staging]
+
+
+def _stream_session(work: Folder, batch_rows: int | None) -> SparkSession:
     """A copy of the session with settings for this stream, which leaves the caller's as it is."""
     spark = work.spark
+    is_small = batch_rows is not None and batch_rows <= SMALL_BATCH_ROWS
     # No job waits for a watermark to emit rows, so old state can go with the next real batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if work.is_local:
         settings |= _LOCAL_CHECKPOINTS
-    if batch_bytes > SMALL_BATCH_BYTES:
+    if not is_small:
         settings |= ROCKSDB_STATE
+    settings |= spark.conf.getAll
+    if is_small:
+        busy = math.ceil(batch_rows / _MIN_PARTITION_ROWS)
+        partitions = min(busy, spark.sparkContext.defaultParallelism)
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
 
     session = spark.newSession()
-    inherited, chosen = session.conf.getAll, spark.conf.getAll
-    for key, value in (settings | chosen).items():
-        if inherited.get(key) != value:
-            session.conf.set(key, value)
-    if 0 < batch_bytes <= SMALL_BATCH_BYTES:
-        needed = math.ceil(batch_bytes / _SMALL_PARTITION_BYTES)
-        partitions = min(needed, spark.sparkContext.defaultParallelism)
-        session.conf.set("spark.sql.shuffle.partitions", partitions)
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
     return session
 
 

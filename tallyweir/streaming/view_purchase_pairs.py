@@ -56,7 +56,7 @@ def pairs_writer(
     purchases = (
         distinct_events("purchase")
         .withColumnsRenamed({"event_id": "purchase_event_id", steps.CLOCK: "bought_at"})
-        .withColumn("cell", F.explode(F.array("cell", F.col("cell") - micros(LOOKBACK))))
+        .withColumn("cell", F.explode(F.array("cell", F.col("cell") - F.lit(LOOKBACK))))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
     led_up_to = F.expr(
@@ -89,6 +89,6 @@ def stream_view_purchase_pairs(
 
 def _salts_needed(log: DataFrame) -> int:
     """More than one if some device has too many events for one task within a single cell."""
-    placed = log.where("device_id IS NOT NULL AND event_time IS NOT NULL")
-    cells = placed.withColumn("cell", time_cell("event_time", LOOKBACK))
-    return min(len(Slices.plan(cells, ["device_id", "cell"]).cuts) + 1, _MAX_SALTS)
+    cells = log.withColumn("cell", time_cell("event_time", LOOKBACK))
+    is_placed = "device_id IS NOT NULL AND event_time IS NOT NULL"
+    return min(Slices.plan(cells, ["device_id", "cell"], where=is_placed).spread, _MAX_SALTS)
