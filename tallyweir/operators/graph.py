@@ -1,9 +1,9 @@
-"""Roots of chains and connected components, as loops of joins.
+"""The ends of chains, and connected components, as loops of joins.
 
 Both loops run until they are done, however long the chains are, and write the result of each
 pass to the shared folder. Every join in them has a plain shuffle on both sides and a unique key
-on the right. That is the shape in which adaptive execution splits the rows of a hub, such as the
-root of a giant tree, over many tasks.
+on the right. That is the shape in which adaptive execution splits the rows of a hub over many
+tasks.
 """
 
 from functools import reduce
@@ -17,48 +17,50 @@ from tallyweir.sources.folders import materialize
 _JUMPS_PER_PASS = 4
 
 
-def chain_roots(links: DataFrame) -> DataFrame:
-    """Follow `links` (node, parent) upwards and return (node, root, hops).
+def follow_chains(links: DataFrame) -> DataFrame:
+    """Follow `links` (node, parent) upwards, and return (node, top, parent, hops) for each link.
 
-    Each node has at most one link, and a root is a node that has none. Roots get no row of their
-    own, nor do nodes that lie on a cycle or lead into one.
+    Each node has at most one link. Its chain ends `hops` links away at `top`, the node whose
+    parent is null or has no link of its own; that is the `parent` returned. All three are null
+    for nodes that lie on a cycle or lead into one.
 
-    This is pointer jumping: a node skips to what its known ancestor knows, so each pass makes the
-    known distance five times as long.
+    This is pointer jumping: a node skips over everything that its furthest known ancestor knows,
+    so each pass makes the known stretch five times as long.
     """
-    pending = links.select(
-        "node",
-        F.col("parent").alias("root"),
-        F.lit(1).cast("bigint").alias("hops"),
-        F.lit(False).alias("arrived"),
+    pending = links.selectExpr(
+        "node", "node AS top", "parent", "0L AS hops", "parent IS NULL AS arrived"
     )
     finished: list[DataFrame] = []
-    distance = 1
+    stretch = 1
     while True:
         known = reduce(DataFrame.unionByName, finished, pending)
         for _ in range(_JUMPS_PER_PASS):
             pending = _jump(pending, known)
-        distance *= _JUMPS_PER_PASS + 1
+        stretch *= _JUMPS_PER_PASS + 1
 
         seen = Observation()
-        deepest = F.max(F.when(F.col("arrived"), F.col("hops"))).alias("deepest")
-        waiting = F.count_if(~F.col("arrived")).alias("waiting")
-        advanced = materialize(pending.observe(seen, deepest, waiting), "chains")
+        longest = F.expr("max(if(arrived, hops + 1, 0)) AS longest")
+        waiting = F.expr("count_if(NOT arrived) AS waiting")
+        advanced = materialize(pending.observe(seen, longest, waiting), "chains")
         finished.append(advanced.where("arrived"))
         pending = advanced.where("NOT arrived")
 
-        # All nodes less than `distance` from a root have arrived. A longer chain would have to
-        # pass through a node at the very edge of that; without one, only cycles remain.
-        if seen.get["waiting"] == 0 or seen.get["deepest"] != distance - 1:
-            return reduce(DataFrame.unionByName, finished).drop("arrived")
+        # All chains of fewer than `stretch` nodes have ended. A longer one would contain one of
+        # the greatest such length; if there is none, only cycles remain.
+        if seen.get["waiting"] == 0 or seen.get["longest"] < stretch - 1:
+            ended = reduce(DataFrame.unionByName, finished).drop("arrived")
+            return ended.unionByName(pending.select("node"), allowMissingColumns=True)
 
 
 def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
-    above = known.toDF("root", "next_root", "next_hops", "next_arrived")
-    return pending.join(above, "root", "left").selectExpr(
+    above = known.toDF(*(f"next_{name}" for name in known.columns))
+    # A node that has arrived looks up itself, or a whole tree would meet in the task of its root.
+    is_next = F.expr("if(arrived, node, parent) = next_node AND NOT arrived")
+    return pending.join(above, is_next, "left").selectExpr(
         "node",
-        "coalesce(next_root, root) AS root",
-        "hops + coalesce(next_hops, 0) AS hops",
+        "coalesce(next_top, top) AS top",
+        "if(next_node IS NULL, parent, next_parent) AS parent",
+        "hops + coalesce(next_hops + 1, 0) AS hops",
         "coalesce(next_arrived, true) AS arrived",
     )
 
@@ -76,7 +78,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     edges, remaining = _distinct_edges(edges)
     while remaining:
         links = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = chain_roots(materialize(links, "links")).select("node", "root")
+        roots = follow_chains(materialize(links, "links")).selectExpr("node", "parent AS root")
         merged = roots if merged is None else _rename(merged, "root", roots).unionByName(roots)
         edges, remaining = _distinct_edges(_rename(_rename(edges, "low", roots), "high", roots))
     alone = rows.withColumn(name, F.col(node))

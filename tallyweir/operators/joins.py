@@ -33,7 +33,8 @@ def asof_join(rows: DataFrame, timeline: DataFrame, slices: Slices) -> DataFrame
     exactly once, with nulls if nothing matches; null keys and times match nothing. Among
     entries at the same instant, the one that is greatest in its other columns wins.
 
-    The two frames are sorted together, so no row is ever paired with more than one entry.
+    The two frames are sorted together, so no row is ever paired with more than one entry. Entries
+    of one key and instant stay in one task; reduce them first if there can be very many.
     """
     (time,) = slices.order
     located_by = [*slices.keys, time]

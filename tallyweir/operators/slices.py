@@ -65,7 +65,10 @@ class Slices:
         # Keys that share a hash share their cuts, but never a window or a summary.
         key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         position = [key_hash, *(_as_number(table, name) for name in order)]
-        return cls(keys, order, position, _choose_cuts(table, where, position))
+        # Without keys, the cuts are all that spreads the work, so no table is too small for them.
+        setting = table.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))
+        min_rows = int(setting) if keys else _SAMPLES_PER_SLICE
+        return cls(keys, order, position, _choose_cuts(table, where, position, min_rows))
 
     @property
     def is_hot(self) -> Column:
@@ -148,12 +151,10 @@ def _as_number(rows: DataFrame, name: str) -> Column:
 
 
 def _choose_cuts(
-    table: DataFrame, where: Column | str, position: Sequence[Column]
+    table: DataFrame, where: Column | str, position: Sequence[Column], min_rows: int
 ) -> list[tuple[int, ...]]:
     """Sample a few rows per slice, and cut each key wherever it has filled a slice with them."""
-    spark = table.sparkSession
-    min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS)))
-    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MAX_SLICES)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession), _MAX_SLICES)
     total = table.count()
     if total <= min_rows:
         return []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.operators.graph import chain_roots, with_component
+from tallyweir.operators.graph import follow_chains, with_component
 from tallyweir.operators.joins import salted_join
 from tallyweir.operators.slices import Slices
 from tallyweir.sources.folders import materialize
@@ -17,15 +17,8 @@ def invitation_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     chain is a cycle or runs into one.
     """
     users = read_table(spark, data_dir, "user_profiles")
-    links = users.selectExpr("user_id AS node", "invited_by AS parent").join(
-        users.selectExpr("user_id AS parent"), "parent", "left_semi"
-    )
-    uninvited = users.join(links.selectExpr("node AS user_id"), "user_id", "left_anti")
-    return (
-        links.join(chain_roots(links), "node", "left")
-        .selectExpr("node AS user_id", "root AS root_user_id", "int(hops) AS hops")
-        .unionByName(uninvited.selectExpr("user_id", "user_id AS root_user_id", "0 AS hops"))
-    )
+    chains = follow_chains(users.selectExpr("user_id AS node", "invited_by AS parent"))
+    return chains.selectExpr("node AS user_id", "top AS root_user_id", "int(hops) AS hops")
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +35,8 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where("users > 1")
     )
-    links = salted_join(on_devices, shared, Slices.plan(on_devices, ["device_id"]))
+    busy_devices = Slices.plan(logins, ["device_id"], where="device_id IS NOT NULL")
+    links = salted_join(on_devices, shared, busy_devices)
 
     users = logins.select("user_id").distinct()
     members = materialize(

@@ -12,12 +12,12 @@ from collections.abc import Callable
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.times import time_literal
-from tallyweir.session import ROCKSDB_STATE
+from tallyweir.session import ROCKSDB_STATE, shuffle_partitions
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.loads import plan_loads
 
@@ -25,6 +25,8 @@ from tallyweir.sources.loads import plan_loads
 # only as many partitions as they can keep busy, and keep their state on the heap.
 SMALL_BATCH_ROWS = 2_000_000
 _MIN_PARTITION_ROWS = 40_000
+# A batch's rows enter the state before older ones leave, so a large table gets more batches.
+MAX_PARTITION_ROWS = 5_000_000
 
 # The local file system has checksums of its own, and its default manager forks for each rename.
 _LOCAL_CHECKPOINTS = {
@@ -71,18 +73,20 @@ def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[dict[st
     if stagings:
         staged_until = time_literal(datetime.fromisoformat(stagings[-1]["last"]))
         rows = rows.where(F.col("received_at") > staged_until)
-    loads = plan_loads(rows, batches)
-    if not loads:
+    total = rows.count()
+    if total == 0:
         return stagings
+    capacity = MAX_PARTITION_ROWS * shuffle_partitions(rows.sparkSession)
+    loads = plan_loads(rows, max(batches, math.ceil(total / capacity)))
 
-    folder, seen = uuid.uuid4().hex, Observation()
+    folder = uuid.uuid4().hex
     names = [F.when(load.holds_row(), f"{index:06d}") for index, load in enumerate(loads)]
-    labelled = rows.withColumn("load", F.coalesce(*names)).observe(seen, F.count("*").alias("rows"))
+    labelled = rows.withColumn("load", F.coalesce(*names))
     labelled.write.partitionBy("load").parquet((feed / folder).path)
     staging = {
         "folder": folder,
         "last": loads[-1].last.isoformat(),
-        "batch_rows": math.ceil(seen.get["rows"] / len(loads)),
+        "batch_rows": math.ceil(total / len(loads)),
     }
     feed.publish_json(f"{len(stagings):06d}.json", staging)
     return [*stagings, staging]

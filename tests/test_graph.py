@@ -13,11 +13,10 @@ LINKS = "node bigint, parent bigint"
 
 def walk_up(parents):
     for start in parents:
-        node, hops = start, 0
-        while node in parents and hops <= len(parents):
-            node, hops = parents[node], hops + 1
-        if node not in parents:
-            yield start, node, hops
+        top, hops = start, 0
+        while parents[top] in parents and hops <= len(parents):
+            top, hops = parents[top], hops + 1
+        yield (start, None, None, None) if parents[top] in parents else (start, top, parents[top], hops)
 
 
 def smallest_connected(nodes, edges):
@@ -29,24 +28,25 @@ def smallest_connected(nodes, edges):
     return [(node, min(groups[node])) for node in nodes]
 
 
+@pytest.mark.parametrize("end", [None, 99])
 @pytest.mark.parametrize("length", [1, 4, 5, 24, 25, 26])
-def test_a_chain_of_any_length_beside_a_cycle(spark, length):
-    parents = {node: node + 1 for node in range(length)} | {-1: -2, -2: -1}
-    assert_rows(graph.chain_roots(frame(spark, LINKS, parents.items())), walk_up(parents))
+def test_a_chain_of_any_length_beside_a_cycle(spark, length, end):
+    parents = dict(pairwise([*range(length), end])) | {-1: -2, -2: -1}
+    assert_rows(graph.follow_chains(frame(spark, LINKS, parents.items())), walk_up(parents))
 
 
 def test_random_links_with_a_hub_and_cycles(spark):
     draw = random.Random(3)
     parents = {node: draw.choice([7, draw.randrange(620), draw.randrange(620)]) for node in range(600)}
     parents |= {1000: 1000, 1001: 1000, 7: 615}
-    assert_rows(graph.chain_roots(frame(spark, LINKS, parents.items())), walk_up(parents))
+    assert_rows(graph.follow_chains(frame(spark, LINKS, parents.items())), walk_up(parents))
 
 
 def test_passes_grow_with_the_logarithm_of_the_length(spark, monkeypatch):
     passes, write = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda *args: passes.append(args) or write(*args))
-    roots = graph.chain_roots(spark.range(1, 10_001).selectExpr("id AS node", "id - 1 AS parent"))
-    assert_rows(roots, [(node, 0, node) for node in range(1, 10_001)])
+    roots = graph.follow_chains(spark.range(1, 10_001).selectExpr("id AS node", "id - 1 AS parent"))
+    assert_rows(roots, [(node, 1, 0, node - 1) for node in range(1, 10_001)])
     assert len(passes) == 6
 
 
