@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyweir.plans.accounts import networks, profiles, subscriptions
 from tallyweir.plans.ingest import intake, quality, usage
-from tallyweir.plans.journeys import cohorts, histories
+from tallyweir.plans.journeys import attribution, cohorts, histories
 from tallyweir.plans.models import propensity, segments
 from tallyweir.plans.orders import customers, fulfilment, sales
 from tallyweir.plans.traffic import estimates, per_user, properties, volume
@@ -25,9 +25,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         networks.linked_user_groups,
         profiles.profile_merge,
         subscriptions.plan_history,
+        subscriptions.plan_subscribers,
         subscriptions.revenue_by_plan_in_force,
         intake.intake_load,
         intake.intake_rejects,
+        intake.intake_file_report,
         quality.activity_audit,
         quality.lateness_profile,
         usage.daily_usage_refresh,
@@ -36,6 +38,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         histories.user_sessions,
         histories.last_view_before_event,
         histories.smoothed_latency,
+        histories.route_transitions,
+        attribution.campaign_revenue,
+        attribution.anonymous_event_owners,
         propensity.purchase_propensity,
         segments.user_segments,
         customers.balance_subtotals,

@@ -1,9 +1,9 @@
 """Which plan each user was on at any time, and what they spent while on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyweir.functions.events import event_day, event_type, money_sum
+from tallyweir.functions.events import MONEY, event_day, event_type, money_sum
 from tallyweir.operators.joins import asof_join, salted_join
 from tallyweir.operators.ordered import with_running_values
 from tallyweir.operators.slices import Slices
@@ -35,6 +35,20 @@ def plan_timeline(profiles: DataFrame, updates: DataFrame, slices: Slices) -> Da
     return openings.unionByName(changes)
 
 
+def plan_periods(profiles: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per longest unbroken period of a user on one plan, from `valid_from` to `valid_to`."""
+    slices = Slices.plan(updates.withColumnRenamed("changed_at", "since"), ["user_id"], ["since"])
+    state = F.struct("deleted", "plan_id")
+    timeline = plan_timeline(profiles, updates, slices)
+    compared = with_running_values(timeline, slices, previous={"before": state})
+    turns = compared.where(~F.col("before").eqNullSafe(state))
+    return (
+        with_running_values(turns, slices, following={"valid_to": F.col("since")})
+        .where("NOT deleted")
+        .selectExpr("user_id", "since AS valid_from", "valid_to", "plan_id")
+    )
+
+
 def history_table(work: Folder) -> StoredTable:
     """The stored plan periods."""
     return StoredTable(
@@ -51,21 +65,37 @@ def plan_history(spark: SparkSession, data_dir: str, *, work_dir: str | None = N
     rebuilds the history and then swaps it in.
     """
     profiles = read_table(spark, data_dir, "user_profiles")
-    updates = read_table(spark, data_dir, "profile_updates")
-    slices = Slices.plan(updates.withColumnRenamed("changed_at", "since"), ["user_id"], ["since"])
-
-    state = F.struct("deleted", "plan_id")
-    timeline = plan_timeline(profiles, updates, slices)
-    turns = with_running_values(timeline, slices, previous={"before": state}).where(
-        ~F.col("before").eqNullSafe(state)
-    )
-    periods = with_running_values(turns, slices, following={"valid_to": F.col("since")})
-
     table = history_table(work_folder(spark, "plan_history", work_dir))
-    table.replace(periods.where("NOT deleted").withColumnRenamed("since", "valid_from"))
+    table.replace(plan_periods(profiles, read_table(spark, data_dir, "profile_updates")))
     return table.read()
 
 
+def plan_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each plan grew: periods begun and ended per day, and its users and fees at day's end.
+
+    Days on which nothing changed for a plan have no row. `monthly_fees` is at list price, and null
+    for plans without one.
+    """
+    profiles = read_table(spark, data_dir, "user_profiles")
+    periods = plan_periods(profiles, read_table(spark, data_dir, "profile_updates"))
+    changes = (
+        periods.unpivot("plan_id", ["valid_from", "valid_to"], "edge", "moment")
+        .where("moment IS NOT NULL")
+        .groupBy("plan_id", F.to_date("moment").alias("change_day"))
+        .agg(
+            F.expr("count_if(edge = 'valid_from') AS begun"),
+            F.expr("count_if(edge = 'valid_to') AS ended"),
+        )
+    )
+    so_far = Window.partitionBy("plan_id").orderBy("change_day")
+    fees = F.expr("subscribers * monthly_fee").cast(MONEY).alias("monthly_fees")
+    return (
+        changes.withColumn("subscribers", F.sum(F.expr("begun - ended")).over(so_far))
+        .join(read_table(spark, data_dir, "service_plans"), "plan_id", "left")
+        .select("change_day", "plan_id", "plan_name", "begun", "ended", "subscribers", fees)
+    )
+
+
 def revenue_by_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and revenue per day and the plan that the buyer was on at that moment.
 

@@ -20,6 +20,7 @@ LINE_SCHEMA = {
     "event_type": as_string,
     "amount_cents": as_integer,
 }
+REASONS = ("malformed", "bad_id", "bad_time", "bad_field")
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -118,3 +119,19 @@ def intake_rejects(spark: SparkSession, data_dir: str, *, work_dir: str | None =
     checked = validate_lines(read_table(spark, data_dir, "intake_lines"))
     quarantine.upsert(checked.where("reason IS NOT NULL"))
     return quarantine.read()
+
+
+def intake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per partner file, its lines, its distinct valid events, and its invalid lines by reason.
+
+    This shows which senders need to repair what, without reading the quarantine line by line.
+    """
+    return (
+        validate_lines(read_table(spark, data_dir, "intake_lines"))
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.expr("count(DISTINCT if(reason IS NULL, event_id, NULL)) AS event_count"),
+            *(F.count_if(F.col("reason") == reason).alias(reason) for reason in REASONS),
+        )
+    )

@@ -13,7 +13,8 @@ from tallyweir.functions.events import (
     money_sum,
     revenue,
 )
-from tallyweir.operators.ordered import with_max_before
+from tallyweir.functions.routes import route_of
+from tallyweir.operators.ordered import with_max_before, with_running_values
 from tallyweir.operators.sessions import END, START, instant_span, merge_sessions
 from tallyweir.operators.slices import Slices
 from tallyweir.operators.smoothing import with_exponential_average
@@ -85,3 +86,24 @@ def smoothed_latency(spark: SparkSession, data_dir: str, *, weight: float = 0.2)
     return with_exponential_average(
         measured.distinct(), slices, "smoothed_ms", "latency_ms", weight
     ).drop("event_time")
+
+
+def route_transitions(
+    spark: SparkSession, data_dir: str, *, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """How often users go from viewing one route straight to viewing another.
+
+    A view with no other view of the user in the `gap` before it comes from a null route, so those
+    rows are the entry pages. Views without a path play no role.
+    """
+    log = read_table(spark, data_dir, "activity_log")
+    is_view = has_user_and_time() & (event_type() == "view") & F.col("page_path").isNotNull()
+    route = route_of("page_path").alias("to_route")
+    views = log.where(is_view).select("event_id", "user_id", "event_time", route).distinct()
+    slices = Slices.plan(log, ["user_id"], ["event_time", "event_id"], where=is_view)
+    is_recent = F.expr("event_time - before.event_time") <= F.lit(gap)
+    return (
+        with_running_values(views, slices, previous={"before": F.struct("event_time", "to_route")})
+        .groupBy(F.when(is_recent, F.col("before.to_route")).alias("from_route"), "to_route")
+        .agg(F.count("*").alias("view_count"))
+    )
