@@ -56,8 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         _add_job(commands, name, job)
 
     options = vars(parser.parse_args(arguments))
-    job, output, file_format = JOBS[options.pop("job")], options.pop("output"), options.pop("format")
-    result = job(build_session(), **options)
+    name, output, file_format = (options.pop(key) for key in ("job", "output", "format"))
+    result = JOBS[name](build_session(), **options)
     if output is None:
         result.show()
     else:

@@ -59,7 +59,9 @@ def parse_object(text: str, members: Sequence[str]) -> Column:
         is_object = parsed["corrupt"].isNull() & value.isNotNull() & sentinel["end"]
         return F.when(is_object, F.struct(F.lit(True).alias("is_object"), *found))
 
-    return F.inline_outer(F.transform(F.array(F.from_json(wrapped, schema, _STANDARD_JSON)), unwrap))
+    # Passing the result to a lambda lets `unwrap` use it many times while it is computed once.
+    parsed_once = F.array(F.from_json(wrapped, schema, _STANDARD_JSON))
+    return F.inline_outer(F.transform(parsed_once, unwrap))
 
 
 def member(value: Column, name: str) -> Column:

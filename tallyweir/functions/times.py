@@ -33,7 +33,7 @@ def epoch_micros(time: str) -> Column:
 
 
 def time_cell(time: str, width: timedelta) -> Column:
-    """The start of the cell of a fixed grid that `time` falls in. Rows without a time are dropped."""
+    """The start of the cell of a fixed grid that `time` falls in. Drops rows without a time."""
     return F.window(time, f"{micros(width)} microseconds")["start"]
 
 

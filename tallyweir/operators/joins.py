@@ -8,7 +8,9 @@ from tallyweir.operators.ordered import with_max_before
 from tallyweir.operators.slices import Slices
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, slices: Slices, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, slices: Slices, how: str = "inner"
+) -> DataFrame:
     """An inner or left join on the keys of `slices`, with the rows of hot keys spread over tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
@@ -19,7 +21,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, slices: Slices, how: str = "
         raise ValueError(f"a {how} join cannot be salted")
     if not slices.cuts:
         return rows.join(lookup, list(slices.keys), how)
-    salts = F.when(slices.is_hot, slices.spread).otherwise(1)
+    salts = slices.salts
     # The partition tells equal rows apart and, unlike a random number, is the same on a retry.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -11,7 +11,7 @@ The sample only decides where the cuts fall. Results are exact, and the same for
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -62,14 +62,19 @@ class Slices:
         The table is counted and sampled at once; if it is a plain Parquet scan, the count reads
         only the files' footers.
         """
-        # Keys that share a hash share their cuts, but never a window or a summary.
-        key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        position = [key_hash, *(_as_number(table, name) for name in order)]
         # Without keys, the cuts are all that spreads the work, so no table is too small for them.
         setting = table.sparkSession.conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))
         min_rows = int(setting) if keys else _SAMPLES_PER_SLICE
+        position = _position(table, keys, order)
         return cls(keys, order, position, _choose_cuts(table, where, position, min_rows))
 
+    @classmethod
+    def restore(
+        cls, table: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: Iterable[Iterable]
+    ) -> Slices:
+        """The slices with the `cuts` of an earlier plan for the same columns."""
+        return cls(keys, order, _position(table, keys, order), sorted(map(tuple, cuts)))
+
     @property
     def is_hot(self) -> Column:
         """Whether the row's key is cut into several slices."""
@@ -85,35 +90,42 @@ class Slices:
         """The number of tasks that the largest key needs."""
         return 1 + max(Counter(cut[0] for cut in self.cuts).values(), default=0)
 
+    @property
+    def salts(self) -> Column:
+        """The number of salts for the row's key in a join: enough for a hot key, else one."""
+        return F.when(self.is_hot, self.spread).otherwise(1)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the slice number, which rises with the order within each key.
 
         The stretches between cuts get even numbers and the cuts themselves odd ones.
         """
+        number = F.col(SLICE)
+        numbered = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        # The cuts stay constants inside one expression; as a column they could be copied per row.
+            return numbered
+        names = [f"_position_{index}" for index in range(len(self.position))]
+        # The cuts stay constants inside the expressions; as columns they could be copied per row.
         constants = [F.lit(values) for values in np.array(self.cuts, dtype=np.int64).T]
-        strides = [1 << bit for bit in reversed(range(len(self.cuts).bit_length()))]
-        position = F.col("_position")
-
-        def cut(index: Column) -> Column:
-            found = F.array(*(F.get(values, index) for values in constants))
-            return F.when(index < len(self.cuts), found)
 
-        def bisect(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(cut(further - 1) < position, further).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed + cut(passed).eqNullSafe(position).cast("int")
-
-        search = F.aggregate(F.lit(strides), F.lit(0), bisect, number)
-        return (
-            rows.withColumn("_position", F.when(self.is_hot, F.array(*self.position)))
-            .withColumn(SLICE, F.when(position.isNull(), 0).otherwise(search))
-            .drop("_position")
-        )
+        def is_past(cut: Column, or_on_it: bool) -> Column:
+            result = F.lit(or_on_it)
+            for name, values in reversed(list(zip(names, constants))):
+                own, other = F.col(name), F.get(values, cut)
+                result = (own > other) | ((own == other) & result)
+            return result
+
+        # A binary search for the number of cuts before the row, unrolled to run as generated code.
+        hot = self.is_hot
+        numbered = numbered.withColumns({n: F.when(hot, p) for n, p in zip(names, self.position)})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = number + (1 << bit)
+            passed = F.when(is_past(further - 1, or_on_it=False), further).otherwise(number)
+            numbered = numbered.withColumn(SLICE, passed)
+        on_cut = F.when(is_past(number, or_on_it=True), 1).otherwise(0)
+        # The generator hides the search from optimizer rules that trace a join key or filter to
+        # its source; they would inline each step into the next, at exponential cost.
+        return numbered.withColumn(SLICE, F.explode(F.array(2 * number + on_cut))).drop(*names)
 
     def within(self, *finer: Column | str) -> WindowSpec:
         """An unordered window over the rows of one slice, or over finer groups in it."""
@@ -140,6 +152,12 @@ class Slices:
         return joined.drop("_slice_id")
 
 
+def _position(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
+    # Keys that share a hash share their cuts, but never a window or a summary.
+    key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+    return [key_hash, *(_as_number(table, name) for name in order)]
+
+
 def _as_number(rows: DataFrame, name: str) -> Column:
     """A bigint that sorts like the column."""
     data_type = rows.schema[name].dataType
@@ -159,8 +177,8 @@ def _choose_cuts(
     if total <= min_rows:
         return []
     fraction = min(1.0, _SAMPLES_PER_SLICE / max(min_rows, total / slices))
-    drawn = table.sample(fraction=fraction, seed=0).where(where).select(F.array(*position)).collect()
-    sample = sorted(tuple(found) for (found,) in drawn if None not in found)
+    drawn = table.sample(fraction=fraction, seed=0).where(where).select(F.array(*position))
+    sample = sorted(tuple(found) for (found,) in drawn.collect() if None not in found)
     step = max(len(sample) // slices, round(min_rows * fraction), _MIN_SAMPLES_PER_SLICE)
     per_key = groupby(sample, key=lambda found: found[0])
     return [cut for _, positions in per_key for cut in list(positions)[step::step]]

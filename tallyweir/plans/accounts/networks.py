@@ -39,9 +39,8 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     links = salted_join(on_devices, shared, busy_devices)
 
     users = logins.select("user_id").distinct()
-    members = materialize(
-        with_component(users, "user_id", links.select("user_id", "first_user"), "group_id"), "groups"
-    )
+    grouped = with_component(users, "user_id", links.select("user_id", "first_user"), "group_id")
+    members = materialize(grouped, "groups")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     sized = salted_join(members, sizes, Slices.plan(members, ["group_id"]))
     return sized.select("user_id", "group_id", "group_size")

@@ -36,7 +36,7 @@ def plan_timeline(profiles: DataFrame, updates: DataFrame, slices: Slices) -> Da
 
 
 def plan_periods(profiles: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per longest unbroken period of a user on one plan, from `valid_from` to `valid_to`."""
+    """Each longest unbroken period of a user on one plan, from `valid_from` to `valid_to`."""
     slices = Slices.plan(updates.withColumnRenamed("changed_at", "since"), ["user_id"], ["since"])
     state = F.struct("deleted", "plan_id")
     timeline = plan_timeline(profiles, updates, slices)

@@ -77,7 +77,9 @@ def quarantine_table(work: Folder) -> KeyedTable:
     )
 
 
-def load_lines(lines: DataFrame, events: KeyedTable, quarantine: KeyedTable, **progress: Any) -> None:
+def load_lines(
+    lines: DataFrame, events: KeyedTable, quarantine: KeyedTable, **progress: Any
+) -> None:
     """Validate `lines` and store both outcomes. Loads may be repeated and come in any order.
 
     Progress is committed with the events, which come last: after a stop in between, the whole

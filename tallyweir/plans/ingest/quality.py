@@ -55,7 +55,10 @@ def activity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.sum("deliveries").alias("row_count"),
             F.sum("events").alias("event_count"),
-            *(F.expr(f"sum(if(broken & {bit} > 0, events, 0)) AS {name}") for name, bit in bits.items()),
+            *(
+                F.expr(f"sum(if((broken & {bit}) > 0, events, 0))").alias(name)
+                for name, bit in bits.items()
+            ),
         )
     )
 

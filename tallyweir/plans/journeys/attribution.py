@@ -25,10 +25,12 @@ def campaign_revenue(
     Every purchase counts once, under a null campaign if there is none.
     """
     log = read_table(spark, data_dir, "activity_log")
-    # The member's name is either spelled out or written with an escape; other texts need no parsing.
+    # The member's name is spelled out or written with an escape; other texts need no parsing.
     may_name_campaign = F.col("props").contains("campaign") | F.col("props").contains("\\u")
     touches = (
         log.where(has_user_and_time() & may_name_campaign)
+        .select("user_id", "event_time", "event_id", "props")
+        .distinct()
         .select("user_id", "event_time", "event_id", parse_object("props", ["campaign"]))
         .withColumn("campaign", as_string(F.col("campaign")))
         .where("campaign != ''")
@@ -63,7 +65,9 @@ def anonymous_event_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max_by("user_id", "event_id").alias("likely_user_id"))
         .withColumn("last_seen", F.col("event_time"))
     )
-    anonymous = log.where("user_id IS NULL").select("event_id", "device_id", "event_time").distinct()
+    anonymous = (
+        log.where("user_id IS NULL").select("event_id", "device_id", "event_time").distinct()
+    )
     slices = Slices.plan(log, ["device_id"], ["event_time"], where=is_placed)
     matched = asof_join(anonymous.where(is_placed), logins, slices)
     return matched.unionByName(anonymous.where(~is_placed), allowMissingColumns=True)

@@ -23,7 +23,7 @@ def user_segments(spark: SparkSession, data_dir: str, *, segments: int = 4) -> D
     if segments < 2:
         raise ValueError("at least two segments are needed")
     features = {feature: F.log1p(count) for feature, count in zip(_FEATURES, COUNTS)}
-    users = materialize(event_counts_wide(spark, data_dir).select("user_id", *COUNTS), "user_counts")
+    users = materialize(event_counts_wide(spark, data_dir).select("user_id", *COUNTS), "users")
     points = materialize(
         users.groupBy(*COUNTS).agg(F.count("*").alias("users")).withColumns(features), "user_points"
     )

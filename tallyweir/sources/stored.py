@@ -91,7 +91,9 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that only grows, except for provisional rows that each append replaces."""
 
-    def append(self, rows: DataFrame, provisional: DataFrame | None = None, **progress: Any) -> None:
+    def append(
+        self, rows: DataFrame, provisional: DataFrame | None = None, **progress: Any
+    ) -> None:
         """Add `rows` for good, and put `provisional` in place of the earlier provisional rows."""
         parts = [part for part in self.parts if not part.provisional] + [self._write(rows)]
         if provisional is not None:

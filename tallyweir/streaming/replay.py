@@ -21,9 +21,9 @@ from tallyweir.session import ROCKSDB_STATE, shuffle_partitions
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.loads import plan_loads
 
-# Every state partition costs a few files per batch. Batches of up to this many rows therefore get
-# only as many partitions as they can keep busy, and keep their state on the heap.
-SMALL_BATCH_ROWS = 2_000_000
+# Every state partition costs a few files per batch. A table of up to this many rows therefore gets
+# only as many partitions as it can keep busy, and its state fits on the heap.
+SMALL_TABLE_ROWS = 5_000_000
 _MIN_PARTITION_ROWS = 40_000
 # A batch's rows enter the state before older ones leave, so a large table gets more batches.
 MAX_PARTITION_ROWS = 5_000_000
@@ -50,7 +50,7 @@ def replay(
     stagings = _stage_new_rows(rows, feed, batches)
     landing.create()
     stream = (
-        _stream_session(work, stagings[0]["batch_rows"] if stagings else None)
+        _stream_session(work, sum(staging["rows"] for staging in stagings), batches)
         .readStream.schema(rows.schema)
         .parquet(landing.path, recursiveFileLookup=True)
     )
@@ -83,19 +83,15 @@ def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[dict[st
     names = [F.when(load.holds_row(), f"{index:06d}") for index, load in enumerate(loads)]
     labelled = rows.withColumn("load", F.coalesce(*names))
     labelled.write.partitionBy("load").parquet((feed / folder).path)
-    staging = {
-        "folder": folder,
-        "last": loads[-1].last.isoformat(),
-        "batch_rows": math.ceil(total / len(loads)),
-    }
+    staging = {"folder": folder, "last": loads[-1].last.isoformat(), "rows": total}
     feed.publish_json(f"{len(stagings):06d}.json", staging)
     return [*stagings, staging]
 
 
-def _stream_session(work: Folder, batch_rows: int | None) -> SparkSession:
+def _stream_session(work: Folder, total_rows: int, batches: int) -> SparkSession:
     """A copy of the session with settings for this stream, which leaves the caller's as it is."""
     spark = work.spark
-    is_small = batch_rows is not None and batch_rows <= SMALL_BATCH_ROWS
+    is_small = 0 < total_rows <= SMALL_TABLE_ROWS
     # No job waits for a watermark to emit rows, so old state can go with the next real batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if work.is_local:
@@ -104,7 +100,7 @@ def _stream_session(work: Folder, batch_rows: int | None) -> SparkSession:
         settings |= ROCKSDB_STATE
     settings |= spark.conf.getAll
     if is_small:
-        busy = math.ceil(batch_rows / _MIN_PARTITION_ROWS)
+        busy = math.ceil(total_rows / batches / _MIN_PARTITION_ROWS)
         partitions = min(busy, spark.sparkContext.defaultParallelism)
         settings["spark.sql.shuffle.partitions"] = str(partitions)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyweir.functions.events import TIMELY_WITHIN, is_timely
 from tallyweir.functions.times import as_instant, micros
 from tallyweir.operators.slices import Slices
+from tallyweir.session import shuffle_partitions
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.stored import StoredTable
 
@@ -43,10 +44,12 @@ def first_deliveries(events: DataFrame, copy_floods: bool) -> DataFrame:
     """Drop the copies of each event, and forget its id once `clock` is behind the watermark.
 
     A stream's deduplication has no step before the shuffle, so all copies of an event meet in one
-    task. With `copy_floods`, a first stage reduces them to one per input partition.
+    task. With `copy_floods`, a first stage spreads them out and keeps one per salt.
     """
     if copy_floods:
-        salted = events.withColumn("_salt", F.spark_partition_id())
+        # A retried task reads the same rows in the same order, and so draws the same salts.
+        salts = 4 * shuffle_partitions(events.sparkSession)
+        salted = events.withColumn("_salt", F.floor(F.rand(seed=0) * salts))
         events = salted.dropDuplicates(["event_id", CLOCK, "_salt"]).drop("_salt")
     return events.dropDuplicates(["event_id", CLOCK])
 

@@ -38,7 +38,10 @@ def sessions_writer(events: DataFrame, work: Folder, copy_floods: bool = True) -
     spans = steps.first_deliveries(steps.on_arrival_clock(timely), copy_floods).select(
         "user_id", *instant_span("event_time"), F.lit(1).alias("event_count"), "received_at"
     )
-    measures = [F.sum("event_count").alias("event_count"), F.max("received_at").alias("received_at")]
+    measures = [
+        F.sum("event_count").alias("event_count"),
+        F.max("received_at").alias("received_at"),
+    ]
     table = sessions_table(work)
 
     def store(batch: DataFrame, batch_id: int) -> None:

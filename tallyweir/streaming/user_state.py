@@ -38,7 +38,9 @@ def _add_up(states: DataFrame) -> DataFrame:
     )
 
 
-def user_state_writer(events: DataFrame, work: Folder, copy_floods: bool = True) -> DataStreamWriter:
+def user_state_writer(
+    events: DataFrame, work: Folder, copy_floods: bool = True
+) -> DataStreamWriter:
     """Add each batch of a stream of events to the stored rows of its users.
 
     A lifetime never expires, so it lives in the table alone. The stream's own state holds just

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,8 +17,6 @@ from tallyweir.streaming.replay import replay
 
 COLUMNS = ("event_id", "received_at", "event_time", "device_id", "event_type", "page_path")
 LOOKBACK = timedelta(minutes=30)
-# Each salt repeats every purchase, so there is a point where more of them cost more than they save.
-_MAX_SALTS = 64
 
 
 def read_pairs(work: Folder) -> DataFrame:
@@ -28,13 +26,14 @@ def read_pairs(work: Folder) -> DataFrame:
 
 
 def pairs_writer(
-    events: DataFrame, work: Folder, copy_floods: bool = True, salts: int = 1
+    events: DataFrame, work: Folder, copy_floods: bool = True, salts: Column | int = 1
 ) -> DataStreamWriter:
     """Join the purchases of a stream to its views, and append the pairs to a Parquet folder.
 
     The join key is the device and a half-hour cell, so a busy device is spread over time and a
-    purchase meets only the views of two cells. `salts` splits the views of each cell further. The
-    time range in the condition lets Spark forget events that are behind the watermark.
+    purchase meets only the views of two cells. `salts`, a number or an expression of `device_id`
+    and `cell`, splits the views of a cell further and must stay the same across restarts. The time
+    range in the condition lets Spark forget events that are behind the watermark.
     """
     timely = steps.timely_on_event_clock(events.where("device_id IS NOT NULL"))
 
@@ -45,19 +44,19 @@ def pairs_writer(
             chosen.select("event_id", steps.CLOCK, "device_id", cell, *columns), copy_floods
         )
 
-    views = distinct_events("view", "page_path").selectExpr(
-        "event_id AS view_event_id",
-        f"{steps.CLOCK} AS viewed_at",
-        "page_path AS view_path",
-        "device_id AS view_device",
-        "cell AS view_cell",
-        f"pmod(hash(event_id), {salts}) AS view_salt",
+    views = distinct_events("view", "page_path").select(
+        F.col("event_id").alias("view_event_id"),
+        F.col(steps.CLOCK).alias("viewed_at"),
+        F.col("page_path").alias("view_path"),
+        F.col("device_id").alias("view_device"),
+        F.col("cell").alias("view_cell"),
+        F.pmod(F.hash("event_id"), F.lit(salts)).alias("view_salt"),
     )
     purchases = (
         distinct_events("purchase")
         .withColumnsRenamed({"event_id": "purchase_event_id", steps.CLOCK: "bought_at"})
         .withColumn("cell", F.explode(F.array("cell", F.col("cell") - F.lit(LOOKBACK))))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
     )
     led_up_to = F.expr(
         f"""
@@ -82,13 +81,18 @@ def stream_view_purchase_pairs(
     work = work_folder(spark, "stream_view_purchase_pairs", work_dir)
     log = read_table(spark, data_dir, "activity_log").select(*COLUMNS)
     copy_floods = steps.has_copy_floods(log, work)
-    salts = work.remember("salts.json", lambda: _salts_needed(log))
+    salts = _crowded_cells(log, work).salts
     replay(log, work, loads, lambda events: pairs_writer(events, work, copy_floods, salts))
     return read_pairs(work)
 
 
-def _salts_needed(log: DataFrame) -> int:
-    """More than one if some device has too many events for one task within a single cell."""
+def _crowded_cells(log: DataFrame, work: Folder) -> Slices:
+    """The cells in which one device has too many events for a task, as the first run found them."""
     cells = log.withColumn("cell", time_cell("event_time", LOOKBACK))
-    is_placed = "device_id IS NOT NULL AND event_time IS NOT NULL"
-    return min(Slices.plan(cells, ["device_id", "cell"], where=is_placed).spread, _MAX_SALTS)
+    keys, order = ["device_id", "cell"], ["event_id"]
+
+    def find_cuts() -> list:
+        # Equal cuts come from the copies of one event, which never reach the join.
+        return list(set(Slices.plan(cells, keys, order, where="device_id IS NOT NULL").cuts))
+
+    return Slices.restore(cells, keys, order, work.remember("crowded_cells.json", find_cuts))

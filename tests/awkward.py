@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from tests.support import at
 
+INT_MAX = 2**31 - 1
 LONG_MAX = 2**63 - 1
 USERS = [*range(-3, 40), LONG_MAX, -LONG_MAX - 1]
 PLANS = [1, 2, 3, 99, None]
@@ -73,7 +74,8 @@ def _json_text(draw, members: list[tuple[str, str]]) -> str:
     draw.shuffle(members)
     text = "{" + draw.choice([",", " , "]).join(f'"{k}": {v}' for k, v in members) + "}"
     damaged = [
-        *[text[: draw.randrange(len(text))], text + text, f"{text},{text}", text + " x", text + "]}"],
+        text[: draw.randrange(len(text))],
+        *[text + text, f"{text},{text}", text + " x", text + "]}"],
         *[f"[{text}]", text.replace('"', "'"), text[:-1] + ",}", text[:-1] + ',"z":NaN}', "null"],
     ]
     return draw.choices([text, f" \n{text}\t\r", draw.choice(damaged)], [7, 1, 2])[0]
@@ -81,7 +83,7 @@ def _json_text(draw, members: list[tuple[str, str]]) -> str:
 
 def _activity_log(draw):
     hours = [*[0] * 8, 0.25, 0.5, 1, 2, -0.25, 24, -24, 25, 72, 200]
-    absurd_times = [None, datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1), datetime(2999, 1, 1)]
+    absurd = [None, datetime(1969, 12, 31, 23, 50), datetime(1970, 1, 1), datetime(2999, 1, 1)]
     rows = []
     for event_id in draw.sample(range(-500, 5000), 2000):
         received_at = _moment(draw)
@@ -94,13 +96,13 @@ def _activity_log(draw):
             {
                 "event_id": event_id,
                 "received_at": received_at,
-                "event_time": draw.choice([*[received_at - delay] * 200, None, None, *absurd_times]),
+                "event_time": draw.choice([*[received_at - delay] * 200, None, None, *absurd]),
                 "user_id": user_id,
                 "device_id": draw.choice([*[device_id] * 9, None]),
                 "event_type": draw.choice(_TYPES),
                 "page_path": draw.choice(_PATHS),
                 "amount": draw.choice([None, Decimal("9999999999.99"), Decimal("-0.01"), 5]),
-                "latency_ms": draw.choice([None, -1, -7, 0, 2**31 - 1, *draw.sample(range(900), 5)]),
+                "latency_ms": draw.choice([None, -1, -7, 0, INT_MAX, *draw.sample(range(900), 5)]),
                 "props": draw.choice([*[props] * 19, None]),
             }
         )
@@ -157,7 +159,8 @@ def _accounts(draw):
     ]
     return {
         "user_profiles": [
-            row | {"updated_at": _moment(draw, days=(0, 6, 7, 8))} for row in profiles + chain + cycle
+            row | {"updated_at": _moment(draw, days=(0, 6, 7, 8))}
+            for row in profiles + chain + cycle
         ],
         "profile_updates": _with_copies(draw, updates),
         "service_plans": [
@@ -200,7 +203,9 @@ def _orders(draw):
         "nation": [
             {"n_nationkey": key, "n_name": f"N{key}", "n_regionkey": key % 3} for key in range(6)
         ],
-        "supplier": [{"s_suppkey": key, "s_nationkey": draw.choice(nation_keys)} for key in range(10)],
+        "supplier": [
+            {"s_suppkey": key, "s_nationkey": draw.choice(nation_keys)} for key in range(10)
+        ],
         "customer": [
             {
                 "c_custkey": key,

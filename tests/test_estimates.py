@@ -13,7 +13,8 @@ from tests.support import run_sql, settings, tuples
 
 def test_active_users(spark, data_dir):
     users = defaultdict(set)
-    for day, user in tuples(run_sql(data_dir, "SELECT event_time::DATE, user_id FROM activity_log")):
+    visits = run_sql(data_dir, "SELECT event_time::DATE, user_id FROM activity_log")
+    for day, user in tuples(visits):
         if day is not None and user is not None:
             users[day].add(user)
 

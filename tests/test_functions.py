@@ -75,5 +75,6 @@ def test_a_full_day_either_way_is_timely(spark):
 def test_money_sum_is_exact_and_never_null(spark):
     largest = Decimal("9999999999.99")
     rows = [(1, None), (2, largest), (2, largest), (2, None), (2, Decimal("-0.01"))]
-    sums = frame(spark, "key int, amount decimal(12,2)", rows).groupBy("key").agg(money_sum("amount"))
+    amounts = frame(spark, "key int, amount decimal(12,2)", rows)
+    sums = amounts.groupBy("key").agg(money_sum("amount"))
     assert_rows(sums, [(1, Decimal("0.00")), (2, Decimal("19999999999.97"))])

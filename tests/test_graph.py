@@ -16,7 +16,8 @@ def walk_up(parents):
         top, hops = start, 0
         while parents[top] in parents and hops <= len(parents):
             top, hops = parents[top], hops + 1
-        yield (start, None, None, None) if parents[top] in parents else (start, top, parents[top], hops)
+        ended = parents[top] not in parents
+        yield (start, top, parents[top], hops) if ended else (start, None, None, None)
 
 
 def smallest_connected(nodes, edges):
@@ -37,7 +38,7 @@ def test_a_chain_of_any_length_beside_a_cycle(spark, length, end):
 
 def test_random_links_with_a_hub_and_cycles(spark):
     draw = random.Random(3)
-    parents = {node: draw.choice([7, draw.randrange(620), draw.randrange(620)]) for node in range(600)}
+    parents = {n: draw.choice([7, draw.randrange(620), draw.randrange(620)]) for n in range(600)}
     parents |= {1000: 1000, 1001: 1000, 7: 615}
     assert_rows(graph.follow_chains(frame(spark, LINKS, parents.items())), walk_up(parents))
 

@@ -27,7 +27,7 @@ def test_propensity_reports_the_facts_and_a_probability(spark, data_dir):
         )
         SELECT user_id,
                count(*) FILTER (buys AND event_time < '2024-04-15'),
-               count(*) FILTER (buys AND event_time >= '2024-04-15' AND event_time < '2024-04-29') > 0
+               count(*) FILTER (buys AND event_time::DATE BETWEEN '2024-04-15' AND '2024-04-28') > 0
         FROM typed GROUP BY user_id HAVING min(event_time) < '2024-04-15'
     """
     result = purchase_propensity(spark, data_dir)
@@ -57,7 +57,7 @@ def test_scores_do_not_depend_on_events_after_the_cutoff(spark, given_dir, tmp_p
         pytest.param([(1, at(), "view"), (2, at(), "view")], id="nobody buys"),
         pytest.param([(1, at(), "view"), (1, at(days=30), "purchase")], id="everybody buys"),
         pytest.param(
-            [(1, at(), "view"), (2, at(), "view"), (1, at(days=30), "purchase")], id="equal features"
+            [(1, at(), "view"), (2, at(), "view"), (1, at(days=30), "purchase")], id="all alike"
         ),
         pytest.param(
             [(1, at(), "click"), (2, at(), "view"), (1, at(days=30), "purchase")], id="separable"
@@ -97,7 +97,8 @@ def test_segments_are_settled_and_tighter_than_activity_quartiles(spark, request
     quartiles = 4 * everyone // len(users)
     assert set(segments) == {0, 1, 2, 3}
     assert (distances(segments).argmin(axis=1) == segments).mean() >= 0.98
-    assert distances(segments)[everyone, segments].sum() < distances(quartiles)[everyone, quartiles].sum()
+    baseline = distances(quartiles)[everyone, quartiles].sum()
+    assert distances(segments)[everyone, segments].sum() < baseline
 
 
 @pytest.mark.parametrize(

@@ -78,9 +78,11 @@ def test_a_key_that_is_hot_only_after_the_filter_is_found(spark):
     assert Slices.plan(rows, ["key"], ["id"], where="id % 10 = 0").spread >= 4
 
 
-def test_small_tables_are_not_cut(spark):
+def test_small_tables_are_cut_only_if_they_have_no_key(spark):
+    rows = spark.range(1000).selectExpr("0 AS key", "id")
     with settings(spark, {MIN_ROWS_SETTING: "1000"}):
-        assert not Slices.plan(spark.range(1000), [], ["id"]).cuts
+        assert not Slices.plan(rows, ["key"], ["id"]).cuts
+        assert Slices.plan(rows, [], ["id"]).cuts
 
 
 def test_an_order_without_numbers_is_refused(spark):
@@ -126,7 +128,7 @@ def test_asof_join(spark, plan):
     def match(key, time):
         if key is None or time is None:
             return None
-        found = [entry[1:] for entry in entries if entry[0] == key and entry[1] and entry[1] <= time]
+        found = [(t, version) for k, t, version in entries if k == key and t and t <= time]
         return max(found)[1] if found else None
 
     table = frame(spark, SCHEMA, rows)
@@ -159,7 +161,8 @@ def test_a_spike_fades_exactly_across_blocks_and_slices(spark, plan):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_join(spark, plan, how):
     table = frame(spark, SCHEMA, skewed_rows() * 2)
-    lookup = frame(spark, "key string, label int", [("hot", 1), ("hot", 2), ("key 3", 3), (None, 4)])
+    labels = [("hot", 1), ("hot", 2), ("key 3", 3), (None, 4)]
+    lookup = frame(spark, "key string, label int", labels)
     result = salted_join(table, lookup, plan(table, ["key"]), how)
     assert_rows(result, table.join(lookup, "key", how).collect())
 

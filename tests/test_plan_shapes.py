@@ -1,7 +1,7 @@
 """The physical plans keep the properties that large inputs depend on."""
 
-import inspect
 import re
+from inspect import signature
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from tallyweir.plans.ingest.intake import validate_lines
 from tallyweir.sources.tables import read_table
 from tests.support import final_plan, settings
 
-REPORTS = [name for name, job in JOBS.items() if "work_dir" not in inspect.signature(job).parameters]
+REPORTS = [name for name, job in JOBS.items() if "work_dir" not in signature(job).parameters]
 
 # Makes Spark plan small tables the way it would plan huge ones.
 AS_IF_HUGE = {
@@ -95,7 +95,9 @@ def test_the_children_of_a_hub_are_split(spark, monkeypatch):
 
 @pytest.mark.parametrize("operator", ["running", "max before", "average", "salted join"])
 def test_no_task_gets_much_of_a_key_that_holds_a_third_at_one_instant(spark, operator):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id div 9) AS key", "id % 3 AS t", "id")
+    rows = spark.range(90_000).selectExpr(
+        "if(id % 3 = 0, -1, id div 9) AS key", "id % 3 AS t", "id"
+    )
     with settings(spark, AS_IF_HUGE | {"spark.sql.adaptive.enabled": "false"}):
         by_time, by_id = Slices.plan(rows, ["key"], ["t"]), Slices.plan(rows, ["key"], ["t", "id"])
         result = {

@@ -67,8 +67,9 @@ def test_upserts_and_progress_survive_reopening(spark, folder):
 def test_a_failed_write_changes_nothing(spark, folder):
     table = totals_table(folder)
     table.upsert(frame(spark, SCHEMA, [(1, 1)]), step=1)
+    failing = spark.range(9).selectExpr("id AS key", "raise_error('disk full') AS total")
     with pytest.raises(Exception, match="disk full"):
-        table.upsert(spark.range(9).selectExpr("id AS key", "raise_error('disk full') AS total"), step=2)
+        table.upsert(failing, step=2)
     assert_rows(totals_table(folder).read(), [(1, 1)])
     assert totals_table(folder).progress == {"step": 1}
 
@@ -99,8 +100,9 @@ def test_small_loads_leave_a_large_part_alone(spark, folder):
 
 
 def test_an_append_replaces_only_the_provisional_rows(spark, folder):
-    AppendTable(folder, SCHEMA).append(frame(spark, SCHEMA, [(1, 1)]), frame(spark, SCHEMA, [(2, 2)]))
-    AppendTable(folder, SCHEMA).append(frame(spark, SCHEMA, [(3, 3)]), frame(spark, SCHEMA, [(4, 4)]))
+    for final, provisional in ([(1, 1)], [(2, 2)]), ([(3, 3)], [(4, 4)]):
+        table = AppendTable(folder, SCHEMA)
+        table.append(frame(spark, SCHEMA, final), frame(spark, SCHEMA, provisional))
     table = AppendTable(folder, SCHEMA)
     assert_rows(table.read(), [(1, 1), (3, 3), (4, 4)])
     assert_rows(table.read_provisional(), [(4, 4)])

@@ -17,7 +17,14 @@ from tallyweir.streaming import (
     user_state,
     view_purchase_pairs,
 )
-from tests.support import assert_defined_result, assert_rows, at, settings, write_table, write_tables
+from tests.support import (
+    assert_defined_result,
+    assert_rows,
+    at,
+    settings,
+    write_table,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -124,7 +131,8 @@ def test_each_retry_renews_the_hour_and_silent_texts_are_forgotten(live, work):
     send(line(3, "a"), line(4, "b", hours=1))
     send(line(5, "a", hours=1))
     send(line(6, "a", hours=2), line(7, "b", hours=2, microseconds=1))
-    assert_rows(drop_repeats.kept_lines_table(work).read().select("line_id"), [(1,), (2,), (4,), (7,)])
+    kept = drop_repeats.kept_lines_table(work).read()
+    assert_rows(kept.select("line_id"), [(1,), (2,), (4,), (7,)])
     assert_rows(drop_repeats.recent_texts_table(work).read().select("raw_line"), [("a",), ("b",)])
 
 
@@ -149,13 +157,34 @@ def test_replay_delivers_all_rows_in_order_in_several_batches(spark, given_dir,
 
 
 @pytest.mark.parametrize("name", ["stream_daily_counts", "stream_view_purchase_pairs"])
-def test_large_batches_keep_their_state_in_rocksdb(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(replay, "SMALL_BATCH_ROWS", 0)
+def test_large_tables_keep_their_state_in_rocksdb(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(replay, "SMALL_TABLE_ROWS", 0)
     job = JOBS[name]
     assert_defined_result(job(spark, awkward_dir, work_dir=str(tmp_path)), job, awkward_dir)
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
 
 
+def test_a_large_table_gets_more_batches_than_asked_for(spark, given_dir, work, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_PARTITION_ROWS", 500)
+    log, sizes = read_table(spark, given_dir, "activity_log").select("received_at"), []
+
+    def measure(batch, _):
+        sizes.append(batch.count())
+
+    replay.replay(log, work, 2, lambda rows: steps.checkpointed(rows, work).foreachBatch(measure))
+    assert sum(sizes) == log.count()
+    assert max(sizes) < 1.1 * 500 * 8
+
+
+def test_a_crowded_half_hour_is_salted_and_loses_no_pair(spark, tmp_path, work):
+    kinds = ["view"] * 300 + ["purchase"] * 2
+    log = [event(index, index % 45, arrived=index, kind=kind) for index, kind in enumerate(kinds)]
+    data_dir = write_tables(tmp_path / "tables", activity_log=log)
+    job = view_purchase_pairs.stream_view_purchase_pairs
+    assert_defined_result(job(spark, data_dir, work_dir=work.path), job, data_dir)
+    assert len(work.read_json("crowded_cells.json")) > 5
+
+
 def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
     data_dir = write_tables(tmp_path, activity_log=[event(1, -60 * 365 * DAY)])
     with pytest.raises(ValueError, match="watermark"):

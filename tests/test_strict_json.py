@@ -82,13 +82,18 @@ def test_texts_are_read_whole(spark):
 
 def test_randomly_damaged_texts(spark):
     draw = random.Random(0)
-    seeds = [r'{"a": {"b": "x\\\"y"}, "c": [1, 2.5e3]}', r'{"c":"\n","a":["p",-12,"\""]}', '{"a":10}']
+    seeds = [
+        r'{"a": {"b": "x\\\"y"}, "c": [1, 2.5e3]}',
+        r'{"c":"\n","a":["p",-12,"\""]}',
+        '{"a":10}',
+    ]
     texts = set()
     for _ in range(20_000):
         text = draw.choice(seeds)
         for _ in range(draw.randrange(1, 3)):
             place = draw.randrange(len(text) + 1)
-            text = text[:place] + draw.choice([*'{}[]",:\\ 0-ae.u', ""]) + text[place + draw.randrange(2) :]
+            inserted = draw.choice([*'{}[]",:\\ 0-ae.u', ""])
+            text = text[:place] + inserted + text[place + draw.randrange(2) :]
         texts.add(text)
     assert_read_like_python(spark, texts)
 
@@ -112,7 +117,8 @@ def test_times_must_be_exact_and_real(spark):
     unreal = [
         *["2023-02-29T00:00:00Z", "2024-13-01T00:00:00Z", "2024-03-04T24:00:00Z"],
         *["2024-03-04T05:06:60Z", "0000-01-01T00:00:00Z", "2024-03-04T05:06:07"],
-        *["2024-03-04T05:06:07Z\n", " 2024-03-04T05:06:07Z", "2024-03-04T05:06:07+00:00", 1709528767],
+        *["2024-03-04T05:06:07Z\n", " 2024-03-04T05:06:07Z", "2024-03-04T05:06:07+00:00"],
+        1709528767,
     ]
     expected = [(json.dumps({"a": text}), datetime.fromisoformat(text[:-1])) for text in real]
     expected += [(json.dumps({"a": value}), None) for value in unreal]
