@@ -10,12 +10,12 @@ The sample only decides where the cuts fall. Results are exact, and the same for
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, TimestampNTZType
@@ -100,32 +100,21 @@ class Slices:
 
         The stretches between cuts get even numbers and the cuts themselves odd ones.
         """
-        number = F.col(SLICE)
         numbered = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
             return numbered
-        names = [f"_position_{index}" for index in range(len(self.position))]
-        # The cuts stay constants inside the expressions; as columns they could be copied per row.
-        constants = [F.lit(values) for values in np.array(self.cuts, dtype=np.int64).T]
-
-        def is_past(cut: Column, or_on_it: bool) -> Column:
-            result = F.lit(or_on_it)
-            for name, values in reversed(list(zip(names, constants))):
-                own, other = F.col(name), F.get(values, cut)
-                result = (own > other) | ((own == other) & result)
-            return result
-
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
+        passed, position = F.col(SLICE), F.col("_position")
+        numbered = numbered.withColumn(
+            "_position", _opaque(F.when(self.is_hot, F.array(*self.position)))
+        )
         # A binary search for the number of cuts before the row, unrolled to run as generated code.
-        hot = self.is_hot
-        numbered = numbered.withColumns({n: F.when(hot, p) for n, p in zip(names, self.position)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = number + (1 << bit)
-            passed = F.when(is_past(further - 1, or_on_it=False), further).otherwise(number)
-            numbered = numbered.withColumn(SLICE, passed)
-        on_cut = F.when(is_past(number, or_on_it=True), 1).otherwise(0)
-        # The generator hides the search from optimizer rules that trace a join key or filter to
-        # its source; they would inline each step into the next, at exponential cost.
-        return numbered.withColumn(SLICE, F.explode(F.array(2 * number + on_cut))).drop(*names)
+            further = passed + (1 << bit)
+            step = F.when(F.get(cuts, further - 1) < position, further).otherwise(passed)
+            numbered = numbered.withColumn(SLICE, step)
+        on_cut = F.when(F.get(cuts, passed) == position, 1).otherwise(0)
+        return numbered.withColumn(SLICE, _opaque(2 * passed + on_cut)).drop("_position")
 
     def within(self, *finer: Column | str) -> WindowSpec:
         """An unordered window over the rows of one slice, or over finer groups in it."""
@@ -152,6 +141,15 @@ class Slices:
         return joined.drop("_slice_id")
 
 
+def _opaque(value: Column) -> Column:
+    """`value` behind a generator of one row, which optimizer rules do not look through.
+
+    Rules that trace a join key to its source would inline each step of the search into the next,
+    at exponential cost. Those that evaluate local data early would parse the cuts for every row.
+    """
+    return F.explode(F.array(value))
+
+
 def _position(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
     # Keys that share a hash share their cuts, but never a window or a summary.
     key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")

@@ -109,3 +109,14 @@ def test_no_task_gets_much_of_a_key_that_holds_a_third_at_one_instant(spark, ope
         placed = result.withColumn("task", F.spark_partition_id())
         tasks = placed.groupBy("task").agg(F.count("*").alias("rows"), F.max("out")).collect()
     assert max(task.rows for task in tasks) < 9_000
+
+
+def test_the_search_among_the_most_cuts_is_small_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(1_000_000).selectExpr("id % 2 AS key", "id div 7 AS t", "id")
+    cluster = {"spark.sql.shuffle.partitions": "50000", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, cluster):
+        slices = Slices.plan(rows, ["key"], ["t", "id"])
+        slices.assign(rows).explain("codegen")
+    assert 15_000 < len(slices.cuts) < 25_000
+    # The JVM only interprets methods of more than 8000 bytes.
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 6000
