@@ -26,7 +26,9 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Jobs that run in loads or batches reuse more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # No job adds jars to a session, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

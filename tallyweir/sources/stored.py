@@ -104,6 +104,12 @@ class AppendTable(StoredTable):
         """The rows that the next append will replace."""
         return self._scan([part for part in self.parts if part.provisional])
 
+    def compact(self) -> None:
+        """Rewrite what has been appended as one part, which is faster to read than many."""
+        appended = self._scan([part for part in self.parts if not part.provisional])
+        provisional = [part for part in self.parts if part.provisional]
+        self._commit([self._write(appended), *provisional], {})
+
 
 class KeyedTable(StoredTable):
     """A table with one row per key.
@@ -139,6 +145,11 @@ class KeyedTable(StoredTable):
         merged = self._conform(rows).unionByName(self._scan(self.parts[kept:]))
         self._commit([*self.parts[:kept], self._write(self._combine(merged))], progress)
 
+    def compact(self) -> None:
+        """Finish the merge now, so that readers need no shuffle."""
+        if len(self.parts) > 1:
+            self.replace(self.read())
+
     def _parts_to_keep(self) -> int:
         for index, part in enumerate(self.parts):
             newer_bytes = sum(newer.size for newer in self.parts[index + 1 :])

@@ -94,7 +94,7 @@ def test_small_loads_leave_a_large_part_alone(spark, folder):
         assert table.parts[0] == large and len(table.parts) <= 5
     assert_rows(table.read().where("key IN (6, 7)"), [(6, 1), (7, 11)])
 
-    table.replace(table.read())
+    table.compact()
     assert len(table.parts) == 1
     assert_rows(table.read().agg(F.count("*"), F.sum("total")), [(50_000, 50_010)])
 
@@ -108,6 +108,11 @@ def test_an_append_replaces_only_the_provisional_rows(spark, folder):
     assert_rows(table.read_provisional(), [(4, 4)])
     assert [Path(path).is_dir() for path in table.stale_paths()] == [True]
 
+    table.compact()
+    assert len(table.parts) == 2
+    assert_rows(table.read(), [(1, 1), (3, 3), (4, 4)])
+    assert_rows(table.read_provisional(), [(4, 4)])
+
 
 @pytest.mark.parametrize("hours", [range(90), [5] * 60 + [1, 9], [5], []])
 def test_planned_loads_hold_each_row_once(spark, hours):
