@@ -11,6 +11,9 @@ these gaps without leaving the JVM:
 
 Start with `parse_object`, and turn the marked values that it gives into typed columns with the
 `as_...` functions. If a member is repeated, its last value counts.
+
+Two limits of the parser cannot be lifted: a text counts as malformed if a member's name has over
+50,000 characters, or if a requested member is nested over 1,000 levels deep.
 """
 
 from collections.abc import Sequence

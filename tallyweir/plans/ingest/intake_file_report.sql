@@ -30,7 +30,7 @@ fields AS (
     FROM members
     GROUP BY line_id
 ),
-judged AS (
+checked AS (
     SELECT file_name,
            event_id,
            CASE WHEN document IS NULL THEN 'malformed'
@@ -47,5 +47,5 @@ SELECT file_name,
        count(*) FILTER (reason = 'bad_id') AS bad_id,
        count(*) FILTER (reason = 'bad_time') AS bad_time,
        count(*) FILTER (reason = 'bad_field') AS bad_field
-FROM judged
+FROM checked
 GROUP BY file_name

@@ -44,3 +44,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyweir.session import runs_locally
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -89,7 +91,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not runs_locally(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyweir-")).as_uri())
     return context.getCheckpointDir()

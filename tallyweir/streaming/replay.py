@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyweir.functions.times import time_literal
-from tallyweir.session import ROCKSDB_STATE, shuffle_partitions
+from tallyweir.session import ROCKSDB_STATE, runs_locally, shuffle_partitions
 from tallyweir.sources.folders import Folder
 from tallyweir.sources.loads import plan_loads
 
-# Every state partition costs a few files per batch. A table of up to this many rows therefore gets
-# only as many partitions as it can keep busy, and its state fits on the heap.
-SMALL_TABLE_ROWS = 5_000_000
+# A generous allowance for what one input row can add to state that is kept on the heap.
+HEAP_BYTES_PER_ROW = 2_000
+# Every state partition costs a few files per batch, which fewer rows than this do not repay.
 _MIN_PARTITION_ROWS = 40_000
 # A batch's rows enter the state before older ones leave, so a large table gets more batches.
 MAX_PARTITION_ROWS = 5_000_000
@@ -89,9 +89,14 @@ def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[dict[st
 
 
 def _stream_session(work: Folder, total_rows: int, batches: int) -> SparkSession:
-    """A copy of the session with settings for this stream, which leaves the caller's as it is."""
+    """A copy of the session with settings for this stream, which leaves the caller's as it is.
+
+    State goes to RocksDB, in the session's number of partitions. Only on a single machine whose
+    heap could hold all rows does it stay there, in as many partitions as it can keep busy.
+    """
     spark = work.spark
-    is_small = 0 < total_rows <= SMALL_TABLE_ROWS
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    is_small = runs_locally(spark) and 0 < total_rows * HEAP_BYTES_PER_ROW <= heap
     # No job waits for a watermark to emit rows, so old state can go with the next real batch.
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
     if work.is_local:

@@ -1,11 +1,13 @@
 """Folders, stored tables and the record of finished loads."""
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyweir.sources import folders
 from tallyweir.sources.folders import CHECKPOINT_SETTING, Folder, materialize, work_folder
 from tallyweir.sources.loads import Load, finished_loads, pending_loads, plan_loads
 from tallyweir.sources.stored import AppendTable, KeyedTable
@@ -44,6 +46,17 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
+def test_a_local_session_without_a_checkpoint_folder_gets_one(spark, tmp_path, monkeypatch):
+    chosen = [None]
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    monkeypatch.setattr(folders, "CHECKPOINT_SETTING", "spark.tallyweir.unset")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    first, second = work_folder(spark, "job"), work_folder(spark, "job")
+    assert first.path.startswith(tmp_path.as_uri()) and first.path != second.path
+    assert len(chosen) == 2
+
+
 def test_a_remembered_decision_is_not_made_again(folder):
     assert folder.remember("choice.json", lambda: [1]) == [1]
     assert folder.remember("choice.json", lambda: [2]) == [1]

@@ -158,7 +158,7 @@ def test_replay_delivers_all_rows_in_order_in_several_batches(spark, given_dir,
 
 @pytest.mark.parametrize("name", ["stream_daily_counts", "stream_view_purchase_pairs"])
 def test_large_tables_keep_their_state_in_rocksdb(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(replay, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(replay, "HEAP_BYTES_PER_ROW", 1 << 40)
     job = JOBS[name]
     assert_defined_result(job(spark, awkward_dir, work_dir=str(tmp_path)), job, awkward_dir)
     assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
