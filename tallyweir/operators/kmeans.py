@@ -62,9 +62,12 @@ def refine_centres(
         empty = [index for index in range(len(centres)) if index not in updated]
         if empty and (outlier := _farthest_point(points, features, nearest["distance"])):
             updated[empty[0]], previous = outlier, None
+        elif moved == 0:
+            # A centre for which no point is left repeats another, so that it claims no new ground.
+            return [updated.get(index, updated[min(updated)]) for index in range(len(centres))]
         elif moved <= tolerance:
-            # The share was measured for the previous clusters, which are these if nothing moved.
-            return previous if moved else centres
+            # The share that moved is a fact about the previous clusters.
+            return previous
         else:
             previous = centres
         centres = [updated.get(index, centre) for index, centre in enumerate(centres)]
