@@ -35,8 +35,3 @@ def epoch_micros(time: str) -> Column:
 def time_cell(time: str, width: timedelta) -> Column:
     """The start of the cell of a fixed grid that `time` falls in. Drops rows without a time."""
     return F.window(time, f"{micros(width)} microseconds")["start"]
-
-
-def as_instant(time: str) -> Column:
-    """The column `time` as a timestamp with zone, the only type that watermarks accept."""
-    return F.timestamp_micros(epoch_micros(time))

@@ -37,14 +37,15 @@ def plan_loads(rows: DataFrame, count: int) -> list[Load]:
     if count < 1:
         raise ValueError("at least one load is needed")
     shares = [(index + 1) / count for index in range(count)]
-    first, last, quantiles = rows.agg(
-        F.min("received_at"),
-        F.max("received_at"),
-        F.percentile_approx("received_at", shares, 20 * count),
-    ).first()
+    arrivals = rows.agg(
+        F.min("received_at").alias("first"),
+        F.max("received_at").alias("last"),
+        F.percentile_approx("received_at", shares, 20 * count).alias("quantiles"),
+    )
+    inner = "array_distinct(filter(quantiles, bound -> first <= bound AND bound < last))"
+    first, last, ends = arrivals.selectExpr("first", "last", inner).first()
     if first is None:
         return []
-    ends = sorted({end for end in quantiles[:-1] if first <= end < last})
     starts = [first, *(end + MICROSECOND for end in ends)]
     return [Load(*bounds) for bounds in zip(starts, [*ends, last])]
 

@@ -119,4 +119,4 @@ def _process_landed(query: StreamingQuery) -> None:
     query.processAllAvailable()
     progress = query.lastProgress
     if progress and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        raise ValueError("rows fell behind the watermark, which starts at 1970-01-01")
+        raise ValueError("the job dropped rows that fell behind its watermark")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyweir.functions.events import TIMELY_WITHIN, is_timely
-from tallyweir.functions.times import as_instant, micros
+from tallyweir.functions.times import epoch_micros, micros
 from tallyweir.operators.slices import Slices
 from tallyweir.session import shuffle_partitions
 from tallyweir.sources.folders import Folder
@@ -20,6 +20,9 @@ from tallyweir.sources.stored import StoredTable
 
 CLOCK = "clock"
 ARRIVAL_SLACK = timedelta(hours=1)
+# Spark's watermark starts at 1970 and would drop anything older, even a time that was left at zero.
+# So the clock, and with it the watermark in progress reports, runs exactly 2,000 years ahead.
+CLOCK_LEAD = timedelta(days=730_485)
 
 
 def on_arrival_clock(events: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def timely_on_event_clock(events: DataFrame) -> DataFrame:
 
 
 def _with_clock(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    clocked = events.withColumn(CLOCK, as_instant(time))
+    clocked = events.withColumn(CLOCK, F.timestamp_micros(epoch_micros(time) + micros(CLOCK_LEAD)))
     return clocked.withWatermark(CLOCK, f"{micros(delay)} microseconds")
 
 

@@ -7,7 +7,7 @@ and exact limits occur all the time.
 
 import math
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from tests.support import at
@@ -52,6 +52,30 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def far_flung_tables() -> dict[str, list[dict]]:
+    """The awkward service tables, with whole days moved to 1970 and to the ends of the calendar."""
+    moves = {
+        at(days=1).date(): date.min,
+        at(days=5).date(): date(1969, 12, 31),
+        at(days=6).date(): date(1970, 1, 1),
+        at(days=7).date(): date(1582, 10, 10),
+        at(days=8).date(): date.max,
+    }
+
+    def moved(value):
+        if not isinstance(value, datetime) or value.date() not in moves:
+            return value
+        # The first hour of all is left out, because Python has no time for a window before it.
+        return max(datetime.combine(moves[value.date()], value.time()), datetime(1, 1, 1, 1))
+
+    tables = awkward_tables(seed=3)
+    tables["activity_log"].append({"event_id": LONG_MAX, "received_at": datetime.max, "user_id": 1})
+    return {
+        name: [{column: moved(value) for column, value in row.items()} for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 def _skewed(draw, hot, others):
     return hot if draw.random() < 1 / 3 else draw.choice(others)
 

@@ -1,12 +1,16 @@
 """Every job with an exact result returns what its SQL says, on each set of tables."""
 
+import re
+
 import pytest
 
 from tallyweir.definitions import defining_sql
 from tallyweir.jobs import JOBS
-from tests.support import assert_defined_result
+from tests.awkward import far_flung_tables
+from tests.support import assert_defined_result, write_tables
 
 EXACT_JOBS = [name for name, job in JOBS.items() if defining_sql(job)]
+TIMED_JOBS = [name for name in EXACT_JOBS if re.search(r"_time|_at\b", defining_sql(JOBS[name]))]
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
@@ -15,6 +19,17 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_defined_result(job(spark, data_dir), job, data_dir)
 
 
+@pytest.fixture(scope="module")
+def far_flung_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("far_flung"), **far_flung_tables())
+
+
+@pytest.mark.parametrize("name", TIMED_JOBS)
+def test_job_matches_its_sql_at_the_ends_of_the_calendar(spark, far_flung_dir, name):
+    job = JOBS[name]
+    assert_defined_result(job(spark, far_flung_dir), job, far_flung_dir)
+
+
 def test_only_estimates_and_models_lack_sql():
     assert set(JOBS) - set(EXACT_JOBS) == {
         "approx_active_users",

@@ -3,11 +3,9 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from tallyweir.functions.events import event_type, is_timely, money_sum
 from tallyweir.functions.routes import route_of
-from tallyweir.functions.times import as_instant, epoch_micros, micros, time_cell, time_literal
+from tallyweir.functions.times import epoch_micros, micros, time_cell, time_literal
 from tests.support import assert_rows, at, frame
 
 EPOCH = datetime(1970, 1, 1)
@@ -25,12 +23,9 @@ TIMES = [
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     width = timedelta(minutes=30)
-    result = frame(spark, "t timestamp_ntz", [(t,) for t in TIMES]).select(
-        epoch_micros("t"), F.unix_micros(as_instant("t")), time_cell("t", width)
-    )
-    assert_rows(
-        result, [(micros(t - EPOCH), micros(t - EPOCH), t - (t - EPOCH) % width) for t in TIMES]
-    )
+    times = frame(spark, "t timestamp_ntz", [(t,) for t in TIMES])
+    result = times.select(epoch_micros("t"), time_cell("t", width))
+    assert_rows(result, [(micros(t - EPOCH), t - (t - EPOCH) % width) for t in TIMES])
 
 
 def test_time_literals_keep_their_value(spark):

@@ -1,5 +1,6 @@
 """What the streaming jobs do from batch to batch, and what they forget."""
 
+from datetime import timedelta
 from decimal import Decimal
 
 import pytest
@@ -185,7 +186,8 @@ def test_a_crowded_half_hour_is_salted_and_loses_no_pair(spark, tmp_path, work):
     assert len(work.read_json("crowded_cells.json")) > 5
 
 
-def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path):
+def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(steps, "CLOCK_LEAD", timedelta(0))
     data_dir = write_tables(tmp_path, activity_log=[event(1, -60 * 365 * DAY)])
     with pytest.raises(ValueError, match="watermark"):
         user_state.stream_user_state(spark, data_dir)
