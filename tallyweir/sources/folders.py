@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system.
 
-Nothing here deletes or overwrites: every write goes to a name that did not exist before.
+Every write goes to a name that did not exist before. Only `Scratch` deletes, and only the tables
+that it wrote itself.
 """
 
 from __future__ import annotations
@@ -9,15 +10,20 @@ import json
 import tempfile
 import uuid
 from collections.abc import Callable
+from functools import cache
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyweir.session import runs_locally
+from tallyweir.session import runs_locally, settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A written table is never computed again, so its shuffle files need not wait for a collection of
+# garbage.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
@@ -86,15 +92,16 @@ class Folder:
         return self.read_json(name)
 
 
+@cache
+def _local_root() -> str:
+    return Path(tempfile.mkdtemp(prefix="tallyweir-")).as_uri()
+
+
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not runs_locally(spark):
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root and not runs_locally(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="tallyweir-")).as_uri())
-    return context.getCheckpointDir()
+    return root or _local_root()
 
 
 def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> Folder:
@@ -102,13 +109,45 @@ def work_folder(spark: SparkSession, purpose: str, path: str | None = None) -> F
     return Folder(spark, path or f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
 
 
+def _write_and_read(rows: DataFrame, folder: Folder) -> DataFrame:
+    with settings(folder.spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder.path)
+    return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of `rows` by writing them to the shared folder and reading them back.
 
     The rows then outlive any executor. Unlike `checkpoint`, a written table also gives the
     optimizer its true size, in place of an estimate that grows with every join in a loop.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Like `materialize`, for tables that are needed only until the end of a `with` block."""
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._tables: list[tuple[DataFrame, Folder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` to a new folder and read them back."""
+        folder = work_folder(rows.sparkSession, self._purpose)
+        table = _write_and_read(rows, folder)
+        self._tables.append((table, folder))
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that `keep` returned, before the block ends. Others are left alone."""
+        unwanted = set(map(id, tables))
+        for table, folder in self._tables:
+            if id(table) in unwanted:
+                folder._files.delete(folder._location, True)
+        self._tables = [entry for entry in self._tables if id(entry[0]) not in unwanted]
