@@ -1,0 +1,20 @@
+"""Building blocks for long column expressions."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once per row.
+
+    Spark computes an expression inside a lambda again for every element, and the optimizer may
+    move a named column there. A lambda's own variable is safe from both.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def or_empty(text: Column | str) -> Column:
+    """The string column with empty strings in place of nulls."""
+    return F.coalesce(text, F.lit(""))
