@@ -38,8 +38,9 @@ def format_conversations(
     Returns (conv_id, first_turn, n_repeated, n_tokens, text, loss_spans). Each turn is new in
     exactly one window; `first_turn` counts the turns that were new before. Ahead of its new turns,
     a window repeats `n_repeated` others: the conversation's first turn if that is a system turn,
-    and as many of the latest turns as fit into `history` tokens and the budget. `loss_spans` are
-    the (start, end), in code points from 0, of the new assistant texts; repeated ones are masked.
+    and as many of the latest turns as fit into the budget, into `history` tokens and into half of
+    what the system turn leaves. `loss_spans` are the (start, end), in code points from 0, of the
+    new assistant texts; repeated ones are masked.
 
     A conversation that fits the `budget` is one window. Turns are never cut, so a window exceeds the
     budget if it has a single new turn that is too long, or a system turn leaves no room at all.

@@ -6,19 +6,20 @@ is kept, with those of its siblings that score well too or are plain prose.
 """
 
 from collections import Counter
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.page_tree import CONTENT, Block, Element, read_blocks
+from tallyweir.llm.page_tree import ARTICLES, CONTENT, Block, Element, read_blocks
 
 # Elements that can hold an article. Lists, quotations and the like only ever hold part of one.
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
 _SHARES_BY_DISTANCE = (1, 1 / 2, 1 / 3, 1 / 6)
 _SIBLING_SHARE = 0.2
 _MAX_PROSE_LINK_DENSITY = 0.25
+_MIN_MENU_LINK_DENSITY = 0.8
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -40,59 +41,55 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str) -> str:
     """The article of one page. Of containers with equal scores, the first to get points wins."""
-    blocks = read_blocks(page)
-    # A class name can mislead, so it is overruled where it would leave nothing but links.
-    unsuspected = [block for block in blocks if block.owner.doubt == CONTENT]
-    if any(block.linked < len(block.text) for block in unsuspected):
-        blocks = unsuspected
-    else:
-        blocks = [block for block in blocks if _in_article(block.owner)] or unsuspected
+    blocks = _candidates(read_blocks(page))
     if not blocks:
         return ""
 
     elements = _parents_first(blocks)
+    containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
+    for element in elements:
+        own = (element,) if element.tag in _CONTAINERS else ()
+        containers[element] = own + containers[element.parent][: len(_SHARES_BY_DISTANCE)]
+
     points, length, linked = Counter(), Counter(), Counter()
     for block in blocks:
         length[block.owner] += len(block.text)
         linked[block.owner] += block.linked
         earned = sum(map(block.text.count, ",，、،")) + len(block.text) / 50
-        for ancestor, share in zip(_containers_around(block), _SHARES_BY_DISTANCE):
+        for ancestor, share in zip(containers[block.owner], _SHARES_BY_DISTANCE):
             points[ancestor] += share * earned
     for element in reversed(elements):
         length[element.parent] += length[element]
         linked[element.parent] += linked[element]
 
+    def link_density(element: Element) -> float:
+        return linked[element] / length[element]
+
     def score(element: Element) -> float:
-        emphasis = 2 if element.tag in ("article", "main") else 1
-        return emphasis * points[element] * (1 - linked[element] / length[element])
+        return (2 if element.tag in ARTICLES else 1) * points[element] * (1 - link_density(element))
+
+    def belongs(element: Element) -> bool:
+        density = link_density(element)
+        is_menu = element.tag in _GROUPS and density >= _MIN_MENU_LINK_DENSITY
+        if is_menu or element.doubt > best.doubt:
+            return False
+        if element.parent is best.parent and best.tag not in ARTICLES:
+            is_prose = element.tag not in _CONTAINERS and density <= _MAX_PROSE_LINK_DENSITY
+            return is_prose or score(element) > _SIBLING_SHARE * score(best)
+        return element.parent in kept
 
     best = max(points, key=score)
     kept = {best}
-    for element in elements:
-        if element.parent in kept:
-            kept.add(element)
-        elif element.parent is best.parent and best.tag not in ("article", "main"):
-            is_prose = element.tag not in _CONTAINERS
-            is_prose &= linked[element] <= _MAX_PROSE_LINK_DENSITY * length[element]
-            if is_prose or score(element) > _SIBLING_SHARE * score(best):
-                kept.add(element)
-    return "\n".join(block.text for block in blocks if block.owner in kept and score(best) > 0)
+    for element in filter(belongs, elements):
+        kept.add(element)
+    return "\n".join(block.text for block in blocks if block.owner in kept) if score(best) else ""
 
 
-def _ancestors(element: Element | None, most: int = 64) -> Iterator[Element]:
-    for _ in range(most):
-        if element is None:
-            break
-        yield element
-        element = element.parent
-
-
-def _in_article(element: Element) -> bool:
-    return any(ancestor.tag in ("article", "main") for ancestor in _ancestors(element))
-
-
-def _containers_around(block: Block) -> Iterator[Element]:
-    return (element for element in _ancestors(block.owner) if element.tag in _CONTAINERS)
+def _candidates(blocks: list[Block]) -> list[Block]:
+    """The blocks above suspicion or, on a page that is one big form or the like, its paragraphs."""
+    paragraphs = [block for block in blocks if block.owner.tag == "p"]
+    unsuspected = [block for block in blocks if block.owner.doubt == CONTENT]
+    return unsuspected or (paragraphs if len(paragraphs) > 1 else [])
 
 
 def _parents_first(blocks: list[Block]) -> list[Element]:

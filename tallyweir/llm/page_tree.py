@@ -24,14 +24,17 @@ _FURNITURE = frozenset(
     alert alertdialog banner complementary contentinfo menubar navigation search
     """.split()
 )
-# Words in a class or id that suggest furniture.
+# Words in a class or id that name furniture.
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share sidebar social sponsor sponsored subscribe widget
+    advert advertisement breadcrumb breadcrumbs comment comments consent cookie cookies newsletter
+    notice pagination popup promo related replies reply share social sponsor sponsored subscribe
     """.split()
 )
+# Words that usually name furniture, but also describe wrappers, as in "has-sidebar".
+_LAYOUT_WORDS = frozenset(
+    "ad ads banner footer header masthead menu modal nav navbar navigation sidebar widget".split()
+)
 # Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -53,12 +56,13 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
+ARTICLES = ("article", "main")
 CONTENT, SUSPECT, FURNITURE = range(3)
 
 
 @dataclass(eq=False)
 class Element:
-    """An element. `doubt` is the worst of what it and its ancestors look like."""
+    """An element. `doubt` is inherited, except that an article clears a mere suspicion."""
 
     tag: str
     parent: "Element | None" = None
@@ -125,6 +129,8 @@ def read_blocks(page: str) -> list[Block]:
         if tag and tag not in _UNTRACKED and (tag in _BLOCKS or not match[4].endswith(('"/', " /"))):
             top, parent = stack[-1], container()
             doubt = max(top.doubt, _doubt(tag, match[4], open_tags["article"] > 0))
+            if doubt == SUSPECT and tag in ARTICLES:
+                doubt = CONTENT
             stack.append(Element(tag, parent, doubt, top.is_link or tag == "a", parent.depth + 1))
             open_tags[tag] += 1
     add_text(page[position:])
@@ -151,5 +157,7 @@ def _doubt(tag: str, attributes: str, in_article: bool) -> int:
     if is_hidden or values.get("role") in _FURNITURE:
         return FURNITURE
     words = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
-    is_suspect = tag not in ("article", "main") or words[:1] == ["comment"]
-    return SUSPECT if is_suspect and not _FURNITURE_WORDS.isdisjoint(words) else CONTENT
+    # An article's later classes list its topics and features.
+    if not _FURNITURE_WORDS.isdisjoint(words[:1] if tag in ARTICLES else words):
+        return FURNITURE
+    return CONTENT if _LAYOUT_WORDS.isdisjoint(words) else SUSPECT

@@ -1,5 +1,6 @@
 """Batches of texts as flat byte arrays, and their words, without a Python object per word."""
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -96,18 +97,14 @@ def bare_words(texts: Texts) -> Words:
     inside = digit | between(data | 0x20, "a", "z") | (data >= 0x80)
     inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))
 
-    leads = np.flatnonzero((data == 0xC2) | (data >= 0xE2))
-    first, second = data[leads], data[leads + 1]
-    third = data[np.minimum(leads + 2, len(data) - 1)]
-    # Latin-1 signs, U+2000 to U+2BFF, CJK and full-width punctuation, and emoji.
-    is_sign = (
-        (first == 0xC2)
-        | ((first == 0xE2) & (second < 0xB0))
-        | ((first == 0xE3) & (second == 0x80))
-        | ((first == 0xEF) & (second == 0xBC) & (third < 0xA1))
-        | ((first == 0xF0) & (second == 0x9F))
-    )
+    leads = np.flatnonzero(data >= 0xC2)
+    first = data[leads]
     width = 2 + (first >= 0xE0) + (first >= 0xF0)
+    points = first & (0x7F >> width)
+    for step in range(1, 4):
+        continued = (points << 6) | (data.take(leads + step, mode="clip") & 0x3F)
+        points = np.where(step < width, continued, points)
+    is_sign = np.isin(points, [point for point in np.unique(points) if _is_sign(chr(point))])
     for step in range(4):
         inside[leads[is_sign & (step < width)] + step] = False
     alone = leads[(first >= 0xE3) & (first <= 0xED)]
@@ -115,6 +112,10 @@ def bare_words(texts: Texts) -> Words:
     return words._replace(distinct=words.distinct.cast(pa.large_string()))
 
 
+def _is_sign(character: str) -> bool:
+    return not unicodedata.category(character).startswith(("L", "M", "Nd"))
+
+
 def string_hashes(strings: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
