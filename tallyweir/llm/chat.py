@@ -11,8 +11,8 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyweir.functions.columns import let, or_empty
 from tallyweir.llm.chat_template import TURN_END, escape, turn_heading
-from tallyweir.llm.columns import let, or_empty
 from tallyweir.operators.slices import Slices
 
 # The three markers of a turn.

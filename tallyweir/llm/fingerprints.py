@@ -11,7 +11,7 @@ and a single sort serves them all.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyweir.llm.columns import let, or_empty
+from tallyweir.functions.columns import let, or_empty
 
 # A word, or one character of Thai, Lao, Chinese, Japanese or Korean.
 _TOKEN = r"[^\s฀-໿⺀-퟿]+|\S"

@@ -21,8 +21,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyweir.functions.columns import let, or_empty
 from tallyweir.llm.arrays import owners_of, run_starts, window_hashes, window_minima
-from tallyweir.llm.columns import let, or_empty
 from tallyweir.llm.corpus import distinct_documents
 from tallyweir.llm.suffix_sort import common_prefixes, suffix_array
 from tallyweir.llm.texts import Texts, as_texts, chunks

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.columns import let, or_empty
+from tallyweir.functions.columns import let, or_empty
 from tallyweir.sources.folders import Scratch
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"

@@ -11,8 +11,8 @@ from tallyweir.llm.corpus import read_corpus
 from tallyweir.llm.kneser_ney import WORDS_PER_SHAPE, fit_model, perplexities
 from tallyweir.llm.quality import classify_quality
 from tallyweir.llm.vocabulary import FIRST_WORD
+from tallyweir.session import settings
 from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, documents, prose
-from tests.support import settings
 
 
 class Textbook:
