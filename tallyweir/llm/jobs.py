@@ -11,7 +11,7 @@ from tallyweir.llm.languages import fit_languages, identify_languages
 from tallyweir.llm.near_duplicates import near_duplicate_groups
 from tallyweir.llm.packing import pack_documents
 from tallyweir.llm.quality import classify_quality
-from tallyweir.llm.repeats import repeated_spans, without_spans
+from tallyweir.llm.repeats import join_spans, repeated_spans, without_spans
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
     docs = distinct_documents(read_corpus(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return docs.join(repeated_spans(docs), "doc_id", "left").select(
+    return join_spans(docs, repeated_spans(docs)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
         F.zeroifnull(removed).cast("bigint").alias("n_removed"),

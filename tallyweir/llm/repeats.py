@@ -61,7 +61,8 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_pieces: int = 1
             crowded = kinds.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded")
             crowded = scratch.keep(crowded)
             filled = scratch.keep(_with_text(kinds.join(crowded, "anchor", "left"), segments))
-            found += [copied, _sort_shards(filled.where("crowded IS NULL"), min_bytes)]
+            sorted_out = _sort_shards(filled.where("crowded IS NULL"), min_bytes)
+            found += [copied, scratch.keep(sorted_out)]
             if crowded.isEmpty():
                 break
             segments = filled.where("crowded").selectExpr("doc_id", "start AS origin", "text")
@@ -76,8 +77,8 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400) -> DataFrame:
     empty text too, and all other columns stay as they are.
     """
     docs = distinct_documents(docs)
-    spans = repeated_spans(docs, min_bytes=min_bytes)
-    joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    joined = join_spans(rows, repeated_spans(docs, min_bytes=min_bytes))
     text, untouched = F.col("row.text"), F.col("spans").isNull()
     rest = without_spans(text, F.col("spans"), whole_characters=True).cast("string")
     row = F.col("row").withField("text", F.when(untouched, text).otherwise(rest))
@@ -85,6 +86,11 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400) -> DataFrame:
     return joined.select(F.inline(kept))
 
 
+def join_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add each document's `spans`, or null. They grow with the corpus, so they are not broadcast."""
+    return docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+
+
 def without_spans(text: Column, spans: Column, *, whole_characters: bool = False) -> Column:
     """The bytes of `text` outside `spans`, joined. Null text and null spans count as empty."""
 
