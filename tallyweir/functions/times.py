@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
 
@@ -18,6 +19,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def earlier_by(moment: datetime, duration: timedelta) -> datetime:
+    """The time `duration` before `moment`, or the start of the calendar if that comes first."""
+    return moment - min(duration, moment - datetime.min)
+
+
 def time_literal(moment: datetime) -> Column:
     """A constant time that Parquet scans can compare with their statistics."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyweir.operators.ranking import latest_per_key
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS, pending_loads, plan_loads
+from tallyweir.sources.loads import DEFAULT_LOADS, Source, pending_loads
 from tallyweir.sources.stored import KeyedTable
-from tallyweir.sources.tables import SCHEMAS, read_table
+from tallyweir.sources.tables import SCHEMAS
 
 _FIELDS = ("user_id", "display_name", "plan_id", "market", "invited_by")
 # An update must be strictly newer than the original profile, which therefore wins a tie.
@@ -39,16 +39,16 @@ def profile_merge(
 
     The profiles are copied to a stored table, and the feed is merged into it in `loads` loads.
     Per user the latest change wins, then the highest update id, whenever it arrives and however
-    often. Run it again with the same `work_dir` to resume, or to add what has arrived since.
+    often. Run it again with the same `work_dir` to resume, or to add new and changed files.
     """
     table = profile_table(work_folder(spark, "profile_merge", work_dir))
-    if not table.parts:
-        profiles = read_table(spark, data_dir, "user_profiles")
-        table.replace(
-            profiles.selectExpr("*", "true AS is_original", "NULL AS update_id", "false AS deleted")
-        )
-    updates = read_table(spark, data_dir, "profile_updates")
-    for arrived, progress in pending_loads(updates, plan_loads(updates, loads), table):
+    profiles = Source.open(spark, data_dir, "user_profiles")
+    originals = profiles.new_rows(table.progress.get("profile_files", []))
+    if originals is not None:
+        marks = ("true AS is_original", "NULL AS update_id", "false AS deleted")
+        table.upsert(originals.selectExpr("*", *marks), profile_files=profiles.stamps)
+    updates = Source.open(spark, data_dir, "profile_updates")
+    for arrived, progress in pending_loads(updates, table, loads):
         versions = effective_updates(arrived).selectExpr(
             *_FIELDS, "changed_at AS updated_at", "false AS is_original", "update_id", "deleted"
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyweir.functions.strict_json import as_integer, as_string, as_utc_time, parse_object
 from tallyweir.operators.ranking import latest_per_key
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS, pending_loads, plan_loads
+from tallyweir.sources.loads import DEFAULT_LOADS, Source, pending_loads
 from tallyweir.sources.stored import KeyedTable
 from tallyweir.sources.tables import read_table
 
@@ -102,12 +102,12 @@ def intake_load(
 
     A later line corrects an earlier one with the same event id; an invalid line goes to
     quarantine and corrects nothing. Run it again with the same `work_dir` to resume, or to add
-    what has arrived since.
+    the files that are new or have changed, in whatever order their lines arrived.
     """
     work = work_folder(spark, "intake_load", work_dir)
     events, quarantine = event_table(work), quarantine_table(work)
-    lines = read_table(spark, data_dir, "intake_lines")
-    for arrived, progress in pending_loads(lines, plan_loads(lines, loads), events):
+    lines = Source.open(spark, data_dir, "intake_lines")
+    for arrived, progress in pending_loads(lines, events, loads):
         load_lines(arrived, events, quarantine, **progress)
     return events.read().drop("received_at")
 

@@ -1,22 +1,25 @@
 """A stored summary of usage per user and day, refreshed load by load."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.events import MONEY, event_day, has_user_and_time, money_sum, revenue
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS, pending_loads, plan_loads
-from tallyweir.sources.stored import KeyedTable
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
+from tallyweir.sources.stored import DatedTable
+
+_COLUMNS = ("event_id", "received_at", "event_time", "user_id", "event_type", "amount")
 
 
-def usage_table(work: Folder) -> KeyedTable:
+def usage_table(work: Folder) -> DatedTable:
     """Events, revenue and latest arrival per user and day."""
-    return KeyedTable(
+    return DatedTable(
         work / "daily_usage",
         f"user_id bigint, event_day date, event_count bigint, revenue {MONEY},"
         " last_received_at timestamp_ntz",
-        _add_up,
+        "event_day",
     )
 
 
@@ -33,19 +36,21 @@ def daily_usage_refresh(
 ) -> DataFrame:
     """Bring the stored usage per user and day up to date with the activity log.
 
-    A late event corrects the day that it belongs to, without rereading that day's other events.
-    Adding is safe because the copies of an event share its arrival time, and each arrival time is
-    loaded exactly once. Run it again with the same `work_dir` to resume, or to add what has
-    arrived since.
+    A late event rewrites only the day that it belongs to, without rereading that day's events.
+    Adding is safe because each event is in one load of the journal, and each load is added once.
+    Run it again with the same `work_dir` to resume, or to add the files that are new or changed.
     """
-    table = usage_table(work_folder(spark, "daily_usage_refresh", work_dir))
-    log = read_table(spark, data_dir, "activity_log")
-    for arrived, progress in pending_loads(log, plan_loads(log, loads), table):
-        events = (
-            arrived.where(has_user_and_time())
-            .select("event_id", "user_id", event_day(), revenue(), "received_at")
-            .distinct()
-        )
-        usage = events.selectExpr("*", "1 AS event_count", "received_at AS last_received_at")
-        table.upsert(usage, **progress)
+    work = work_folder(spark, "daily_usage_refresh", work_dir)
+    table = usage_table(work)
+    journal = Journal(work, Source.open(spark, data_dir, "activity_log"), _COLUMNS, "event_id")
+    for load in chain(journal.folder.names(), journal.take_in(loads)):
+        if load > table.progress.get("last_load", ""):
+            usage = (
+                journal.read(load)
+                .where(has_user_and_time())
+                .select("event_id", "user_id", event_day(), revenue(), "received_at")
+                .distinct()
+                .selectExpr("*", "1 AS event_count", "received_at AS last_received_at")
+            )
+            table.upsert(usage, _add_up, last_load=load)
     return table.read()

@@ -9,16 +9,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Keeps streaming state off the heap and uploads only its changes after each batch.
-ROCKSDB_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows in the state costs a lookup for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

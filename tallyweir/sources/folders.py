@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
 from functools import cache
 from pathlib import Path
 from typing import Any
@@ -40,11 +39,6 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
-    @property
-    def is_local(self) -> bool:
-        """Whether the folder is reached through the operating system's own file system."""
-        return self._files.getUri().getScheme() == "file"
-
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
@@ -85,12 +79,6 @@ class Folder:
             stream.close()
         self.move(draft, f"{self.path}/{name}")
 
-    def remember(self, name: str, decide: Callable[[], Any]) -> Any:
-        """Make a decision once and keep it in the file `name`, so that restarts repeat it."""
-        if name not in self.names():
-            self.publish_json(name, decide())
-        return self.read_json(name)
-
 
 @cache
 def _local_root() -> str:

@@ -1,21 +1,53 @@
-"""Feeding a table to a stored table in loads, by time of arrival.
+"""Taking in a growing source table in loads, at a cost that depends only on what is new.
 
-`received_at` is given on arrival, so a source only grows at its end and a range of arrival
-times that was loaded never needs loading again. Each commit records the finished ranges. A later
-load takes only the rows outside them, even if it was cut differently.
+What is new is decided by file, never by time: a job records the files that it has finished, and a
+later run reads all rows of every file that was added or changed since, however old those rows are.
+The new rows are cut into loads by their time of arrival.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyweir.functions.times import MICROSECOND, time_literal
+from tallyweir.functions.times import EPOCH, MICROSECOND, micros, time_literal
+from tallyweir.operators.slices import SLICE, Slices
+from tallyweir.session import shuffle_partitions
+from tallyweir.sources.folders import Folder
 from tallyweir.sources.stored import StoredTable
+from tallyweir.sources.tables import read_table, table_path
 
 DEFAULT_LOADS = 3
+# A large source gets more loads than asked for, so that a stop does not lose much work.
+MAX_PARTITION_ROWS = 5_000_000
+
+_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+class Source(NamedTuple):
+    """An input table, and one stamp for the path, size and time of change of each of its files."""
+
+    rows: DataFrame
+    stamps: list[int]
+
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, name: str) -> "Source":
+        """List the files of the table `name`, without opening any."""
+        listing = spark.read.format("binaryFile").load(table_path(data_dir, name))
+        stamps = sorted(stamp for (stamp,) in listing.selectExpr(_STAMP).collect())
+        return cls(read_table(spark, data_dir, name), stamps)
+
+    def new_rows(self, finished: Iterable[int]) -> DataFrame | None:
+        """A scan of only the files that are not among the `finished`; None if there are none."""
+        new = sorted(set(self.stamps).difference(finished))
+        if len(new) == len(self.stamps):
+            return self.rows
+        return self.rows.where(f"{_STAMP} IN ({', '.join(map(str, new))})") if new else None
 
 
 class Load(NamedTuple):
@@ -24,60 +56,130 @@ class Load(NamedTuple):
     first: datetime
     last: datetime
 
+    def overlaps(self, other: "Load") -> bool:
+        """Whether an arrival time lies in both loads."""
+        return self.first <= other.last and other.first <= self.last
+
     def holds_row(self) -> Column:
         """A filter for the load's rows, which reaches the Parquet scan."""
         return F.col("received_at").between(time_literal(self.first), time_literal(self.last))
 
 
 def plan_loads(rows: DataFrame, count: int) -> list[Load]:
-    """Cut the arrival times of `rows` into at most `count` loads of about equal size.
+    """Cut the arrival times of `rows` into about `count` loads of about equal size.
 
     Rows that arrived at the same instant, such as the copies of an event, stay in one load.
     """
     if count < 1:
         raise ValueError("at least one load is needed")
+    capacity = MAX_PARTITION_ROWS * shuffle_partitions(rows.sparkSession)
     shares = [(index + 1) / count for index in range(count)]
     arrivals = rows.agg(
+        F.count("*").alias("total"),
         F.min("received_at").alias("first"),
         F.max("received_at").alias("last"),
         F.percentile_approx("received_at", shares, 20 * count).alias("quantiles"),
     )
     inner = "array_distinct(filter(quantiles, bound -> first <= bound AND bound < last))"
-    first, last, ends = arrivals.selectExpr("first", "last", inner).first()
+    total, first, last, ends = arrivals.selectExpr("total", "first", "last", inner).first()
+    if total > count * capacity:
+        return plan_loads(rows, math.ceil(total / capacity))
     if first is None:
         return []
     starts = [first, *(end + MICROSECOND for end in ends)]
     return [Load(*bounds) for bounds in zip(starts, [*ends, last])]
 
 
-def finished_loads(table: StoredTable) -> list[Load]:
-    """The ranges of arrival times that `table` already holds."""
-    recorded = table.progress.get("finished_loads", [])
-    return [Load(*map(datetime.fromisoformat, bounds)) for bounds in recorded]
-
-
 def pending_loads(
-    rows: DataFrame, loads: Sequence[Load], table: StoredTable
+    source: Source, table: StoredTable, count: int
 ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
-    """For each load that `table` lacks, yield its missing rows and the progress to commit."""
-    for load in loads:
-        finished = finished_loads(table)
-        extended = _join_ranges([*finished, load])
-        if extended == finished:
-            continue
-        missing = rows.where(load.holds_row())
-        for done in finished:
-            if done.first <= load.last and load.first <= done.last:
-                missing = missing.where(~done.holds_row())
-        record = [[first.isoformat(), last.isoformat()] for first, last in extended]
-        yield missing, {"finished_loads": record}
-
-
-def _join_ranges(loads: Sequence[Load]) -> list[Load]:
-    joined: list[Load] = []
-    for load in sorted(loads):
-        if joined and load.first - joined[-1].last <= MICROSECOND:
-            joined[-1] = Load(joined[-1].first, max(joined[-1].last, load.last))
-        else:
-            joined.append(load)
-    return joined
+    """For each load that `table` lacks, yield its rows and the progress to commit with them.
+
+    The rows of a changed file come again, so they must do no harm the second time. Where they
+    would, use a `Journal`.
+    """
+    rows = source.new_rows(table.progress.get("files", []))
+    if rows is None:
+        return
+    begun = table.progress.get("begun")
+    if begun and begun["files"] == source.stamps:
+        loaded_until = time_literal(datetime.fromisoformat(begun["last"]))
+        rows = rows.where(F.col("received_at") > loaded_until)
+    loads = plan_loads(rows, count)
+    for load in loads[:-1]:
+        begun = {"files": source.stamps, "last": load.last.isoformat()}
+        yield rows.where(load.holds_row()), {"begun": begun}
+    for load in loads[-1:]:
+        yield rows.where(load.holds_row()), {"begun": None, "files": source.stamps}
+
+
+class Journal:
+    """Some `columns` of a source, copied into numbered loads so that no `key` is in two of them.
+
+    Rows that share a key must share their arrival time. Each load is a folder that appears by one
+    rename, and whose name tells its range of arrival times. New rows are compared only with the
+    loads of their own range, so rows that come in order are compared with next to nothing.
+    """
+
+    def __init__(self, work: Folder, source: Source, columns: Sequence[str], key: str):
+        self.folder = work / "journal"
+        self.schema = StructType([source.rows.schema[name] for name in columns])
+        self._staging = work / "staging"
+        self._source = source
+        self._key = key
+        self.folder.create()
+
+    def read(self, *names: str) -> DataFrame:
+        """The rows of the loads with these names, which are among `folder.names()`."""
+        paths = (f"{self.folder.path}/{name}" for name in names)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def last_arrival(self) -> datetime | None:
+        """The time up to which rows have been taken in."""
+        return max((_range_of(name).last for name in self.folder.names()), default=None)
+
+    def take_in(self, count: int, not_before: datetime = datetime.min) -> Iterator[str]:
+        """Add the source's new rows as about `count` loads, yielding each name once it is there.
+
+        If one of those rows arrived before `not_before`, nothing is added and ValueError is raised.
+        """
+        records = [name for name in self._staging.names() if name.endswith(".json")]
+        rows = self._source.new_rows(self._staging.read_json(records[-1]) if records else [])
+        if rows is None:
+            return
+        if loads := plan_loads(rows, count):
+            unknown = self._unknown(rows, Load(loads[0].first, loads[-1].last))
+            if loads[0].first < not_before:
+                too_old = unknown.where(F.col("received_at") < time_literal(not_before))
+                for (arrival,) in too_old.select("received_at").take(1):
+                    raise ValueError(f"a row that arrived at {arrival} came after later ones")
+            yield from self._add(unknown, loads)
+        self._staging.publish_json(f"{len(records):010d}.json", self._source.stamps)
+
+    def _unknown(self, rows: DataFrame, span: Load) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        near = [name for name in self.folder.names() if span.overlaps(_range_of(name))]
+        if not near:
+            return rows
+        known = self.read(*near).where(span.holds_row()).select(self._key).distinct()
+        return rows.distinct().join(known, self._key, "left_anti").select(*self.schema.names)
+
+    def _add(self, rows: DataFrame, loads: Sequence[Load]) -> Iterator[str]:
+        """Stage all loads in one pass, and then move them in one by one."""
+        cuts = [(0, micros(load.last - EPOCH)) for load in loads[:-1]]
+        numbered = Slices.restore(rows, [], ["received_at"], cuts).assign(rows)
+        staged = self._staging / uuid.uuid4().hex
+        labelled = numbered.selectExpr(*rows.columns, f"{SLICE} DIV 2 AS load")
+        labelled.write.partitionBy("load").parquet(staged.path)
+
+        written, number = set(staged.names()), len(self.folder.names())
+        for index, load in enumerate(loads):
+            if f"load={index}" in written:
+                name = f"{number:010d}_{micros(load.first - EPOCH)}_{micros(load.last - EPOCH)}"
+                staged.move(f"load={index}", f"{self.folder.path}/{name}")
+                number += 1
+                yield name
+
+
+def _range_of(name: str) -> Load:
+    return Load(*(EPOCH + int(bound) * MICROSECOND for bound in name.split("_")[1:]))

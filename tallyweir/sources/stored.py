@@ -8,9 +8,11 @@ stops half-way leaves at most a part that no commit names. A table has one write
 
 import uuid
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyweir.sources.folders import Folder
@@ -20,15 +22,16 @@ SMALL_PART_BYTES = 1 << 30
 
 
 class Part(NamedTuple):
-    """One Parquet folder of a table."""
+    """One Parquet folder of a table. What its `label` means depends on the kind of table."""
 
     name: str
     size: int
     provisional: bool = False
+    label: str = ""
 
 
 class StoredTable:
-    """The parts and commits that both kinds of table have in common."""
+    """The parts and commits that all kinds of table have in common."""
 
     def __init__(self, folder: Folder, schema: str):
         self.schema = StructType.fromDDL(schema)
@@ -67,8 +70,11 @@ class StoredTable:
             *(f"cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
         )
 
+    def _new_name(self) -> str:
+        return f"{self._version + 1:010d}-{uuid.uuid4().hex}"
+
     def _write(self, rows: DataFrame, provisional: bool = False) -> Part:
-        name = f"{self._version + 1:010d}-{uuid.uuid4().hex}"
+        name = self._new_name()
         folder = self._data / name
         self._conform(rows).write.parquet(folder.path)
         return Part(name, folder.size(), provisional)
@@ -111,6 +117,58 @@ class AppendTable(StoredTable):
         self._commit([self._write(appended), *provisional], {})
 
 
+class ExpiringTable(StoredTable):
+    """A table of recent rows. Nothing is rewritten: a part goes once all its rows are too old."""
+
+    def append(self, rows: DataFrame, newest: datetime, horizon: datetime, **progress: Any) -> None:
+        """Add `rows`, none later than `newest`, and drop the parts that end before `horizon`."""
+        alive = [part for part in self.parts if datetime.fromisoformat(part.label) >= horizon]
+        self._commit([*alive, self._write(rows)._replace(label=newest.isoformat())], progress)
+
+
+class DatedTable(StoredTable):
+    """A table with one part per value of the date column `dated_by`, which is never null."""
+
+    def __init__(self, folder: Folder, schema: str, dated_by: str):
+        super().__init__(folder, schema)
+        self._dated_by = dated_by
+
+    def read_date(self, day: date) -> DataFrame:
+        """The rows of one date. No other file is opened."""
+        return self._scan([part for part in self.parts if part.label == day.isoformat()])
+
+    def replace(self, rows: DataFrame, **progress: Any) -> None:
+        """Make `rows` the whole content of the table."""
+        self._commit(self._write_dates(rows), progress)
+
+    def upsert(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
+    ) -> None:
+        """Combine `rows` with the stored rows of their dates. Other dates are not touched."""
+        dates = rows.select(self._dated_by).distinct().select(self._label())
+        touched = {label for (label,) in dates.collect()}
+        stored = self._scan([part for part in self.parts if part.label in touched])
+        written = self._write_dates(combine(self._conform(rows).unionByName(stored)))
+        self._commit([part for part in self.parts if part.label not in touched] + written, progress)
+
+    def _label(self) -> Column:
+        return F.col(self._dated_by).cast("string")
+
+    def _write_dates(self, rows: DataFrame) -> list[Part]:
+        prefix = self._new_name()
+        staged = self._data / f".{prefix}"
+        labelled = self._conform(rows).withColumn("_date", self._label())
+        labelled.hint("rebalance", "_date").write.partitionBy("_date").parquet(staged.path)
+        parts = []
+        for entry in staged.names():
+            if entry.startswith("_date="):
+                label = entry.removeprefix("_date=")
+                folder = self._data / f"{prefix}-{label}"
+                staged.move(entry, folder.path)
+                parts.append(Part(f"{prefix}-{label}", folder.size(), label=label))
+        return parts
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key.
 

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.functions.events import MONEY, event_day, event_type, money_sum
-from tallyweir.operators.ranking import latest_per_key
+from tallyweir.functions.events import MONEY, event_day, event_type, is_timely, money_sum
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
 from tallyweir.sources.stored import KeyedTable
-from tallyweir.sources.tables import read_table
 from tallyweir.streaming import steps
 from tallyweir.streaming.replay import replay
 
@@ -17,37 +15,30 @@ COLUMNS = ("event_id", "received_at", "event_time", "event_type", "amount")
 
 
 def daily_counts_table(work: Folder) -> KeyedTable:
-    """The totals of each day and event type, as of the last batch that changed them."""
+    """The totals of each day and event type."""
     return KeyedTable(
         work / "daily_counts",
-        f"event_day date, event_type string, event_count bigint, amount_sum {MONEY},"
-        " batch_id bigint",
-        lambda totals: latest_per_key(totals, ["event_day", "event_type"], ["batch_id"]),
+        f"event_day date, event_type string, event_count bigint, amount_sum {MONEY}",
+        lambda totals: totals.groupBy("event_day", "event_type").agg(
+            F.sum("event_count").alias("event_count"), money_sum("amount_sum").alias("amount_sum")
+        ),
     )
 
 
-def daily_counts_writer(
-    events: DataFrame, work: Folder, copy_floods: bool = True
-) -> DataStreamWriter:
-    """Count the timely events of a stream, and upsert the totals that each batch changes.
+def daily_counts_writer(events: DataFrame, work: Folder) -> DataStreamWriter:
+    """Add the timely events of each batch to the stored totals, those of open days included.
 
-    The table thus also holds the days that are still open. A day leaves the stream's state once
-    no timely event can fall on it.
+    Besides the totals, only the ids of the events that arrived in the last hour are remembered.
     """
-    timely = steps.timely_on_event_clock(events).select(
-        "event_id", steps.CLOCK, event_day(), event_type(), "amount"
-    )
-    totals = (
-        steps.first_deliveries(timely, copy_floods)
-        .groupBy(F.window(steps.CLOCK, "1 day"), "event_day", "event_type")
-        .agg(F.count("*").alias("event_count"), money_sum("amount").alias("amount_sum"))
-    )
     table = daily_counts_table(work)
+    timely = events.where(is_timely()).select(
+        "event_id", "received_at", event_day(), event_type(), F.col("amount").alias("amount_sum")
+    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(changed.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+    def store(batch: steps.Batch) -> None:
+        table.upsert(batch.events.withColumn("event_count", F.lit(1)), batch_id=batch.id)
 
-    return steps.write_each_batch_once(totals, work, table, store).outputMode("update")
+    return steps.write_new_events(timely, work, table, store)
 
 
 def stream_daily_counts(
@@ -58,7 +49,6 @@ def stream_daily_counts(
     Each event counts once if its time is within 24 hours of its arrival, and not otherwise.
     """
     work = work_folder(spark, "stream_daily_counts", work_dir)
-    log = read_table(spark, data_dir, "activity_log").select(*COLUMNS)
-    copy_floods = steps.has_copy_floods(log, work)
-    replay(log, work, loads, lambda events: daily_counts_writer(events, work, copy_floods))
-    return daily_counts_table(work).read().drop("batch_id")
+    journal = Journal(work, Source.open(spark, data_dir, "activity_log"), COLUMNS, "event_id")
+    replay(journal, loads, lambda events: daily_counts_writer(events, work))
+    return daily_counts_table(work).read()

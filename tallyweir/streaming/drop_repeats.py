@@ -1,6 +1,6 @@
 """Dropping partners' retries from the stream of their lines."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +9,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyweir.functions.times import time_literal
 from tallyweir.operators.sessions import END, instant_span, merge_sessions
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
 from tallyweir.sources.stored import AppendTable, StoredTable
-from tallyweir.sources.tables import read_table
 from tallyweir.streaming import steps
 from tallyweir.streaming.replay import replay
 
 COLUMNS = ("line_id", "received_at", "raw_line")
 RETRY_WINDOW = timedelta(hours=1)
+# A line that comes out of order could turn one that was kept into a retry.
+_NO_SLACK = timedelta(0)
 
 
 def kept_lines_table(work: Folder) -> AppendTable:
@@ -27,8 +28,12 @@ def kept_lines_table(work: Folder) -> AppendTable:
 
 
 def recent_texts_table(work: Folder) -> StoredTable:
-    """The texts that can still make a line a retry, and when each was last seen."""
-    return StoredTable(work / "recent_texts", "raw_line string, last_seen timestamp_ntz")
+    """The texts that can still make a line a retry: when each was last seen, and its kept line."""
+    return StoredTable(
+        work / "recent_texts",
+        "raw_line string, last_seen timestamp_ntz,"
+        " kept struct<received_at: timestamp_ntz, line_id: bigint>",
+    )
 
 
 def drop_repeats_writer(lines: DataFrame, work: Folder) -> DataStreamWriter:
@@ -36,30 +41,35 @@ def drop_repeats_writer(lines: DataFrame, work: Folder) -> DataStreamWriter:
 
     Every retry renews its text's hour, which `dropDuplicatesWithinWatermark` would not do. The
     lines of a text thus form sessions, and the first line of each session is kept. A text that is
-    remembered from earlier batches opens its session without a line, so that one keeps nothing.
+    remembered from earlier batches opens its session itself, so that one keeps nothing.
     """
     kept, recent = kept_lines_table(work), recent_texts_table(work)
-    measures = [F.min("first").alias("first"), F.min("received_at").alias("received_at")]
+    measures = [F.min("first").alias("first"), F.min("kept").alias("kept")]
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        remembered = recent.read().select("raw_line", *instant_span("last_seen"))
-        spans = (
-            batch.select(*COLUMNS, *instant_span("received_at"))
-            .unionByName(remembered, allowMissingColumns=True)
-            .withColumn("first", F.struct("received_at", "line_id"))
+        remembered = recent.read().select("raw_line", "kept", *instant_span("last_seen"))
+        first = F.struct("received_at", "line_id").alias("first")
+        spans = batch.select("raw_line", first, *instant_span("received_at")).unionByName(
+            remembered, allowMissingColumns=True
         )
         runs = merge_sessions(spans, ["raw_line"], RETRY_WINDOW, measures).persist()
         try:
-            earliest, now = runs.agg(F.min("received_at"), F.max(END)).first()
+            earliest, latest, overtaken = runs.selectExpr(
+                "min(first.received_at)",
+                f"max({END})",
+                "min(if(first < kept, first.line_id, NULL))",
+            ).first()
             if earliest is None:
                 return
-            if recent.progress and earliest < datetime.fromisoformat(recent.progress["now"]):
-                raise ValueError(f"a line that arrived at {earliest} came after later ones")
-            if batch_id > kept.progress.get("batch_id", -1):
-                firsts = runs.select("first.*", "raw_line").where("line_id IS NOT NULL")
+            now = steps.advance_clock(recent, earliest, latest, _NO_SLACK)
+            if overtaken is not None:
+                raise ValueError(f"line {overtaken} came after later ones with its text")
+            if steps.is_pending(kept, batch_id):
+                firsts = runs.where("kept IS NULL").select("first.*", "raw_line")
                 kept.append(firsts, batch_id=batch_id)
             alive = runs.where(time_literal(now) - F.col(END) <= F.lit(RETRY_WINDOW))
-            texts = alive.withColumnRenamed(END, "last_seen")
+            texts = alive.withColumn("kept", F.coalesce("kept", "first"))
+            texts = texts.withColumnRenamed(END, "last_seen")
             recent.replace(texts, batch_id=batch_id, now=now.isoformat())
         finally:
             runs.unpersist()
@@ -75,6 +85,6 @@ def stream_drop_repeats(
     A dropped line counts as an arrival too, so a text passes again only after an hour of silence.
     """
     work = work_folder(spark, "stream_drop_repeats", work_dir)
-    lines = read_table(spark, data_dir, "intake_lines").select(*COLUMNS)
-    replay(lines, work, loads, lambda stream: drop_repeats_writer(stream, work))
+    journal = Journal(work, Source.open(spark, data_dir, "intake_lines"), COLUMNS, "line_id")
+    replay(journal, loads, lambda lines: drop_repeats_writer(lines, work), _NO_SLACK)
     return kept_lines_table(work).read()

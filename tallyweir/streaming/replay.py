@@ -1,122 +1,40 @@
 """Feeding a table to a streaming job in the order in which its rows arrived.
 
 Use it to backfill a job from history, or to run it on a schedule over a table that grows. The
-rows are staged in one pass, as one folder per load. These folders are then moved into the
-landing folder that the stream watches, one after the other, so each load is one micro-batch
-however many files it has. As for Spark's own stream checkpoints, renames must be atomic.
+stream watches the folder of a journal, in which the loads appear one after the other, so each load
+is one micro-batch however many files it has. As for Spark's own stream checkpoints, renames must
+be atomic.
 """
 
-import math
-import uuid
 from collections.abc import Callable
-from datetime import datetime
-from typing import Any
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.functions.times import time_literal
-from tallyweir.session import ROCKSDB_STATE, runs_locally, shuffle_partitions
-from tallyweir.sources.folders import Folder
-from tallyweir.sources.loads import plan_loads
-
-# A generous allowance for what one input row can add to state that is kept on the heap.
-HEAP_BYTES_PER_ROW = 2_000
-# Every state partition costs a few files per batch, which fewer rows than this do not repay.
-_MIN_PARTITION_ROWS = 40_000
-# A batch's rows enter the state before older ones leave, so a large table gets more batches.
-MAX_PARTITION_ROWS = 5_000_000
-
-# The local file system has checksums of its own, and its default manager forks for each rename.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+from tallyweir.functions.times import earlier_by
+from tallyweir.sources.loads import Journal
+from tallyweir.streaming.steps import ARRIVAL_SLACK
 
 
 def replay(
-    rows: DataFrame, work: Folder, batches: int, job: Callable[[DataFrame], DataStreamWriter]
+    journal: Journal,
+    batches: int,
+    job: Callable[[DataFrame], DataStreamWriter],
+    slack: timedelta = ARRIVAL_SLACK,
 ) -> None:
-    """Stream `rows` through `job` by `received_at`, and return when all have been processed.
+    """Stream the journal's source through `job`, and return when all rows have been processed.
 
-    A later call with the same `work` folder resumes where this one stopped, and then goes on with
-    the rows that have arrived since. The first call fixes the layout of the stream's state.
+    A later call resumes where this one stopped, and goes on with the rows that the source has
+    gained. If one of them arrived over `slack` before those already streamed, the job has forgotten
+    what that row would need. Then ValueError is raised, and the stream is left as it was.
     """
-    feed, landing = work / "feed", work / "landing"
-    stagings = _stage_new_rows(rows, feed, batches)
-    landing.create()
-    stream = (
-        _stream_session(work, sum(staging["rows"] for staging in stagings), batches)
-        .readStream.schema(rows.schema)
-        .parquet(landing.path, recursiveFileLookup=True)
-    )
-    query = job(stream).start()
+    reader = journal.folder.spark.readStream.schema(journal.schema)
+    query = job(reader.parquet(journal.folder.path, recursiveFileLookup=True)).start()
     try:
-        _process_landed(query)
-        for number, staging in enumerate(stagings):
-            staged = feed / staging["folder"]
-            for load in staged.names():
-                if load.startswith("load="):
-                    staged.move(load, f"{landing.path}/{number:06d}-{load.removeprefix('load=')}")
-                    _process_landed(query)
+        query.processAllAvailable()
+        not_before = earlier_by(journal.last_arrival() or datetime.min, slack)
+        for _ in journal.take_in(batches, not_before):
+            query.processAllAvailable()
     finally:
         query.stop()
-
-
-def _stage_new_rows(rows: DataFrame, feed: Folder, batches: int) -> list[dict[str, Any]]:
-    """Stage the rows that no earlier call has staged, and return the records of all stagings."""
-    stagings = [feed.read_json(name) for name in feed.names() if name.endswith(".json")]
-    if stagings:
-        staged_until = time_literal(datetime.fromisoformat(stagings[-1]["last"]))
-        rows = rows.where(F.col("received_at") > staged_until)
-    total = rows.count()
-    if total == 0:
-        return stagings
-    capacity = MAX_PARTITION_ROWS * shuffle_partitions(rows.sparkSession)
-    loads = plan_loads(rows, max(batches, math.ceil(total / capacity)))
-
-    folder = uuid.uuid4().hex
-    names = [F.when(load.holds_row(), f"{index:06d}") for index, load in enumerate(loads)]
-    labelled = rows.withColumn("load", F.coalesce(*names))
-    labelled.write.partitionBy("load").parquet((feed / folder).path)
-    staging = {"folder": folder, "last": loads[-1].last.isoformat(), "rows": total}
-    feed.publish_json(f"{len(stagings):06d}.json", staging)
-    return [*stagings, staging]
-
-
-def _stream_session(work: Folder, total_rows: int, batches: int) -> SparkSession:
-    """A copy of the session with settings for this stream, which leaves the caller's as it is.
-
-    State goes to RocksDB, in the session's number of partitions. Only on a single machine whose
-    heap could hold all rows does it stay there, in as many partitions as it can keep busy.
-    """
-    spark = work.spark
-    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    is_small = runs_locally(spark) and 0 < total_rows * HEAP_BYTES_PER_ROW <= heap
-    # No job waits for a watermark to emit rows, so old state can go with the next real batch.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if work.is_local:
-        settings |= _LOCAL_CHECKPOINTS
-    if not is_small:
-        settings |= ROCKSDB_STATE
-    settings |= spark.conf.getAll
-    if is_small:
-        busy = math.ceil(total_rows / batches / _MIN_PARTITION_ROWS)
-        partitions = min(busy, spark.sparkContext.defaultParallelism)
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
-
-    session = spark.newSession()
-    for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
-    return session
-
-
-def _process_landed(query: StreamingQuery) -> None:
-    query.processAllAvailable()
-    progress = query.lastProgress
-    if progress and any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-        raise ValueError("the job dropped rows that fell behind its watermark")

@@ -1,68 +1,98 @@
 """Steps that the streaming jobs share.
 
 The jobs expect their input in the order of `received_at`, give or take `ARRIVAL_SLACK`. That
-alone decides which state can be forgotten; where the batches are cut changes no result.
+alone decides what can be forgotten; where the batches are cut changes no result.
+
+What a job remembers lies in stored tables and not in Spark's state store. That store fixes its
+partitions at the first run, sends all copies of an event to one task, and drops late rows without
+a word. Here every batch is planned anew, is combined before its shuffle, and fails on a row that
+comes too late.
 """
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.functions.events import TIMELY_WITHIN, is_timely
-from tallyweir.functions.times import epoch_micros, micros
-from tallyweir.operators.slices import Slices
-from tallyweir.session import shuffle_partitions
+from tallyweir.functions.times import earlier_by, time_literal
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.stored import StoredTable
+from tallyweir.sources.stored import ExpiringTable, StoredTable
 
-CLOCK = "clock"
 ARRIVAL_SLACK = timedelta(hours=1)
-# Spark's watermark starts at 1970 and would drop anything older, even a time that was left at zero.
-# So the clock, and with it the watermark in progress reports, runs exactly 2,000 years ahead.
-CLOCK_LEAD = timedelta(days=730_485)
 
 
-def on_arrival_clock(events: DataFrame) -> DataFrame:
-    """Add the arrival time as the watermarked column `clock`. No event is too late for it."""
-    return _with_clock(events, "received_at", ARRIVAL_SLACK)
+class Memory(NamedTuple):
+    """Which columns of an event a job keeps, until its `clock` is `span` behind the arrivals."""
 
+    schema: str = "event_id bigint, received_at timestamp_ntz"
+    clock: str = "received_at"
+    span: timedelta = ARRIVAL_SLACK
 
-def timely_on_event_clock(events: DataFrame) -> DataFrame:
-    """Keep the timely events and add their own time as the watermarked column `clock`.
 
-    One timely event can be a day ahead and the next a day behind, so the watermark trails by both.
-    """
-    return _with_clock(events.where(is_timely()), "event_time", 2 * TIMELY_WITHIN + ARRIVAL_SLACK)
+ONLY_IDS = Memory()
 
 
-def _with_clock(events: DataFrame, time: str, delay: timedelta) -> DataFrame:
-    clocked = events.withColumn(CLOCK, F.timestamp_micros(epoch_micros(time) + micros(CLOCK_LEAD)))
-    return clocked.withWatermark(CLOCK, f"{micros(delay)} microseconds")
+class Batch(NamedTuple):
+    """The events that a batch adds, once each; those remembered; and the latest arrival so far."""
 
+    id: int
+    events: DataFrame
+    remembered: DataFrame
+    now: datetime
 
-def first_deliveries(events: DataFrame, copy_floods: bool) -> DataFrame:
-    """Drop the copies of each event, and forget its id once `clock` is behind the watermark.
 
-    A stream's deduplication has no step before the shuffle, so all copies of an event meet in one
-    task. With `copy_floods`, a first stage spreads them out and keeps one per salt.
-    """
-    if copy_floods:
-        # A retried task reads the same rows in the same order, and so draws the same salts.
-        salts = 4 * shuffle_partitions(events.sparkSession)
-        salted = events.withColumn("_salt", F.floor(F.rand(seed=0) * salts))
-        events = salted.dropDuplicates(["event_id", CLOCK, "_salt"]).drop("_salt")
-    return events.dropDuplicates(["event_id", CLOCK])
+def recent_events_table(work: Folder, memory: Memory = ONLY_IDS) -> ExpiringTable:
+    """The events that a job still remembers."""
+    return ExpiringTable(work / "recent_events", memory.schema)
 
 
-def has_copy_floods(log: DataFrame, work: Folder) -> bool:
-    """Whether one event of `log` is repeated often enough to hold up a task.
+def write_new_events(
+    events: DataFrame,
+    work: Folder,
+    table: StoredTable,
+    write: Callable[[Batch], None],
+    memory: Memory = ONLY_IDS,
+) -> DataStreamWriter:
+    """A sink that hands each event to `write` once, however often and whenever its copies come.
 
-    The answer shapes the stream's state, so a restart must get the same one.
+    `write` must commit to `table`, with the batch's id as the progress `batch_id`. An event that is
+    further out of order than `ARRIVAL_SLACK` fails the stream with ValueError.
     """
-    return work.remember("copy_floods.json", lambda: bool(Slices.plan(log, ["event_id"]).cuts))
+    recent = recent_events_table(work, memory)
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        times = rows.agg(F.min("received_at"), F.max("received_at"), F.max(memory.clock))
+        earliest, latest, newest = times.first()
+        if earliest is None:
+            return
+        now = advance_clock(recent, earliest, latest, ARRIVAL_SLACK)
+        known = recent.read().where(F.col("received_at") >= time_literal(earliest))
+        new = rows.distinct().join(known, "event_id", "left_anti")
+        if is_pending(table, batch_id):
+            write(Batch(batch_id, new, recent.read(), now))
+        horizon = earlier_by(now, memory.span)
+        alive = new.where(F.col(memory.clock) >= time_literal(horizon))
+        recent.append(alive, newest, horizon, batch_id=batch_id, now=now.isoformat())
+
+    return write_each_batch_once(events, work, recent, handle)
+
+
+def advance_clock(
+    table: StoredTable, earliest: datetime, latest: datetime, slack: timedelta
+) -> datetime:
+    """The latest arrival so far, given those of a batch and the progress `now` of `table`."""
+    now = datetime.fromisoformat(table.progress.get("now", earliest.isoformat()))
+    if now - earliest > slack:
+        raise ValueError(f"a row that arrived at {earliest} came after later ones")
+    return max(now, latest)
+
+
+def is_pending(table: StoredTable, batch_id: int) -> bool:
+    """Whether `table` lacks the batch. After a restart, Spark offers the last one again."""
+    return batch_id > table.progress.get("batch_id", -1)
 
 
 def write_each_batch_once(
@@ -70,20 +100,16 @@ def write_each_batch_once(
 ) -> DataStreamWriter:
     """A sink that calls `write(batch, batch_id)` unless `table` already holds that batch.
 
-    After a restart Spark offers the last batch again. So `write` must commit to `table` last, with
-    `batch_id` as its progress.
+    So `write` must commit to `table` last, with `batch_id` as its progress.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.progress.get("batch_id", -1):
+        if is_pending(table, batch_id):
             write(batch, batch_id)
-        else:
-            # The stream's own state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     return checkpointed(stream, work).foreachBatch(handle)
 
 
 def checkpointed(stream: DataFrame, work: Folder) -> DataStreamWriter:
-    """A writer that keeps the stream's offsets and state in the job's folder."""
+    """A writer that keeps the stream's offsets in the job's folder."""
     return stream.writeStream.option("checkpointLocation", (work / "checkpoint").path)

@@ -8,9 +8,8 @@ from tallyweir.functions.events import SESSION_GAP, TIMELY_WITHIN, is_timely
 from tallyweir.functions.times import time_literal
 from tallyweir.operators.sessions import END, START, instant_span, merge_sessions
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
 from tallyweir.sources.stored import AppendTable
-from tallyweir.sources.tables import read_table
 from tallyweir.streaming import steps
 from tallyweir.streaming.replay import replay
 
@@ -27,7 +26,7 @@ def sessions_table(work: Folder) -> AppendTable:
     )
 
 
-def sessions_writer(events: DataFrame, work: Folder, copy_floods: bool = True) -> DataStreamWriter:
+def sessions_writer(events: DataFrame, work: Folder) -> DataStreamWriter:
     """Merge each batch of a stream of events with the sessions that are still open.
 
     A session that no timely event can reach any more is appended for good and never read again.
@@ -35,27 +34,21 @@ def sessions_writer(events: DataFrame, work: Folder, copy_floods: bool = True) -
     task; this way the table is always complete, and a busy user is reduced before the shuffle.
     """
     timely = events.select(*COLUMNS).where(is_timely() & F.col("user_id").isNotNull())
-    spans = steps.first_deliveries(steps.on_arrival_clock(timely), copy_floods).select(
-        "user_id", *instant_span("event_time"), F.lit(1).alias("event_count"), "received_at"
-    )
-    measures = [
-        F.sum("event_count").alias("event_count"),
-        F.max("received_at").alias("received_at"),
-    ]
-    table = sessions_table(work)
+    table, measures = sessions_table(work), [F.sum("event_count").alias("event_count")]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        with_open = batch.unionByName(table.read_provisional(), allowMissingColumns=True)
+    def store(batch: steps.Batch) -> None:
+        spans = batch.events.select(
+            "user_id", *instant_span("event_time"), F.lit(1).alias("event_count")
+        )
+        with_open = spans.unionByName(table.read_provisional())
         sessions = merge_sessions(with_open, ["user_id"], SESSION_GAP, measures).persist()
+        is_open = time_literal(batch.now) - F.col(END) <= F.lit(_OPEN_FOR)
         try:
-            (now,) = sessions.agg(F.max("received_at")).first()
-            if now is not None:
-                is_open = time_literal(now) - F.col(END) <= F.lit(_OPEN_FOR)
-                table.append(sessions.where(~is_open), sessions.where(is_open), batch_id=batch_id)
+            table.append(sessions.where(~is_open), sessions.where(is_open), batch_id=batch.id)
         finally:
             sessions.unpersist()
 
-    return steps.write_each_batch_once(spans, work, table, store)
+    return steps.write_new_events(timely, work, table, store)
 
 
 def stream_user_sessions(
@@ -67,7 +60,6 @@ def stream_user_sessions(
     are still open when the log ends are included.
     """
     work = work_folder(spark, "stream_user_sessions", work_dir)
-    log = read_table(spark, data_dir, "activity_log").select(*COLUMNS)
-    copy_floods = steps.has_copy_floods(log, work)
-    replay(log, work, loads, lambda events: sessions_writer(events, work, copy_floods))
+    journal = Journal(work, Source.open(spark, data_dir, "activity_log"), COLUMNS, "event_id")
+    replay(journal, loads, lambda events: sessions_writer(events, work))
     return sessions_table(work).read()

@@ -6,9 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyweir.functions.events import MONEY, event_type, has_user_and_time, money_sum, revenue
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
 from tallyweir.sources.stored import KeyedTable
-from tallyweir.sources.tables import read_table
 from tallyweir.streaming import steps
 from tallyweir.streaming.replay import replay
 
@@ -38,28 +37,27 @@ def _add_up(states: DataFrame) -> DataFrame:
     )
 
 
-def user_state_writer(
-    events: DataFrame, work: Folder, copy_floods: bool = True
-) -> DataStreamWriter:
+def user_state_writer(events: DataFrame, work: Folder) -> DataStreamWriter:
     """Add each batch of a stream of events to the stored rows of its users.
 
-    A lifetime never expires, so it lives in the table alone. The stream's own state holds just
-    the ids of the events that arrived last.
+    Besides those rows, only the ids of the events that arrived in the last hour are remembered.
     """
-    clocked = steps.on_arrival_clock(events.select(*COLUMNS).where(has_user_and_time()))
-    single_events = steps.first_deliveries(clocked, copy_floods).select(
-        "user_id",
-        F.lit(1).alias("event_count"),
-        F.col("event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
-        F.col("event_id").alias("last_event_id"),
-        event_type().alias("last_type"),
-        revenue(),
-    )
     table = user_state_table(work)
-    return steps.write_each_batch_once(
-        single_events, work, table, lambda batch, batch_id: table.upsert(batch, batch_id=batch_id)
-    )
+
+    def store(batch: steps.Batch) -> None:
+        single_events = batch.events.select(
+            "user_id",
+            F.lit(1).alias("event_count"),
+            F.col("event_time").alias("first_seen"),
+            F.col("event_time").alias("last_seen"),
+            F.col("event_id").alias("last_event_id"),
+            event_type().alias("last_type"),
+            revenue(),
+        )
+        table.upsert(single_events, batch_id=batch.id)
+
+    counted = events.select(*COLUMNS).where(has_user_and_time())
+    return steps.write_new_events(counted, work, table, store)
 
 
 def stream_user_state(
@@ -70,7 +68,6 @@ def stream_user_state(
     No event is too late. The latest action goes by event time, then id, and not by arrival.
     """
     work = work_folder(spark, "stream_user_state", work_dir)
-    log = read_table(spark, data_dir, "activity_log").select(*COLUMNS)
-    copy_floods = steps.has_copy_floods(log, work)
-    replay(log, work, loads, lambda events: user_state_writer(events, work, copy_floods))
+    journal = Journal(work, Source.open(spark, data_dir, "activity_log"), COLUMNS, "event_id")
+    replay(journal, loads, lambda events: user_state_writer(events, work))
     return user_state_table(work).read().drop("last_event_id")

@@ -2,73 +2,88 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyweir.functions.events import event_type
-from tallyweir.functions.times import micros, time_cell
+from tallyweir.functions.events import TIMELY_WITHIN, event_type, is_timely
+from tallyweir.functions.times import time_cell
+from tallyweir.operators.joins import salted_join
 from tallyweir.operators.slices import Slices
 from tallyweir.sources.folders import Folder, work_folder
-from tallyweir.sources.loads import DEFAULT_LOADS
-from tallyweir.sources.tables import read_table
+from tallyweir.sources.loads import DEFAULT_LOADS, Journal, Source
+from tallyweir.sources.stored import AppendTable
 from tallyweir.streaming import steps
 from tallyweir.streaming.replay import replay
 
 COLUMNS = ("event_id", "received_at", "event_time", "device_id", "event_type", "page_path")
 LOOKBACK = timedelta(minutes=30)
+# An event is kept for as long as a timely partner for it can arrive.
+MEMORY = steps.Memory(
+    "event_id bigint, received_at timestamp_ntz, event_time timestamp_ntz, device_id bigint,"
+    " is_view boolean, view_path string",
+    "event_time",
+    LOOKBACK + TIMELY_WITHIN + steps.ARRIVAL_SLACK,
+)
 
 
-def read_pairs(work: Folder) -> DataFrame:
-    """The pairs that have been written so far."""
+def pairs_table(work: Folder) -> AppendTable:
+    """The pairs that have been found so far."""
     schema = "purchase_event_id bigint, view_event_id bigint, device_id bigint, view_path string"
-    return work.spark.read.schema(schema).parquet((work / "pairs").path)
+    return AppendTable(work / "pairs", schema)
 
 
-def pairs_writer(
-    events: DataFrame, work: Folder, copy_floods: bool = True, salts: Column | int = 1
-) -> DataStreamWriter:
-    """Join the purchases of a stream to its views, and append the pairs to a Parquet folder.
+def new_pairs(new: DataFrame, remembered: DataFrame) -> DataFrame:
+    """The pairs in which the view, the purchase or both are among the `new` events.
 
     The join key is the device and a half-hour cell, so a busy device is spread over time and a
-    purchase meets only the views of two cells. `salts`, a number or an expression of `device_id`
-    and `cell`, splits the views of a cell further and must stay the same across restarts. The time
-    range in the condition lets Spark forget events that are behind the watermark.
+    purchase meets only the views of two cells. Cells that are crowded in this batch are salted.
     """
-    timely = steps.timely_on_event_clock(events.where("device_id IS NOT NULL"))
-
-    def distinct_events(kind: str, *columns: str) -> DataFrame:
-        cell = time_cell("event_time", LOOKBACK).alias("cell")
-        chosen = timely.where(event_type() == kind)
-        return steps.first_deliveries(
-            chosen.select("event_id", steps.CLOCK, "device_id", cell, *columns), copy_floods
-        )
-
-    views = distinct_events("view", "page_path").select(
-        F.col("event_id").alias("view_event_id"),
-        F.col(steps.CLOCK).alias("viewed_at"),
-        F.col("page_path").alias("view_path"),
-        F.col("device_id").alias("view_device"),
-        F.col("cell").alias("view_cell"),
-        F.pmod(F.hash("event_id"), F.lit(salts)).alias("view_salt"),
+    events = new.withColumn("is_new", F.lit(True)).unionByName(
+        remembered.withColumn("is_new", F.lit(False))
     )
-    purchases = (
-        distinct_events("purchase")
-        .withColumnsRenamed({"event_id": "purchase_event_id", steps.CLOCK: "bought_at"})
-        .withColumn("cell", F.explode(F.array("cell", F.col("cell") - F.lit(LOOKBACK))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts) - 1)))
+    events = events.withColumn("cell", time_cell("event_time", LOOKBACK))
+    views = events.where("is_view").selectExpr(
+        "device_id",
+        "cell",
+        "event_id AS view_event_id",
+        "event_time AS viewed_at",
+        "view_path",
+        "is_new AS is_new_view",
     )
-    led_up_to = F.expr(
-        f"""
-        device_id = view_device AND cell = view_cell AND salt = view_salt
-        AND viewed_at <= bought_at
-        AND viewed_at >= bought_at - INTERVAL {micros(LOOKBACK)} MICROSECONDS
-        """
+    purchases = events.where("NOT is_view").select(
+        "device_id",
+        F.explode(F.array("cell", F.col("cell") - F.lit(LOOKBACK))).alias("cell"),
+        F.col("event_id").alias("purchase_event_id"),
+        "event_time",
+        "is_new",
     )
-    pairs = purchases.join(views, led_up_to).select(
-        "purchase_event_id", "view_event_id", "device_id", "view_path"
+    crowded = Slices.plan(views, ["device_id", "cell"], ["view_event_id"])
+    led_up_to = F.expr("event_time - viewed_at").between(F.lit(timedelta(0)), F.lit(LOOKBACK))
+    return salted_join(views, purchases, crowded).where(led_up_to & F.expr("is_new OR is_new_view"))
+
+
+def pairs_writer(events: DataFrame, work: Folder) -> DataStreamWriter:
+    """Join each batch to itself and to the remembered events, and append the pairs."""
+    table, is_view = pairs_table(work), event_type() == "view"
+    counts = is_timely() & F.col("device_id").isNotNull() & event_type().isin("view", "purchase")
+    relevant = events.where(counts).select(
+        "event_id",
+        "received_at",
+        "event_time",
+        "device_id",
+        is_view.alias("is_view"),
+        F.when(is_view, F.col("page_path")).alias("view_path"),
     )
-    return steps.checkpointed(pairs, work).format("parquet").option("path", (work / "pairs").path)
+
+    def store(batch: steps.Batch) -> None:
+        new = batch.events.persist()
+        try:
+            table.append(new_pairs(new, batch.remembered), batch_id=batch.id)
+        finally:
+            new.unpersist()
+
+    return steps.write_new_events(relevant, work, table, store, MEMORY)
 
 
 def stream_view_purchase_pairs(
@@ -79,20 +94,6 @@ def stream_view_purchase_pairs(
     Both are on the same device and within 24 hours of their arrival; either may arrive first.
     """
     work = work_folder(spark, "stream_view_purchase_pairs", work_dir)
-    log = read_table(spark, data_dir, "activity_log").select(*COLUMNS)
-    copy_floods = steps.has_copy_floods(log, work)
-    salts = _crowded_cells(log, work).salts
-    replay(log, work, loads, lambda events: pairs_writer(events, work, copy_floods, salts))
-    return read_pairs(work)
-
-
-def _crowded_cells(log: DataFrame, work: Folder) -> Slices:
-    """The cells in which one device has too many events for a task, as the first run found them."""
-    cells = log.withColumn("cell", time_cell("event_time", LOOKBACK))
-    keys, order = ["device_id", "cell"], ["event_id"]
-
-    def find_cuts() -> list:
-        # Equal cuts come from the copies of one event, which never reach the join.
-        return list(set(Slices.plan(cells, keys, order, where="device_id IS NOT NULL").cuts))
-
-    return Slices.restore(cells, keys, order, work.remember("crowded_cells.json", find_cuts))
+    journal = Journal(work, Source.open(spark, data_dir, "activity_log"), COLUMNS, "event_id")
+    replay(journal, loads, lambda events: pairs_writer(events, work))
+    return pairs_table(work).read()

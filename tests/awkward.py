@@ -249,4 +249,5 @@ def _orders(draw):
             for key in range(600)
         ],
         "lineitem": _with_copies(draw, lines),
+        "part": [{"p_partkey": key, "p_brand": draw.choice(["B", None])} for key in range(280)],
     }

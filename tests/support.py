@@ -1,7 +1,6 @@
 """Writing small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -48,6 +47,15 @@ def write_table(path: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(rows, arrow_schema(SCHEMAS[name])), path)
 
 
+def add_file(data_dir: Path, name: str, rows: list[dict]) -> Path:
+    """Add one more file to the table `name`, which is a folder."""
+    table = data_dir / f"{name}.parquet"
+    table.mkdir(parents=True, exist_ok=True)
+    path = table / f"{len(list(table.iterdir()))}.parquet"
+    write_table(path, name, rows)
+    return path
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Write a full set of input tables; those that are not given are empty."""
     folder.mkdir(exist_ok=True)
@@ -96,22 +104,6 @@ def assert_defined_result(result, job, data_dir: str) -> None:
     assert_rows(result, tuples(expected))
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change settings of the session for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def final_plan(result) -> str:
     """Compute `result` and return the physical plan that adaptive execution ended up with."""
     result.collect()

@@ -8,7 +8,8 @@ import pytest
 
 from tallyweir.operators.sketches import frequent_values, trailing_distinct
 from tallyweir.plans.traffic import estimates
-from tests.support import run_sql, settings, tuples
+from tallyweir.session import settings
+from tests.support import run_sql, tuples
 
 
 def test_active_users(spark, data_dir):

@@ -1,17 +1,17 @@
 """Folders, stored tables and the record of finished loads."""
 
-import tempfile
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyweir.sources import folders
-from tallyweir.sources.folders import CHECKPOINT_SETTING, Folder, materialize, work_folder
-from tallyweir.sources.loads import Load, finished_loads, pending_loads, plan_loads
+from tallyweir.sources import folders, loads
+from tallyweir.sources.folders import CHECKPOINT_SETTING, Folder, Scratch, materialize, work_folder
+from tallyweir.sources.loads import Journal, Source, pending_loads, plan_loads
 from tallyweir.sources.stored import AppendTable, KeyedTable
-from tests.support import assert_rows, at, frame
+from tests.support import add_file, assert_rows, at, frame
 
 SCHEMA = "key bigint, total bigint"
 
@@ -46,20 +46,22 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         work_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
 
 
-def test_a_local_session_without_a_checkpoint_folder_gets_one(spark, tmp_path, monkeypatch):
-    chosen = [None]
-    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+def test_a_local_session_without_a_checkpoint_folder_gets_one_unchanged(spark, monkeypatch):
     monkeypatch.setattr(folders, "CHECKPOINT_SETTING", "spark.tallyweir.unset")
-    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: chosen[-1])
-    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", pytest.fail)
     first, second = work_folder(spark, "job"), work_folder(spark, "job")
-    assert first.path.startswith(tmp_path.as_uri()) and first.path != second.path
-    assert len(chosen) == 2
+    assert first.path != second.path and Path(first.path).parent == Path(second.path).parent
 
 
-def test_a_remembered_decision_is_not_made_again(folder):
-    assert folder.remember("choice.json", lambda: [1]) == [1]
-    assert folder.remember("choice.json", lambda: [2]) == [1]
+def test_scratch_removes_its_own_tables_and_no_others_even_after_a_failure(spark):
+    root, lasting = Path(spark.conf.get(CHECKPOINT_SETTING)), materialize(spark.range(3), "passing")
+    with pytest.raises(RuntimeError), Scratch("passing") as scratch:
+        first, _ = scratch.keep(spark.range(1)), scratch.keep(spark.range(2))
+        scratch.discard(first, lasting)
+        assert len(list(root.glob("passing-*"))) == 2
+        raise RuntimeError
+    assert len(list(root.glob("passing-*"))) == 1 and lasting.count() == 3
 
 
 def test_a_new_table_is_empty_and_typed(folder):
@@ -136,14 +138,43 @@ def test_planned_loads_hold_each_row_once(spark, hours):
     assert len(loads) <= 3
 
 
-def test_overlapping_loads_in_any_order_add_each_row_once(spark, folder):
-    rows = arrivals(spark, range(10))
-    spans = [(6, 9), (0, 2), (0, 2), (1, 7), (3, 4)]
-    loads = [Load(at(hours=first), at(hours=last)) for first, last in spans]
-    table, runs = totals_table(folder), 0
-    for missing, progress in pending_loads(rows, loads, table):
-        table.upsert(missing, **progress)
-        runs += 1
-    assert runs == 3
-    assert_rows(table.read(), [(hour, 1) for hour in range(10)])
-    assert finished_loads(totals_table(folder)) == [Load(at(), at(hours=9))]
+def test_a_large_source_gets_more_loads_than_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(loads, "MAX_PARTITION_ROWS", 50)
+    rows = arrivals(spark, range(2000))
+    sizes = [rows.where(load.holds_row()).count() for load in plan_loads(rows, 2)]
+    assert sum(sizes) == 2000 and max(sizes) < 1.1 * 50 * 8
+
+
+def events(*hours):
+    return [{"event_id": hour, "received_at": at(hours=hour // 10)} for hour in hours]
+
+
+def test_later_loads_take_all_rows_of_new_files_and_open_no_old_one(spark, folder, tmp_path):
+    data_dir, table = tmp_path / "with space", totals_table(folder)
+
+    def load():
+        source, loaded = Source.open(spark, str(data_dir), "activity_log"), []
+        for rows, progress in pending_loads(source, table, 2):
+            loaded += [row.event_id for row in rows.collect()]
+            table.upsert(rows.selectExpr("event_id AS key", "1 AS total"), **progress)
+        return sorted(loaded)
+
+    first = add_file(data_dir, "activity_log", events(10, 20, 30))
+    assert load() == [10, 20, 30]
+    # Deliberately corrupted for the test, with its size and time kept: reading it would fail.
+    status = first.stat()
+    first.write_bytes(bytes(status.st_size))
+    os.utime(first, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert load() == []
+    add_file(data_dir, "activity_log", events(0, 21, 31, 40))
+    assert load() == [0, 21, 31, 40]
+
+
+def test_a_journal_holds_each_key_in_one_load_whatever_the_order(spark, folder, tmp_path):
+    for hours in ((60, 90), (0, 20), (0, 20), (10, 20, 21, 21, 60, 70), (91, 90)):
+        add_file(tmp_path, "activity_log", events(*hours))
+        source = Source.open(spark, str(tmp_path), "activity_log")
+        journal = Journal(folder, source, ["event_id", "received_at"], "event_id")
+        list(journal.take_in(2))
+    held = journal.read(*journal.folder.names()).select("event_id")
+    assert_rows(held, [(hour,) for hour in (0, 10, 20, 21, 60, 70, 90, 91)])

@@ -1,14 +1,16 @@
 """What the streaming jobs do from batch to batch, and what they forget."""
 
-from datetime import timedelta
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tallyweir.jobs import JOBS
+from tallyweir.session import settings
 from tallyweir.sources.folders import Folder
-from tallyweir.sources.tables import SCHEMAS, read_table
+from tallyweir.sources.loads import Journal, Source
+from tallyweir.sources.tables import SCHEMAS
 from tallyweir.streaming import (
     daily_counts,
     drop_repeats,
@@ -18,14 +20,7 @@ from tallyweir.streaming import (
     user_state,
     view_purchase_pairs,
 )
-from tests.support import (
-    assert_defined_result,
-    assert_rows,
-    at,
-    settings,
-    write_table,
-    write_tables,
-)
+from tests.support import add_file, assert_rows, at, write_table
 
 
 @pytest.fixture
@@ -39,18 +34,16 @@ def live(spark, tmp_path, work):
     inbox, queries = tmp_path / "inbox", []
     inbox.mkdir()
 
-    def start(writer, table="activity_log", **options):
+    def start(writer, table="activity_log"):
         stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
         with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-            query = writer(stream, work, **options).start()
+            query = writer(stream, work).start()
         queries.append(query)
 
         def send(*rows):
-            """Returns the number of rows that the stream holds in its state afterwards."""
             write_table(tmp_path / "next.parquet", table, list(rows))
             (tmp_path / "next.parquet").rename(inbox / f"{len(list(inbox.iterdir()))}.parquet")
             query.processAllAvailable()
-            return sum(state.numRowsTotal for state in query.lastProgress.stateOperators)
 
         return send
 
@@ -76,26 +69,33 @@ def line(line_id, text, **offset):
     return {"line_id": line_id, "raw_line": text, "received_at": at(**offset)}
 
 
+def remembered_ids(work, memory=steps.ONLY_IDS):
+    return sorted(row.event_id for row in steps.recent_events_table(work, memory).read().collect())
+
+
 DAY = 24 * 60
 
 
 def test_daily_counts_take_a_late_event_after_an_early_clock(live, work):
-    send = live(daily_counts.daily_counts_writer, copy_floods=False)
+    send = live(daily_counts.daily_counts_writer)
     send(event(1, 0), event(2, 2 * DAY, arrived=DAY))
     send(event(2, 2 * DAY, arrived=DAY))
     send(event(3, 0, arrived=DAY), event(4, -1, arrived=DAY))
-    assert send(event(5, 9 * DAY)) == 2
+    send(event(6, 0, arrived=DAY), event(7, 9 * DAY, arrived=DAY + 61), event(8, DAY + 61))
+    assert remembered_ids(work) == [8]
+    send(event(5, 9 * DAY))
     assert_rows(
         daily_counts.daily_counts_table(work).read().select("event_day", "event_count"),
-        [(at().date(), 2), (at(days=2).date(), 1), (at(days=9).date(), 1)],
+        [(at().date(), 3), *((at(days=day).date(), 1) for day in (1, 2, 9))],
     )
 
 
 def test_user_state_ignores_copies_in_later_batches_and_keeps_the_latest_action(live, work):
-    send = live(user_state.user_state_writer, copy_floods=False)
+    send = live(user_state.user_state_writer)
     send(event(1, 0, kind="purchase"), event(3, 0, kind=None))
     send(event(1, 0, kind="purchase"), event(2, 0, kind="click"))
-    assert send(event(4, -400 * DAY, arrived=DAY)) == 1
+    send(event(4, -400 * DAY, arrived=DAY))
+    assert remembered_ids(work) == [4]
     assert_rows(
         user_state.user_state_table(work).read(),
         [(1, 4, at(days=-400), at(), None, Decimal("1.00"), 3)],
@@ -115,15 +115,15 @@ def test_a_late_event_joins_two_sessions_which_are_then_closed(live, work):
     assert_rows(table.read_provisional(), [last])
 
 
-@pytest.mark.parametrize("salts", [1, 3])
-def test_pairs_form_whichever_side_comes_first_and_are_then_forgotten(live, work, salts):
-    send = live(view_purchase_pairs.pairs_writer, copy_floods=False, salts=salts)
+def test_pairs_form_whichever_side_comes_first_and_are_then_forgotten(live, work):
+    send = live(view_purchase_pairs.pairs_writer)
     send(event(1, 9), event(2, 10), event(3, 40, kind="purchase"))
     send(event(4, 2 * DAY, arrived=DAY), event(5, 2 * DAY - 60, arrived=DAY, kind="purchase"))
     send(event(6, 40, arrived=DAY), event(7, 41, arrived=DAY), event(8, 9, DAY, kind="purchase"))
-    assert send(event(9, 9 * DAY, kind="purchase"), event(10, 9 * DAY + 1)) == 2 + 1 + 2 * salts
-    pairs = view_purchase_pairs.read_pairs(work).select("purchase_event_id", "view_event_id")
-    assert_rows(pairs, [(3, 2), (3, 6), (8, 1)])
+    send(event(9, 9 * DAY, kind="purchase"), event(10, 9 * DAY + 1))
+    assert remembered_ids(work, view_purchase_pairs.MEMORY) == [9, 10]
+    pairs = view_purchase_pairs.pairs_table(work).read()
+    assert_rows(pairs.select("purchase_event_id", "view_event_id"), [(3, 2), (3, 6), (8, 1)])
 
 
 def test_each_retry_renews_the_hour_and_silent_texts_are_forgotten(live, work):
@@ -137,57 +137,67 @@ def test_each_retry_renews_the_hour_and_silent_texts_are_forgotten(live, work):
     assert_rows(drop_repeats.recent_texts_table(work).read().select("raw_line"), [("a",), ("b",)])
 
 
-def test_lines_out_of_order_are_refused(live):
+@pytest.mark.parametrize("hours", [0, 5])
+def test_lines_out_of_order_are_refused(live, hours):
     send = live(drop_repeats.drop_repeats_writer, "intake_lines")
     send(line(2, "a", hours=5))
     with pytest.raises(StreamingQueryException, match="came after later ones"):
-        send(line(1, "a"))
+        send(line(1, "a", hours=hours))
+
+
+@pytest.mark.parametrize(
+    "writer",
+    [
+        daily_counts.daily_counts_writer,
+        user_sessions.sessions_writer,
+        user_state.user_state_writer,
+        view_purchase_pairs.pairs_writer,
+    ],
+)
+def test_events_over_an_hour_out_of_order_are_refused(live, writer):
+    send = live(writer)
+    send(event(1, 61))
+    send(event(2, 1))
+    with pytest.raises(StreamingQueryException, match="came after later ones"):
+        send(event(3, 0))
 
 
 def test_replay_delivers_all_rows_in_order_in_several_batches(spark, given_dir, work):
-    log = read_table(spark, given_dir, "activity_log").select("received_at").repartition(5)
+    log = Source.open(spark, given_dir, "activity_log")
     batches, before = [], spark.conf.getAll
 
     def keep(batch, _):
         batches.append(sorted(row.received_at for row in batch.collect()))
 
-    replay.replay(log, work, 4, lambda rows: steps.checkpointed(rows, work).foreachBatch(keep))
+    journal = Journal(work, log, ["event_id", "received_at"], "event_id")
+    replay.replay(journal, 4, lambda rows: steps.checkpointed(rows, work).foreachBatch(keep))
     assert len(batches) == 4
-    assert sum(batches, []) == sorted(row.received_at for row in log.collect())
+    assert sum(batches, []) == sorted(time for (time,) in log.rows.select("received_at").collect())
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("name", ["stream_daily_counts", "stream_view_purchase_pairs"])
-def test_large_tables_keep_their_state_in_rocksdb(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(replay, "HEAP_BYTES_PER_ROW", 1 << 40)
-    job = JOBS[name]
-    assert_defined_result(job(spark, awkward_dir, work_dir=str(tmp_path)), job, awkward_dir)
-    assert list(tmp_path.glob("checkpoint/state/**/*.changelog"))
-
-
-def test_a_large_table_gets_more_batches_than_asked_for(spark, given_dir, work, monkeypatch):
-    monkeypatch.setattr(replay, "MAX_PARTITION_ROWS", 500)
-    log, sizes = read_table(spark, given_dir, "activity_log").select("received_at"), []
-
-    def measure(batch, _):
-        sizes.append(batch.count())
+def test_a_burst_and_a_flood_after_a_quiet_run_are_spread_out(spark, tmp_path, work, monkeypatch):
+    plans, pair = [], view_purchase_pairs.new_pairs
 
-    replay.replay(log, work, 2, lambda rows: steps.checkpointed(rows, work).foreachBatch(measure))
-    assert sum(sizes) == log.count()
-    assert max(sizes) < 1.1 * 500 * 8
+    def watched_pair(new, remembered):
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        return pair(new, remembered)
 
+    def run(*events):
+        add_file(tmp_path, "activity_log", list(events))
+        job = view_purchase_pairs.stream_view_purchase_pairs
+        return job(spark, str(tmp_path), work_dir=work.path, loads=1)
 
-def test_a_crowded_half_hour_is_salted_and_loses_no_pair(spark, tmp_path, work):
-    kinds = ["view"] * 300 + ["purchase"] * 2
-    log = [event(index, index % 45, arrived=index, kind=kind) for index, kind in enumerate(kinds)]
-    data_dir = write_tables(tmp_path / "tables", activity_log=log)
-    job = view_purchase_pairs.stream_view_purchase_pairs
-    assert_defined_result(job(spark, data_dir, work_dir=work.path), job, data_dir)
-    assert len(work.read_json("crowded_cells.json")) > 5
-
-
-def test_rows_behind_the_watermark_are_not_lost_silently(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(steps, "CLOCK_LEAD", timedelta(0))
-    data_dir = write_tables(tmp_path, activity_log=[event(1, -60 * 365 * DAY)])
-    with pytest.raises(ValueError, match="watermark"):
-        user_state.stream_user_state(spark, data_dir)
+    run(event(-1, 0))
+    monkeypatch.setattr(view_purchase_pairs, "new_pairs", watched_pair)
+    burst = [event(index, DAY + index % 20) for index in range(2000)]
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, as_if_huge):
+        pairs = run(*burst, *[event(-2, DAY + 20, kind="purchase")] * 2000)
+    assert_rows(pairs, [(-2, index, 9, None) for index in range(2000)])
+    # Each task wrote one file, and the copies were folded before their shuffle.
+    assert pairs.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 700
+    assert re.search(r"Exchange hashpartitioning.*\n.*HashAggregate", plans[0])
