@@ -12,8 +12,8 @@ these gaps without leaving the JVM:
 Start with `parse_object`, and turn the marked values that it gives into typed columns with the
 `as_...` functions. If a member is repeated, its last value counts.
 
-Two limits of the parser cannot be lifted: a text counts as malformed if a member's name has over
-50,000 characters, or if a requested member is nested over 1,000 levels deep.
+The parser refuses very long names and cannot hand over very deep values. So a long text that it
+rejects gets a second reading, in which both are replaced by small stand-ins of the same kind.
 """
 
 from collections.abc import Sequence
@@ -21,7 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyweir.functions.columns import let
+
 _MARK = " "
+# Names and nesting up to this size are safely within the parser's limits.
+_SAFE_SIZE = 900
+# A value that goes deeper than that is emptied from this level on, far below any member in use.
+_EMPTIED_DEPTH = 64
+_TOKEN = r'"[^"]*"?(?:[ \t\r\n]*:)?|[\[\]{}]|[^"\[\]{}]+'
+_FLAW_IN_STRING = r"[\x00-\x1f]|\\(?![/bfnrt]|u\p{XDigit}{4})"
 _NO_LIMIT = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -35,12 +43,11 @@ _INTEGER = r"\A-?[0-9]{1,19}\z"
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
-def _mark_strings(text: Column) -> Column:
-    # Once escaped backslashes and quotes are spelled as code points, each remaining quote opens
-    # or closes a string. A space after a closing quote is plain white space.
+def _spell_out_quotes(text: Column) -> Column:
+    """Write escaped backslashes and quotes as code points. Each quote left bounds a string."""
     for escaped in ("\\", '"'):
         text = F.replace(text, F.lit("\\" + escaped), F.lit(f"\\u{ord(escaped):04x}"))
-    return F.replace(text, F.lit('"'), F.lit('"' + _MARK))
+    return text
 
 
 def parse_object(text: str, members: Sequence[str]) -> Column:
@@ -52,7 +59,18 @@ def parse_object(text: str, members: Sequence[str]) -> Column:
     This is a generator of one row per input row, to be used once in a `select`. Filters on its
     columns cannot be pushed below it, which keeps Spark from parsing the text once per filter.
     """
-    wrapped = F.concat(F.lit('{"items":['), _mark_strings(F.col(text)), F.lit(',{"end":true}]}'))
+
+    def read(plain: Column) -> Column:
+        may_hit_limit = F.octet_length(plain) > _SAFE_SIZE
+        return F.coalesce(_parse(plain, members), F.when(may_hit_limit, _reread(plain, members)))
+
+    return F.inline_outer(F.transform(F.array(_spell_out_quotes(F.col(text))), read))
+
+
+def _parse(plain: Column, members: Sequence[str]) -> Column:
+    # A space after a closing quote is plain white space.
+    marked = F.replace(plain, F.lit('"'), F.lit('"' + _MARK))
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":true}]}'))
     fields = "".join(f", `{_MARK}{name}` string" for name in members)
     schema = f"items array<struct<end boolean{fields}>>, corrupt string"
 
@@ -62,9 +80,53 @@ def parse_object(text: str, members: Sequence[str]) -> Column:
         is_object = parsed["corrupt"].isNull() & value.isNotNull() & sentinel["end"]
         return F.when(is_object, F.struct(F.lit(True).alias("is_object"), *found))
 
-    # Passing the result to a lambda lets `unwrap` use it many times while it is computed once.
-    parsed_once = F.array(F.from_json(wrapped, schema, _STANDARD_JSON))
-    return F.inline_outer(F.transform(parsed_once, unwrap))
+    return let(F.from_json(wrapped, schema, _STANDARD_JSON), unwrap)
+
+
+def _reread(plain: Column, members: Sequence[str]) -> Column:
+    """Validate with long names shortened, then read the members with deep values emptied too."""
+
+    def shorten(token: Column) -> Column:
+        is_name = token.startswith('"') & token.rlike(r'"[ \t\r\n]*:\z')
+        is_long = F.octet_length(token) > _SAFE_SIZE
+        is_flawed = F.substring_index(token, '"', 2).rlike(_FLAW_IN_STRING)
+        return F.when(is_long & is_name & ~is_flawed, '"":').otherwise(token)
+
+    def read(tokens: Column) -> Column:
+        is_valid = _parse(F.array_join(tokens, ""), []).isNotNull()
+        return F.when(is_valid, _parse(_without_deep_values(tokens), members))
+
+    return let(F.transform(F.regexp_extract_all(plain, F.lit(_TOKEN), 0), shorten), read)
+
+
+def _without_deep_values(tokens: Column) -> Column:
+    """Join the tokens of a valid text, with [] in place of each value that is nested too deeply."""
+
+    def advance(scan: Column, index: Column) -> Column:
+        opens, closes = tokens[index].isin("[", "{"), tokens[index].isin("]", "}")
+        depth = scan["depth"] + opens.cast("int") - closes.cast("int")
+        is_inside = depth >= _EMPTIED_DEPTH
+        before = F.slice(tokens, scan["copied"] + 1, scan["start"] - scan["copied"])
+        extended = F.concat(scan["text"], F.array_join(before, ""), F.lit("[]"))
+        ends_deep_value = scan["is_deep"] & ~is_inside
+        return state(
+            depth,
+            F.when(opens & (depth == _EMPTIED_DEPTH), index).otherwise(scan["start"]),
+            is_inside & (scan["is_deep"] | (depth > _SAFE_SIZE)),
+            F.when(ends_deep_value, index + 1).otherwise(scan["copied"]),
+            F.when(ends_deep_value, extended).otherwise(scan["text"]),
+        )
+
+    def state(*values: Column) -> Column:
+        names = ("depth", "start", "is_deep", "copied", "text")
+        return F.struct(*(value.alias(name) for value, name in zip(values, names)))
+
+    def finish(scan: Column) -> Column:
+        rest = F.slice(tokens, scan["copied"] + 1, F.size(tokens))
+        return F.concat(scan["text"], F.array_join(rest, ""))
+
+    start = state(*map(F.lit, (0, 0, False, 0, "")))
+    return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), start, advance, finish)
 
 
 def member(value: Column, name: str) -> Column:

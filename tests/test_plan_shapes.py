@@ -13,8 +13,10 @@ from tallyweir.operators.ordered import with_max_before, with_running_values
 from tallyweir.operators.slices import Slices
 from tallyweir.operators.smoothing import with_exponential_average
 from tallyweir.plans.ingest.intake import validate_lines
+from tallyweir.session import settings
+from tallyweir.sources.stored import StoredTable
 from tallyweir.sources.tables import read_table
-from tests.support import final_plan, settings
+from tests.support import final_plan
 
 REPORTS = [name for name, job in JOBS.items() if "work_dir" not in signature(job).parameters]
 
@@ -36,6 +38,22 @@ def test_no_cross_join_no_python_and_no_needless_text(spark, awkward_dir, name):
     assert ("props:string" in plan) == (name in ("props_totals", "event_tags", "campaign_revenue"))
 
 
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in REPORTS])
+def test_nor_in_what_stored_jobs_write(spark, awkward_dir, monkeypatch, name):
+    plans, conform = [], StoredTable._conform
+
+    def watched_conform(table, rows):
+        conformed = conform(table, rows)
+        plans.append(conformed._jdf.queryExecution().sparkPlan().toString())
+        return conformed
+
+    monkeypatch.setattr(StoredTable, "_conform", watched_conform)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        JOBS[name](spark, awkward_dir)
+    assert plans and not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", "".join(plans))
+    assert ("props:string" in "".join(plans)) == (name == "user_erasure")
+
+
 def test_filters_and_columns_reach_the_scan(spark, given_dir):
     plan = final_plan(JOBS["pricing_summary"](spark, given_dir))
     assert "LessThanOrEqual(l_shipdate" in plan
@@ -56,7 +74,10 @@ def test_the_lines_of_an_order_are_reduced_before_the_shuffle(spark, awkward_dir
 
 def test_a_line_is_parsed_once_whatever_is_asked_of_it(spark, awkward_dir):
     checked = validate_lines(read_table(spark, awkward_dir, "intake_lines"))
-    assert final_plan(checked.where("reason IS NULL AND user_id > 0")).count("from_json") == 1
+    parsers = final_plan(checked.where("reason IS NULL AND user_id > 0")).splitlines()
+    (parser,) = (line for line in parsers if "from_json" in line)
+    # The first reading, and the two of a text that it rejects and that may have hit a limit.
+    assert parser.count("from_json") == 3
 
 
 def test_a_dominant_order_customer_and_supplier_are_split(spark, awkward_dir, tmp_path):

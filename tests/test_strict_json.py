@@ -2,6 +2,7 @@
 
 import json
 import random
+import sys
 from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
@@ -80,6 +81,21 @@ def test_texts_are_read_whole(spark):
     assert_read_like_python(spark, texts)
 
 
+def test_long_names_and_deep_values_are_judged_like_any_others(spark):
+    name, deep = "n" * 50_000, '[{"x":' * 550 + '"]"' + "}]" * 550
+    names = [name, "😀" * 30_000, rf"{name}\"\u00e9", f"{name}\t", rf"{name}\q", rf"{name}\u12"]
+    values = [deep, f'{deep},"a":5', f'["p",{deep},"q",{deep}]', f'{{"c":{deep},"b":"{name}"}}']
+    values += [deep.replace('"]"', flaw) for flaw in ("", "01", '"\t"')] + [deep[:-1], f"{deep}]"]
+    texts = [f'{{"{name}"\n:0,"a":{{"{name}":1,"b":":"}}}}' for name in names]
+    texts += [f'{{"{name}":0,"a":{value}}}' for value in values] + [f'{{"a":{deep}}} x', deep]
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(5000)
+    try:
+        assert_read_like_python(spark, texts)
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def test_randomly_damaged_texts(spark):
     draw = random.Random(0)
     seeds = [
