@@ -1,14 +1,17 @@
 """How likely each user is to buy soon."""
 
+import math
 from datetime import date, timedelta
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.events import event_day, event_type, has_user_and_time
-from tallyweir.sources.folders import materialize
+from tallyweir.sources.folders import Scratch, materialize
 from tallyweir.sources.tables import read_table
 
 CUTOFF = date(2024, 4, 15)
@@ -19,6 +22,16 @@ _GRACE_DAYS = 7
 # A silence of more usual pauses than this says nothing new: the user is gone.
 _MAX_MISSED_VISITS = 10
 _REGULARIZATION = 0.001
+# Scores and counts are tallied in at most this many steps.
+_STEPS = 1000
+_MIN_USERS_PER_OUTCOME = 5
+
+
+class _Period(NamedTuple):
+    """How many days of the log lie before a day of prediction, and how many are predicted."""
+
+    history: int
+    horizon: int
 
 
 def purchase_propensity(
@@ -26,16 +39,54 @@ def purchase_propensity(
 ) -> DataFrame:
     """For each user seen before `cutoff`, the learned probability of buying within the horizon.
 
-    The model is a logistic regression that is trained one horizon earlier: it sees the users as
-    they were then, and whether they bought between then and `cutoff`. It then scores the users as
-    they are at `cutoff`. Nothing from `cutoff` on reaches the model; `bought` is reported beside
-    the score only to evaluate it.
+    The model is trained on a rehearsal: it sees the users as they were one horizon earlier, or
+    halfway through a log that is too short for that, and whether they bought between then and
+    `cutoff`. It is a logistic regression on the number of past purchases alone, unless one on rates
+    of activity and on silence ranks held-out users clearly better. Its probabilities are then
+    carried over to the lengths of the real history and horizon.
+
+    Nothing from `cutoff` on reaches the model; `bought` is reported only to evaluate the score.
     """
-    days = (
-        read_table(spark, data_dir, "activity_log")
-        .where(has_user_and_time())
-        .select("event_id", "user_id", event_day(), event_type())
-        .distinct()
+    with Scratch("purchase_propensity") as scratch:
+        days = scratch.keep(_user_days(read_table(spark, data_dir, "activity_log")))
+        real = _Period(_days_of_history(days, cutoff), horizon_days)
+        rehearsed_days = min(horizon_days, real.history // 2)
+        rehearsal = _Period(real.history - rehearsed_days, rehearsed_days)
+        users = days.groupBy("user_id").agg(
+            _snapshot(cutoff - timedelta(days=rehearsed_days), rehearsed_days).alias("earlier"),
+            _snapshot(cutoff, horizon_days).alias("current"),
+        )
+        users = materialize(users.where("current IS NOT NULL"), "purchase_propensity")
+
+    examples = users.where("earlier IS NOT NULL").selectExpr(
+        "earlier.*", "int(earlier.later_purchases > 0) AS label", "pmod(hash(user_id), 2) AS fold"
+    )
+    persistence = _persistence(examples, rehearsal)
+
+    def exposure(period: _Period) -> float:
+        return math.log1p(period.horizon / (persistence + period.history))
+
+    if weights := _activity_model(examples, rehearsal):
+        margin = _margin(_features(real), weights)
+        stretch = exposure(real) / exposure(real._replace(horizon=rehearsal.horizon))
+    else:
+        margin = _margin([F.log1p("purchases")], _purchase_model(examples))
+        stretch = exposure(real) / exposure(rehearsal)
+    chance = 1 - F.pow(1 + F.exp(margin), -stretch)
+    # Keeps more purchases ahead of fewer where the chances are equal or round to 1.
+    score = 0.9999 * chance + 0.0001 * F.expr("purchases / (purchases + 1)")
+    return users.select("user_id", "current.*").select(
+        "user_id",
+        F.col("purchases").alias("past_purchases"),
+        F.expr("later_purchases > 0 AS bought"),
+        score.alias("score"),
+    )
+
+
+def _user_days(log: DataFrame) -> DataFrame:
+    events = log.where(has_user_and_time()).select("event_id", "user_id", event_day(), event_type())
+    return (
+        events.distinct()
         .groupBy("user_id", "event_day")
         .agg(
             F.count("*").alias("events"),
@@ -43,36 +94,17 @@ def purchase_propensity(
             F.expr("count_if(event_type = 'purchase') AS purchases"),
         )
     )
-    rehearsal = cutoff - timedelta(days=horizon_days)
-    labels = Observation()
-    users = materialize(
-        days.groupBy("user_id")
-        .agg(
-            _snapshot(rehearsal, horizon_days).alias("earlier"),
-            _snapshot(cutoff, horizon_days).alias("current"),
-        )
-        .where("current IS NOT NULL")
-        .observe(
-            labels,
-            F.expr("count_if(earlier.bought) AS buyers"),
-            F.expr("count_if(NOT earlier.bought) AS others"),
-        ),
-        "purchase_propensity",
-    )
 
-    current = users.select("user_id", "current.*")
-    if labels.get["buyers"] and labels.get["others"]:
-        examples = users.where("earlier IS NOT NULL").select("earlier.*")
-        scored = _fit_and_score(examples, current, horizon_days)
-    else:
-        # Without examples of both outcomes, assume that purchases go on at the user's own rate.
-        expected = _per_horizon("purchases", horizon_days)
-        scored = current.withColumn("score", 1 - F.exp(-expected))
-    return scored.selectExpr("user_id", "purchases AS past_purchases", "bought", "score")
+
+def _days_of_history(days: DataFrame, cutoff: date) -> int:
+    """The length of the log, two days at least. A few wrong clocks do not stretch it."""
+    ages = days.select(F.datediff(F.lit(cutoff), "event_day").alias("age")).where("age > 0")
+    (length,) = ages.selectExpr("least(max(age), 1.1 * percentile(age, 0.95))").first()
+    return max(round(length or 0), 2)
 
 
 def _snapshot(day: date, horizon_days: int) -> Column:
-    """Aggregate a user's days into their history before `day` and their outcome after it.
+    """Aggregate a user's days into their history before `day` and their purchases after it.
 
     It is null for a user who had not been seen yet.
     """
@@ -87,36 +119,92 @@ def _snapshot(day: date, horizon_days: int) -> Column:
             count(*) {past} AS visits,
             max({age}) AS days_known,
             min({age}) {past} AS days_silent,
-            bool_or(purchases > 0 AND {age} <= 0 AND {age} > -{horizon_days}) AS bought
+            sum(if({age} <= 0 AND {age} > -{horizon_days}, purchases, 0)) AS later_purchases
         ) END
         """
     )
 
 
-def _per_horizon(count: str, horizon_days: int) -> Column:
-    return F.expr(f"{count} * {horizon_days} / (days_known + {_GRACE_DAYS})")
+def _persistence(examples: DataFrame, rehearsal: _Period) -> float:
+    """For how many days of a user's own history the habits of all users count.
+
+    If each user buys at a steady rate from a gamma distribution, later purchases rise with earlier
+    ones at the slope horizon / (persistence + history), and the logarithm of the chance of no
+    purchase is proportional to log(1 + that slope).
+    """
+    (slope,) = examples.agg(F.regr_slope("later_purchases", "purchases")).first()
+    return max(rehearsal.horizon / max(slope or 0, 1e-3) - rehearsal.history, 0)
 
 
-def _features(horizon_days: int) -> Column:
+def _features(period: _Period) -> list[Column]:
     """Rates rather than totals, because histories are longer when scored than when trained on."""
     counts = ("events", "clicks", "purchases", "visits")
-    rates = [F.log1p(_per_horizon(count, horizon_days)) for count in counts]
+    rates = [F.expr(f"{count} / (days_known + {_GRACE_DAYS})") for count in counts]
+    rates.append(F.col("purchases") / period.history)
     missed_visits = F.expr(
         f"least(days_silent * visits / (days_known - days_silent + {_GRACE_DAYS}),"
         f" {_MAX_MISSED_VISITS})"
     )
-    return array_to_vector(F.array(*rates, F.log("days_silent"), missed_visits))
+    return [*(F.log1p(HORIZON_DAYS * rate) for rate in rates), F.log("days_silent"), missed_visits]
+
+
+def _margin(features: list[Column], weights: list[float]) -> Column:
+    """The log-odds. The last weight is the intercept."""
+    return sum(feature * weight for feature, weight in zip(features, weights)) + weights[-1]
 
 
-def _fit_and_score(examples: DataFrame, users: DataFrame, horizon_days: int) -> DataFrame:
+def _tally(examples: DataFrame, step: Column) -> np.ndarray:
+    """Rows of (step, users, buyers) in ascending order of the step."""
+    groups = examples.groupBy(F.least(step, F.lit(_STEPS))).agg(F.count("*"), F.sum("label"))
+    return np.array(sorted(groups.collect()), float).reshape(-1, 3)
+
+
+def _area_under_curve(tally: np.ndarray) -> float:
+    buyers, others = tally[:, 2], tally[:, 1] - tally[:, 2]
+    return buyers @ (others.cumsum() - others / 2) / (buyers.sum() * others.sum())
+
+
+def _purchase_model(examples: DataFrame) -> list[float]:
+    """The weights of a logistic regression on log(1 + purchases) that does not fall.
+
+    Two imagined users, the one with a purchase likelier to buy, keep it defined for any examples.
+    """
+    imagined = [[0, 1, 0.25], [1, 1, 0.5]]
+    purchases, users, buyers = np.vstack([_tally(examples, F.col("purchases")), imagined]).T
+    inputs, weights = np.array([np.log1p(purchases), np.ones_like(purchases)]), np.zeros(2)
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-weights @ inputs))
+        curvature = (inputs * users * chance * (1 - chance)) @ inputs.T
+        step = np.linalg.solve(curvature, inputs @ (buyers - users * chance))
+        weights += step / max(1, np.abs(step).max())
+    if weights[0] < 0:
+        return [0.0, math.log(buyers.sum() / (users - buyers).sum())]
+    return weights.tolist()
+
+
+def _activity_model(examples: DataFrame, rehearsal: _Period) -> list[float] | None:
+    """The weights for `_features`, if they beat past purchases by more than chance explains.
+
+    Each half of the users is scored by a model of the other half. The result is the two's mean.
+    """
+    sizes = [count for *_, count in examples.groupBy("fold", "label").count().collect()]
+    if len(sizes) < 4 or min(sizes) < _MIN_USERS_PER_OUTCOME:
+        return None
+    features = _features(rehearsal)
     # With few features, reweighted least squares needs far fewer passes than gradient steps do.
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=_REGULARIZATION, tol=1e-3, predictionCol="score"
+        family="binomial", regParam=_REGULARIZATION + 10 / sum(sizes), tol=1e-2
     )
-    features = _features(horizon_days).alias("features")
-    training = examples.select(features, F.col("bought").cast("double").alias("label")).persist()
+    vector = array_to_vector(F.array(*features)).alias("features")
+    training = examples.select("fold", "label", vector).persist()
     try:
-        model = regression.fit(training)
+        models = [regression.fit(training.where(F.col("fold") != fold)) for fold in (0, 1)]
     finally:
         training.unpersist()
-    return model.transform(users.select("*", features))
+    weights = [[*model.coefficients.toArray().tolist(), model.intercept] for model in models]
+
+    held_out = F.array(*(_margin(features, own) for own in weights))[F.col("fold")]
+    richer = _area_under_curve(_tally(examples, F.round(_STEPS / (1 + F.exp(-held_out)))))
+    plain = _area_under_curve(_tally(examples, F.col("purchases")))
+    noise = max(0.01, 0.25 / math.sqrt(2 * min(sizes)))
+    return np.mean(weights, axis=0).tolist() if richer > plain + noise else None

@@ -1,6 +1,6 @@
 """The learned results: exact facts, held-out accuracy, and no peeking at the future."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from tallyweir.operators.kmeans import refine_centres
 from tallyweir.plans.models.propensity import purchase_propensity
 from tallyweir.plans.models.segments import COUNTS, user_segments
 from tallyweir.plans.traffic.per_user import event_counts_wide
-from tests.support import assert_rows, at, frame, run_sql, tuples, write_tables
+from tests.support import MONDAY, assert_rows, at, frame, run_sql, tuples, write_tables
 
 
 def area_under_curve(scores, outcomes):
@@ -43,6 +43,23 @@ def test_propensity_beats_past_purchases_on_held_out_weeks(spark, request, table
     assert users.score.mean() == pytest.approx(users.bought.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize(("views", "first_day"), [(0.5, 0), (3, 0), (3, 29)])
+def test_propensity_where_past_purchases_are_all_there_is_to_know(
+    spark, tmp_path, views, first_day, seed
+):
+    draw, log = np.random.default_rng(seed), []
+    for user in range(4000):
+        kinds = ["purchase"] * draw.poisson(draw.gamma(0.7, 3)) + ["view"] * draw.poisson(views)
+        for kind, day in zip(kinds, draw.uniform(0, 56, len(kinds))):
+            row = {"user_id": user, "event_time": MONDAY + timedelta(day), "event_type": kind}
+            log += [row | {"event_id": len(log)}] * int(day >= first_day)
+    users = purchase_propensity(spark, write_tables(tmp_path, activity_log=log)).toPandas()
+    baseline = area_under_curve(users.past_purchases, users.bought)
+    assert area_under_curve(users.score, users.bought) >= baseline
+    assert users.score.mean() == pytest.approx(users.bought.mean(), abs=0.06)
+
+
 def test_scores_do_not_depend_on_events_after_the_cutoff(spark, given_dir, tmp_path):
     past = run_sql(given_dir, "SELECT * FROM activity_log WHERE event_time < '2024-04-15'")
     blind = purchase_propensity(spark, write_tables(tmp_path, activity_log=past.to_pylist()))
