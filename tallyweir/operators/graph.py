@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tallyweir.sources.folders import materialize
+from tallyweir.sources.folders import Scratch, materialize
 
 # The jumps of one pass share one shuffle of the table that they look into.
 _JUMPS_PER_PASS = 4
@@ -31,25 +31,33 @@ def follow_chains(links: DataFrame) -> DataFrame:
         "node", "node AS top", "parent", "0L AS hops", "parent IS NULL AS arrived"
     )
     finished: list[DataFrame] = []
-    stretch = 1
-    while True:
-        known = reduce(DataFrame.unionByName, finished, pending)
-        for _ in range(_JUMPS_PER_PASS):
-            pending = _jump(pending, known)
-        stretch *= _JUMPS_PER_PASS + 1
-
-        seen = Observation()
-        longest = F.expr("max(if(arrived, hops + 1, 0)) AS longest")
-        waiting = F.expr("count_if(NOT arrived) AS waiting")
-        advanced = materialize(pending.observe(seen, longest, waiting), "chains")
-        finished.append(advanced.where("arrived"))
-        pending = advanced.where("NOT arrived")
-
-        # All chains of fewer than `stretch` nodes have ended. A longer one would contain one of
-        # the greatest such length; if there is none, only cycles remain.
-        if seen.get["waiting"] == 0 or seen.get["longest"] < stretch - 1:
-            ended = reduce(DataFrame.unionByName, finished).drop("arrived")
-            return ended.unionByName(pending.select("node"), allowMissingColumns=True)
+    targets: list[DataFrame] = []
+    known, stretch = pending, 1
+    with Scratch("chains") as scratch:
+        while True:
+            for _ in range(_JUMPS_PER_PASS):
+                pending = _jump(pending, known)
+            stretch *= _JUMPS_PER_PASS + 1
+
+            seen = Observation()
+            longest = F.expr("max(if(arrived, hops + 1, 0)) AS longest")
+            waiting = F.expr("count_if(NOT arrived) AS waiting")
+            advanced = materialize(pending.observe(seen, longest, waiting), "chains")
+            finished.append(advanced.where("arrived"))
+            pending = advanced.where("NOT arrived")
+
+            # All chains of fewer than `stretch` nodes have ended. A longer one would contain one of
+            # the greatest such length; if there is none, only cycles remain.
+            if seen.get["waiting"] == 0 or seen.get["longest"] < stretch - 1:
+                ended = reduce(DataFrame.unionByName, finished).drop("arrived")
+                return ended.unionByName(pending.select("node"), allowMissingColumns=True)
+
+            # Of the nodes that have arrived, only those that a waiting one points at are needed.
+            wanted = pending.selectExpr("parent AS node").distinct()
+            arrived = reduce(DataFrame.unionByName, targets, finished[-1])
+            superseded, targets = targets, [scratch.keep(arrived.join(wanted, "node", "left_semi"))]
+            scratch.discard(*superseded)
+            known = pending.unionByName(*targets)
 
 
 def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
@@ -75,17 +83,21 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame, name: str) -> D
     neighbour for the next, so two passes at least halve the nodes that still have edges.
     """
     merged = None
-    edges, remaining = _distinct_edges(edges)
-    while remaining:
-        links = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
-        roots = follow_chains(materialize(links, "links")).selectExpr("node", "parent AS root")
-        merged = roots if merged is None else _rename(merged, "root", roots).unionByName(roots)
-        edges, remaining = _distinct_edges(_rename(_rename(edges, "low", roots), "high", roots))
+    with Scratch("edges") as scratch:
+        edges, remaining = _distinct_edges(edges, scratch)
+        while remaining:
+            links = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+            links = scratch.keep(links)
+            roots = follow_chains(links).selectExpr("node", "parent AS root")
+            merged = roots if merged is None else _rename(merged, "root", roots).unionByName(roots)
+            superseded, renamed = edges, _rename(_rename(edges, "low", roots), "high", roots)
+            edges, remaining = _distinct_edges(renamed, scratch)
+            scratch.discard(superseded, links)
     alone = rows.withColumn(name, F.col(node))
     return alone if merged is None else _rename(alone, name, merged)
 
 
-def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+def _distinct_edges(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, int]:
     """Write each edge between two different nodes once, as (low, high), and count them."""
     seen = Observation()
     ordered = (
@@ -94,7 +106,7 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
         .distinct()
         .observe(seen, F.count("*").alias("edges"))
     )
-    return materialize(ordered, "edges"), seen.get["edges"]
+    return scratch.keep(ordered), seen.get["edges"]
 
 
 def _rename(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyweir.operators.joins import asof_join, salted_join
 from tallyweir.operators.ordered import with_running_values
 from tallyweir.operators.slices import Slices
 from tallyweir.plans.accounts.profiles import effective_updates
-from tallyweir.sources.folders import Folder, work_folder
+from tallyweir.sources.folders import Folder, materialize, work_folder
 from tallyweir.sources.stored import StoredTable
 from tallyweir.sources.tables import read_table
 
@@ -38,10 +38,15 @@ def plan_timeline(profiles: DataFrame, updates: DataFrame, slices: Slices) -> Da
 def plan_periods(profiles: DataFrame, updates: DataFrame) -> DataFrame:
     """Each longest unbroken period of a user on one plan, from `valid_from` to `valid_to`."""
     slices = Slices.plan(updates.withColumnRenamed("changed_at", "since"), ["user_id"], ["since"])
+
+    def computed_once(rows: DataFrame) -> DataFrame:
+        # A window with cut keys reads its input twice.
+        return materialize(rows, "plan-timeline") if slices.cuts else rows
+
     state = F.struct("deleted", "plan_id")
-    timeline = plan_timeline(profiles, updates, slices)
+    timeline = computed_once(plan_timeline(profiles, updates, slices))
     compared = with_running_values(timeline, slices, previous={"before": state})
-    turns = compared.where(~F.col("before").eqNullSafe(state))
+    turns = computed_once(compared.where(~F.col("before").eqNullSafe(state)).drop("before"))
     return (
         with_running_values(turns, slices, following={"valid_to": F.col("since")})
         .where("NOT deleted")

@@ -29,8 +29,6 @@ def campaign_revenue(
     may_name_campaign = F.col("props").contains("campaign") | F.col("props").contains("\\u")
     touches = (
         log.where(has_user_and_time() & may_name_campaign)
-        .select("user_id", "event_time", "event_id", "props")
-        .distinct()
         .select("user_id", "event_time", "event_id", parse_object("props", ["campaign"]))
         .withColumn("campaign", as_string(F.col("campaign")))
         .where("campaign != ''")
