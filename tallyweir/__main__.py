@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from typing import Any
 
@@ -48,16 +48,16 @@ def _add_job(commands: Any, name: str, job: Callable) -> None:
             )
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that `arguments` name. Without `--output`, show the first rows of its result."""
     parser = argparse.ArgumentParser(prog="tallyweir", description="Run one analytics job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         _add_job(commands, name, job)
 
     options = vars(parser.parse_args(arguments))
     name, output, file_format = (options.pop(key) for key in ("job", "output", "format"))
-    result = JOBS[name](build_session(), **options)
+    result = jobs[name](build_session(), **options)
     if output is None:
         result.show()
     else:

@@ -4,12 +4,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tallyweir.plans.accounts import networks, profiles, subscriptions
+from tallyweir.plans.accounts import erasure, networks, profiles, subscriptions
 from tallyweir.plans.ingest import intake, quality, usage
-from tallyweir.plans.journeys import attribution, cohorts, histories
+from tallyweir.plans.journeys import attribution, cohorts, histories, importance
 from tallyweir.plans.models import propensity, segments
-from tallyweir.plans.orders import customers, fulfilment, sales
-from tallyweir.plans.traffic import estimates, per_user, properties, volume
+from tallyweir.plans.orders import baskets, customers, facts, fulfilment, sales
+from tallyweir.plans.traffic import anomalies, estimates, per_user, properties, volume
 from tallyweir.streaming import (
     daily_counts,
     drop_repeats,
@@ -27,6 +27,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         subscriptions.plan_history,
         subscriptions.plan_subscribers,
         subscriptions.revenue_by_plan_in_force,
+        erasure.user_erasure,
         intake.intake_load,
         intake.intake_rejects,
         intake.intake_file_report,
@@ -41,6 +42,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         histories.route_transitions,
         attribution.campaign_revenue,
         attribution.anonymous_event_owners,
+        importance.page_importance,
         propensity.purchase_propensity,
         segments.user_segments,
         customers.balance_subtotals,
@@ -51,6 +53,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sales.pricing_summary,
         sales.revenue_by_nation,
         sales.top_lines_per_part,
+        facts.sales_fact_load,
+        baskets.parts_bought_together,
         estimates.approx_active_users,
         estimates.approx_frequent_paths,
         estimates.approx_latency_quantiles,
@@ -62,6 +66,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         volume.sliding_activity,
         volume.route_traffic,
         volume.activity_cube,
+        anomalies.traffic_anomalies,
         daily_counts.stream_daily_counts,
         drop_repeats.stream_drop_repeats,
         user_sessions.stream_user_sessions,

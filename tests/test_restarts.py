@@ -1,19 +1,23 @@
 """Jobs that keep a stored result end up right after a stop, a rerun or a different split."""
 
+from datetime import date
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyweir.jobs import JOBS
-from tallyweir.plans.ingest import intake
-from tallyweir.sources.folders import Folder
+from tallyweir.plans.accounts import erasure
+from tallyweir.plans.ingest import intake, usage
+from tallyweir.plans.orders import facts
+from tallyweir.sources.folders import CHECKPOINT_SETTING, Folder
 from tallyweir.sources.tables import read_table
 from tests.awkward import awkward_tables
-from tests.support import assert_defined_result, at, write_tables
+from tests.support import add_file, assert_defined_result, assert_rows, at, write_tables
 
 LOADING_JOBS = ["intake_load", "profile_merge", "daily_usage_refresh"]
 STREAMING_JOBS = [name for name in JOBS if name.startswith("stream_")]
-COMMITTING_JOBS = [name for name in LOADING_JOBS + STREAMING_JOBS if not name.endswith("_pairs")]
 
 
 def stop_at(monkeypatch, folder_name, number, done):
@@ -30,7 +34,7 @@ def stop_at(monkeypatch, folder_name, number, done):
     monkeypatch.setattr(Folder, "move", failing_move)
 
 
-@pytest.mark.parametrize("name", COMMITTING_JOBS)
+@pytest.mark.parametrize("name", LOADING_JOBS + STREAMING_JOBS)
 def test_resuming_after_stops_before_and_after_commits(spark, awkward_dir, tmp_path, name):
     job, options = JOBS[name], {"work_dir": str(tmp_path), "loads": 6}
     for number, done in [(2, False), (1, True), (1, True), (1, False)]:
@@ -43,7 +47,7 @@ def test_resuming_after_stops_before_and_after_commits(spark, awkward_dir, tmp_p
 def test_pairs_resume_when_a_batch_was_written_but_not_checkpointed(spark, awkward_dir, tmp_path):
     job, options = JOBS["stream_view_purchase_pairs"], {"work_dir": str(tmp_path), "loads": 6}
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for"):
-        stop_at(patch, "landing", 3, done=False)
+        stop_at(patch, "journal", 3, done=False)
         job(spark, awkward_dir, **options)
     for name in ("1", ".1.crc"):
         (tmp_path / "checkpoint" / "commits" / name).unlink()
@@ -69,6 +73,84 @@ def test_later_runs_add_what_arrived_since_and_nothing_twice(
         assert_defined_result(job(spark, data_dir, work_dir=str(tmp_path)), job, data_dir)
 
 
+@pytest.mark.parametrize("name", LOADING_JOBS)
+def test_a_run_on_every_other_row_and_one_on_all_equal_a_single_run(
+    spark, awkward_dir, tmp_path, name
+):
+    halves = {table: rows[::2] for table, rows in awkward_tables(seed=1).items()}
+    job, work_dir = JOBS[name], str(tmp_path / "work")
+    job(spark, write_tables(tmp_path / "half", **halves), work_dir=work_dir, loads=1)
+    assert_defined_result(job(spark, awkward_dir, work_dir=work_dir, loads=2), job, awkward_dir)
+
+
+def arrivals(*hours):
+    """A made-up event, line and update for each hour of arrival."""
+    tables = {"activity_log": [], "intake_lines": [], "profile_updates": []}
+    for number, hour in enumerate(hours):
+        row = dict.fromkeys(["event_id", "line_id", "update_id", "plan_id"], number)
+        row |= dict.fromkeys(["received_at", "event_time", "changed_at"], at(hours=hour))
+        row |= {"user_id": 1, "device_id": 1, "change_kind": "upsert"}
+        row["event_type"] = "purchase" if number else "view"
+        row["raw_line"] = f'{{"event_id": {number}, "event_time": "2024-03-04T05:06:07Z"}}'
+        for rows in tables.values():
+            rows.append(row)
+    return tables
+
+
+@pytest.mark.parametrize("name", LOADING_JOBS + STREAMING_JOBS)
+def test_a_new_row_that_ties_with_the_last_arrival_counts_once(spark, tmp_path, name):
+    job, work_dir = JOBS[name], str(tmp_path / "work")
+    job(spark, write_tables(tmp_path / "tables", **arrivals(5)), work_dir=work_dir)
+    if name in STREAMING_JOBS:
+        with pytest.raises(ValueError, match="came after later ones"):
+            job(spark, write_tables(tmp_path / "tables", **arrivals(5, 3)), work_dir=work_dir)
+    data_dir = write_tables(tmp_path / "tables", **arrivals(5, 5))
+    assert_defined_result(job(spark, data_dir, work_dir=work_dir), job, data_dir)
+
+
+def test_a_late_event_rewrites_only_its_own_day(spark, tmp_path):
+    work = Folder(spark, tmp_path / "work")
+
+    def refresh(*events):
+        names = ("event_id", "user_id", "event_time", "received_at")
+        add_file(tmp_path, "activity_log", [dict(zip(names, event)) for event in events])
+        usage.daily_usage_refresh(spark, str(tmp_path), work_dir=work.path, loads=1)
+        return set(usage.usage_table(work).parts)
+
+    before = refresh(*((day, 1, at(days=day), at(days=day)) for day in range(4)))
+    after = refresh((9, 1, at(days=1), at(days=8)))
+    assert [part.label for part in after ^ before] == [str(at(days=1).date())] * 2
+    assert_rows(usage.usage_table(work).read_date(at(days=1).date()).select("event_count"), [(2,)])
+
+
+def test_sales_are_whole_after_a_stop_and_a_month_is_read_alone(spark, awkward_dir, tmp_path):
+    job, work = facts.sales_fact_load, Folder(spark, tmp_path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for"):
+        stop_at(patch, "commits", 2, done=False)
+        job(spark, awkward_dir, work_dir=work.path)
+    for _ in range(2):
+        assert_defined_result(job(spark, awkward_dir, work_dir=work.path), job, awkward_dir)
+    sales = facts.sales_table(work)
+    month = sales.read_date(date(1995, 12, 1))
+    assert_rows(month, sales.read().where("order_month = '1995-12-01'").collect())
+    assert 0 < len(month.inputFiles()) < len(sales.read().inputFiles())
+
+
+def test_no_file_holds_an_erased_event_after_a_stop_and_a_rerun(spark, awkward_dir, tmp_path):
+    job, work = erasure.user_erasure, Folder(spark, tmp_path)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="stopped for"):
+        stop_at(patch, "commits", 1, done=True)
+        job(spark, awkward_dir, work_dir=work.path)
+    for _ in range(2):
+        assert_defined_result(left := job(spark, awkward_dir, work_dir=work.path), job, awkward_dir)
+
+    stored = [pq.read_table(path).num_rows for path in tmp_path.glob("events/**/*.parquet")]
+    erased = [row.erased_events for row in erasure.receipt_table(work).read().collect()]
+    everything = read_table(spark, awkward_dir, "activity_log").distinct().count()
+    assert sum(stored) == left.count() == everything - sum(erased) < everything
+    assert not list(Path(spark.conf.get(CHECKPOINT_SETTING)).glob("user_erasure-*/*.parquet"))
+
+
 def test_lines_can_be_loaded_again_and_in_any_order(spark, awkward_dir, tmp_path):
     work, lines = Folder(spark, tmp_path), read_table(spark, awkward_dir, "intake_lines")
     events, quarantine = intake.event_table(work), intake.quarantine_table(work)
