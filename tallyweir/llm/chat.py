@@ -42,8 +42,8 @@ def format_conversations(
     what the system turn leaves. `loss_spans` are the (start, end), in code points from 0, of the
     new assistant texts; repeated ones are masked.
 
-    A conversation that fits the `budget` is one window. Turns are never cut, so a window exceeds the
-    budget if it has a single new turn that is too long, or a system turn leaves no room at all.
+    A conversation that fits the `budget` is one window. Turns are never cut, so a window exceeds
+    the budget if its single new turn is too long, or if a system turn leaves no room at all.
 
     Null roles and texts are empty. Null turn numbers come last, and ties are ordered by role and
     text. Repeated rows are turns of their own. Rows with a null conv_id are one conversation. Other
@@ -134,7 +134,8 @@ def _deal_to_cells(placed: DataFrame) -> DataFrame:
     repeated_system = later_cells.distinct().join(
         placed.where("turn.start < 0"), F.expr("id <=> conv_id")
     )
-    return placed.selectExpr("*", f"explode({cells}) AS cell").unionByName(repeated_system.drop("id"))
+    dealt = placed.selectExpr("*", f"explode({cells}) AS cell")
+    return dealt.unionByName(repeated_system.drop("id"))
 
 
 def _windows(turns: Column) -> Column:
@@ -156,7 +157,8 @@ def _window(turns: Column, new: Column) -> Column:
     earliest = F.greatest(first["start"] - F.col("history"), last["end"] - F.col("room"))
 
     def is_repeated(turn: Column) -> Column:
-        return (turn["index"] < first["index"]) & ((turn["start"] < 0) | (turn["start"] >= earliest))
+        is_system, is_recent = turn["start"] < 0, turn["start"] >= earliest
+        return (turn["index"] < first["index"]) & (is_system | is_recent)
 
     def append(window: Column, turn: Column) -> Column:
         is_new = turn["index"] >= first["index"]

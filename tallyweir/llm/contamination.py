@@ -168,8 +168,10 @@ def _describe(
     valid &= (~is_slot).sum(axis=1) >= min(_MIN_LITERALS, width)
     rows, starts, tokens, is_slot = rows[valid], starts[valid], tokens[valid], is_slot[valid]
 
-    fields = [reading.kinds[tokens[is_slot]] == NAME, reading.values[tokens[is_slot]].view(np.int64)]
+    filled = tokens[is_slot]
+    fields = [reading.kinds[filled] == NAME, reading.values[filled].view(np.int64)]
     slots = pa.StructArray.from_arrays(fields, ["is_name", "value"])
+    slot_bounds = bounds_of(is_slot.sum(axis=1)).astype(np.int32)
     return pa.record_batch(
         {
             "id": ids.take(rows),
@@ -178,6 +180,6 @@ def _describe(
             "place": (starts - reading.bounds[rows]).astype(np.int32),
             "width": np.full(len(rows), width, np.int32),
             "tokens": np.diff(reading.bounds)[rows].astype(np.int32),
-            "slots": pa.ListArray.from_arrays(bounds_of(is_slot.sum(axis=1)).astype(np.int32), slots),
+            "slots": pa.ListArray.from_arrays(slot_bounds, slots),
         }
     )

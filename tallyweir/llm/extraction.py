@@ -25,10 +25,10 @@ _MIN_MENU_LINK_DENSITY = 0.8
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add the main `text` of the column `html`, and its length `n_chars`, without a shuffle.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left
-    out. References are decoded, white space in a block becomes one space, and blocks are joined by
-    line feeds. Null, empty and textless pages give an empty text. Every row is kept, repeated ones
-    too, and columns that have the name of a new one are replaced.
+    Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
+    left out. References are decoded, white space in a block becomes one space, and blocks are
+    joined by line feeds. Null, empty and textless pages give an empty text. Every row is kept,
+    repeated ones too, and columns that have the name of a new one are replaced.
     """
 
     @F.arrow_udf("string")

@@ -1,4 +1,4 @@
-"""Order MinHash fingerprints (Marcais, DeBlasio, Pandey and Kingsford, 2019), in built-in functions.
+"""Order MinHash fingerprints (Marcais, DeBlasio, Pandey and Kingsford, 2019) as a column.
 
 A plain MinHash sees only a set of k-mers. Here each k-mer is numbered by its occurrence, so
 repetition counts, and the few least ones are listed in the order of the text, so rearrangement

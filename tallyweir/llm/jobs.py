@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import or_empty
+from tallyweir.llm.chat import format_conversations
 from tallyweir.llm.contamination import flag_contaminated
 from tallyweir.llm.corpus import distinct_documents, read_corpus
 from tallyweir.llm.extraction import extract_text
+from tallyweir.llm.fingerprints import fingerprint
 from tallyweir.llm.languages import fit_languages, identify_languages
 from tallyweir.llm.near_duplicates import near_duplicate_groups
-from tallyweir.llm.packing import pack_documents
+from tallyweir.llm.packing import assemble_sequences, pack_documents
 from tallyweir.llm.quality import classify_quality
 from tallyweir.llm.repeats import join_spans, repeated_spans, without_spans
 
@@ -30,10 +32,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(read_corpus(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Order MinHash fingerprint of each document."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
     docs = distinct_documents(read_corpus(spark, data_dir, "documents"))
-    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
+    removed = F.expr("aggregate(spans, 0, (total, span) -> total + span.end - span.start)")
     return join_spans(docs, repeated_spans(docs)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
@@ -48,12 +56,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_corpus(spark, data_dir, "documents")).drop("ids")
 
 
+def packed_sequences(
+    spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None, capacity: int = 2048
+) -> DataFrame:
+    """The training sequences themselves, with their token ids and their documents."""
+    docs = read_corpus(spark, data_dir, "documents")
+    return assemble_sequences(pack_documents(docs, tokenizer_file, capacity=capacity))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other parameters."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
     return flag_contaminated(docs, benchmark)
 
 
+def chat_windows(
+    spark: SparkSession, data_dir: str, *, budget: int = 2048, history: int = 512
+) -> DataFrame:
+    """The conversations as formatted windows with their loss masks."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return format_conversations(turns, budget=budget, history=history)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, learned from all but a held-out quarter of the documents."""
     docs = read_corpus(spark, data_dir, "documents")

@@ -31,6 +31,7 @@ _NGRAM_SIZES = (1, 3, 4, 5)
 _SMOOTHING = 0.1
 # No word rules a language out: names, loans and typing errors occur in all of them.
 _LEAST_RELATIVE_LIKELIHOOD = 1e-6
+_MAX_HELD_LANGUAGES = 32
 _CHUNK_BYTES = 2 << 20
 _CHUNK_BYTES_TIMES_LANGUAGES = 16 << 20
 # 2 ** 64 over the golden ratio, for multiplicative hashing.
@@ -51,7 +52,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     Rows with a null lang or without a letter teach nothing, and repeated rows count each time.
     """
-    rows = labelled.where("lang IS NOT NULL").select(F.make_valid_utf8("text").alias("text"), "lang")
+    rows = labelled.where("lang IS NOT NULL").selectExpr("make_valid_utf8(text) AS text", "lang")
     if rows.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
     counted = rows.mapInArrow(_count_ngrams, "lang string, bucket int, n bigint")
@@ -92,7 +93,8 @@ def _word_counts(text: pa.Array, groups: np.ndarray) -> tuple[pa.Array, np.ndarr
     """The distinct words in lower case, and (group, word, count) for those that have a letter."""
     words = bare_words(as_texts(text))
     size = max(len(words.distinct), 1)
-    keys, counts = np.unique(groups[owners_of(words.bounds)] * size + words.codes, return_counts=True)
+    keys = groups[owners_of(words.bounds)] * size + words.codes
+    keys, counts = np.unique(keys, return_counts=True)
     groups, codes = np.divmod(keys, size)
     has_letter = np.array(pc.utf8_is_alpha(words.distinct))
     others = np.flatnonzero(~has_letter)
@@ -120,18 +122,23 @@ def _ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count_ngrams(batches: Batches) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS))
+    totals = defaultdict(lambda: np.zeros(1 << _BUCKET_BITS, np.int64))
     for chunk in chunks(batches, _CHUNK_BYTES):
         langs = chunk["lang"].dictionary_encode()
-        words, groups, codes, counts = _word_counts(chunk["text"], np.array(langs.indices, np.int64))
+        numbers = np.array(langs.indices, np.int64)
+        words, groups, codes, counts = _word_counts(chunk["text"], numbers)
         for group, lang in enumerate(langs.dictionary.to_pylist()):
             own = groups == group
             for buckets, bounds in _ngrams(words.take(codes[own])):
-                np.add.at(totals[lang], buckets, np.repeat(counts[own], np.diff(bounds)).astype(float))
-    for lang, total in totals.items():
-        used = np.flatnonzero(total).astype(np.int32)
-        columns = [pa.repeat(lang, len(used)), used, total[used].astype(np.int64)]
-        yield pa.record_batch(columns, ["lang", "bucket", "n"])
+                np.add.at(totals[lang], buckets, np.repeat(counts[own], np.diff(bounds)))
+            if len(totals) > _MAX_HELD_LANGUAGES:
+                yield _count_rows(*totals.popitem())
+    yield from (_count_rows(lang, total) for lang, total in totals.items())
+
+
+def _count_rows(lang: str, total: np.ndarray) -> pa.RecordBatch:
+    used = np.flatnonzero(total).astype(np.int32)
+    return pa.record_batch({"lang": pa.repeat(lang, len(used)), "bucket": used, "n": total[used]})
 
 
 def _likelihoods(words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:

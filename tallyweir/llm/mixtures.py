@@ -29,7 +29,7 @@ def sparse_mixtures(
 
     while len(growing):
         rows, own_bounds = _rows_of(growing, bounds)
-        mixed = np.einsum("ij,ij->i", likelihoods[rows], proportions[growing][owners_of(own_bounds)])
+        mixed = _mix(likelihoods[rows], own_bounds, proportions[growing])
         # No mixture with a newcomer beats giving it just the words that it explains better.
         better = np.maximum(logs[rows] - np.log(mixed)[:, None], 0) * counts[rows, None]
         promise = np.add.reduceat(better, own_bounds[:-1]) * (proportions[growing] == 0)
@@ -66,10 +66,14 @@ def maximize(
         moved = np.abs(updated - proportions[moving]).max(axis=1) > _TOLERANCE
         proportions[moving] = updated
         moving = moving[moved]
-    mixed = np.einsum("ij,ij->i", likelihoods, proportions[owners_of(bounds)])
+    mixed = _mix(likelihoods, bounds, proportions)
     return proportions, np.add.reduceat(np.log(mixed) * counts, bounds[:-1], dtype=float)
 
 
+def _mix(likelihoods: np.ndarray, bounds: np.ndarray, proportions: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", likelihoods, proportions[owners_of(bounds)])
+
+
 def _rows_of(documents: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(bounds)[documents]
     return ranges(bounds[documents], lengths), bounds_of(lengths)

@@ -126,7 +126,8 @@ def read_blocks(page: str) -> list[Block]:
             continue
         while tag in _ENDED_BY.get(container().tag, ()):
             close(container().tag)
-        if tag and tag not in _UNTRACKED and (tag in _BLOCKS or not match[4].endswith(('"/', " /"))):
+        closes_itself = tag not in _BLOCKS and match[0].endswith(('"/>', " />", f"{tag}/>"))
+        if tag and tag not in _UNTRACKED and not closes_itself:
             top, parent = stack[-1], container()
             doubt = max(top.doubt, _doubt(tag, match[4], open_tags["article"] > 0))
             if doubt == SUSPECT and tag in ARTICLES:

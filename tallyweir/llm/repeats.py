@@ -87,7 +87,7 @@ def remove_repeats(docs: DataFrame, *, min_bytes: int = 400) -> DataFrame:
 
 
 def join_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add each document's `spans`, or null. They grow with the corpus, so they are not broadcast."""
+    """Add each document's `spans`, or null. They grow with the corpus and are not broadcast."""
     return docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
 
 

@@ -73,7 +73,8 @@ def read_texts(texts: Texts) -> tuple[Reading, Reading]:
     is_unit = among([*UNITS, *(f"{unit}s" for unit in UNITS)])[words.codes]
     kinds[1:][is_unit[1:] & (kinds[:-1] == NUMBER) & continues_text[1:-1]] = UNIT
 
-    pairs = np.flatnonzero((kinds[:-1] == kinds[1:]) & (kinds[1:] != LITERAL) & continues_text[1:-1])
+    same_slot_kind = (kinds[:-1] == kinds[1:]) & (kinds[1:] != LITERAL)
+    pairs = np.flatnonzero(same_slot_kind & continues_text[1:-1])
     gaps = words.ends[pairs]
     absorbed = pairs[(words.starts[pairs + 1] == gaps + 1) & (texts.data[gaps] == ord(" "))]
     bounds = words.bounds - np.searchsorted(absorbed, words.bounds)

@@ -1,4 +1,4 @@
-"""Judging URLs by rules and by a logistic regression on character n-grams, in built-in functions."""
+"""Judging URLs by rules and a logistic regression on character n-grams, in built-in functions."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -48,7 +48,7 @@ def fit_url_model(
     """Learn from `labelled` (url, blocked) with `passes` aggregations over all of its rows.
 
     The loss is the mean logistic loss plus `penalty` times half the squared weights. Rows without
-    a label are left out and repeated rows count each time. No rows give a model that blocks nothing.
+    a label are left out and repeated rows count each time. Without rows, nothing is blocked.
     """
     features = _features(url_host("url"), url_path("url"), buckets).alias("features")
     examples = labelled.where("blocked IS NOT NULL").select(features, F.col("blocked").cast("int"))

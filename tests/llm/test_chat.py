@@ -21,8 +21,9 @@ def conversations(spark, rows):
 
 
 def read_back(windows):
+    text = F.col("text")
     found = windows.withColumns(
-        {"turns": parse_turns(F.col("text")), "loss": masked_text(F.col("text"), F.col("loss_spans"))}
+        {"turns": parse_turns(text), "loss": masked_text(text, F.col("loss_spans"))}
     )
     by_conversation = defaultdict(list)
     for window in sorted(found.collect(), key=lambda window: window.first_turn):
@@ -41,7 +42,8 @@ def test_escaping_hides_all_control_strings_and_can_be_undone(spark):
 
 
 def test_a_worked_example(spark):
-    said = [("system", "S"), ("user", "q1"), ("assistant", "a1"), ("user", "q2"), ("assistant", "a2")]
+    said = [("system", "S"), ("user", "q1"), ("assistant", "a1")]
+    said += [("user", "q2"), ("assistant", "a2")]
     windows = format_conversations(
         conversations(spark, [(1, turn, *row) for turn, row in enumerate(said)]),
         budget=20,
@@ -91,7 +93,7 @@ def test_windows_of_random_conversations_one_of_them_huge(spark, budget, history
 
 
 def test_odd_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2]
     rows += [(1, -4, None, None), (None, 0, "system", "S"), (None, 1, "user", LONG_TEXT)]
     rows += [(None, 2, "assistant", None)]
     found = read_back(format_conversations(conversations(spark, rows)))

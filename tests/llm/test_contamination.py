@@ -36,7 +36,8 @@ def test_copies_and_consistent_variants_are_found(spark):
     }
     draw = random.Random(0)
     texts = {key: f"{prose(draw, 30)}: {text} {prose(draw, 30)}" for key, text in passages.items()}
-    matches = benchmark_matches(documents(spark, texts), benchmark(spark, (1, QUESTION), (2, SHORT)))
+    items = benchmark(spark, (1, QUESTION), (2, SHORT))
+    matches = benchmark_matches(documents(spark, texts), items)
     expected = [(1, 1, True, 1.0), (2, 1, True, 1.0), (3, 1, False, 1.0), (4, 1, True, 13 / 30)]
     assert_rows(matches, [*expected, (5, 2, True, 1.0)])
 
@@ -58,7 +59,7 @@ def test_given_documents(spark, given_dir):
 
 
 def test_odd_rows(spark):
-    items = [(9, QUESTION), (8, QUESTION), (8, QUESTION), (None, SHORT), (1, None), (2, "said twice")]
+    items = [(9, QUESTION), *[(8, QUESTION)] * 2, (None, SHORT), (1, None), (2, "said twice")]
     docs = documents(spark, [*ODD_ROWS, (7, f"{LONG_TEXT} {QUESTION}"), (8, SHORT)])
     expected = [(doc_id, False, 0, None, None, None) for doc_id in ODD_DOCUMENTS]
     expected += [(7, True, 1, 8, True, 1.0), (8, True, 1, None, True, 1.0)]
@@ -67,4 +68,5 @@ def test_odd_rows(spark):
 
 def test_no_documents_or_no_items(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, (1, QUESTION))).isEmpty()
-    assert not flag_contaminated(documents(spark, {1: SHORT}), benchmark(spark)).first().contaminated
+    (verdict,) = flag_contaminated(documents(spark, {1: SHORT}), benchmark(spark)).collect()
+    assert not verdict.contaminated

@@ -15,7 +15,7 @@ from tests.support import assert_rows, frame
 ONE = "The river rose overnight, covered the meadows, and reached the first houses by dawn."
 TWO = "Neighbours carried sandbags, cooked soup, and waited."
 CHATTER = "Well, I think, honestly, that this, too, was foreseeable, and I said so, twice. " * 9
-LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, number {n}</a>' for n in range(9))
+LINKS = "".join(f'<li><a href="/{n}">A story, with a long title, no. {n}</a>' for n in range(9))
 STORY = f"<p>{ONE}</p><p>{TWO}</p>"
 
 
@@ -29,12 +29,13 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p>"
         f'<div id="x">{STORY}</div><div class="user-comments"><p>{CHATTER}</p></div>',
         f'<main><p>{ONE}</p><div class="ad">Buy</div><aside>{CHATTER}</aside><p>{TWO}</p></main>',
         f"<article>{STORY}<form><label>Your mail</label><input></form></article><p>Imprint</p>",
-        f"<div><section><p>{ONE}</p></section><section><p>{TWO}</p></section></div><ul>{LINKS}</ul>",
+        f"<div><section><p>{ONE}</section><section><p>{TWO}</section></div><ul>{LINKS}</ul>",
         f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}</table>",
-        f'<script>x = "</p><p>no";</script><!-- <p>no</p> --><style>p{{}}</style><title>t</title>{STORY}',
+        f'<script>x = "</p><p>no";</script><!-- <p>no</p> -->{STORY}',
+        f"<head><style>p {{}}</style><title>t</title>{STORY}",
         f'<p title="a > b">{ONE}</p><p hidden>no</p><p>{TWO}<span class="share">Share</span></p>',
         f'<div class="has-sidebar"><article>{STORY}</article><div class="sidebar">More</div></div>',
-        f'<p>Hi</p><div class="with-sidebar"><article>{STORY}<div class="ad">Buy</div></article></div>',
+        f'<p>Hi</p><div class="with-sidebar"><article>{STORY}<p class="ad">Buy</article></div>',
         f'<form><div class="menu">Home</div><div>{STORY}</div></form>',
         f'<div>{STORY}</div><div id="comments"><article><p>{CHATTER}</p></article></div>',
         f"<div>{STORY}<ul>{LINKS}</ul></div>",
@@ -45,8 +46,8 @@ def test_only_the_article_is_kept(page):
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><h1> Fish &amp;amp;\n chips</h1>loose <i>te</i>xt<p>1 < 2<br>&#x41;&#66;&nbsp;
-        <a href=x>link</a></p><ul><li>a<li><p>b</ul><p><a href=y>Source</a></p>end"""
+    page = """<article><h1> Fish &amp;amp;\n chips</h1>loose <i>te</i>xt<p>1 < 2<br>&#x41;&#66;
+        &nbsp;<a href=x>link</a></p><ul><li>a<li><p>b</ul><p><a href=y>Source</a></p>end"""
     assert main_text(page) == "Fish &amp; chips\nloose text\n1 < 2 AB link\na\nb\nSource\nend"
 
 

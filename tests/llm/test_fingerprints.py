@@ -59,8 +59,8 @@ def test_likeness_falls_with_edits_rearrangement_and_repetition(spark):
     compared = frame(spark, "one string, other string", pairs).select(
         fingerprint("one").alias("one"), fingerprint("other").alias("other")
     )
-    scores = [score for (score,) in compared.select(likeness(F.col("one"), F.col("other"))).collect()]
-    same, light, medium, heavy, unrelated, swapped, tripled = scores
+    scores = compared.select(likeness(F.col("one"), F.col("other"))).collect()
+    same, light, medium, heavy, unrelated, swapped, tripled = (score for (score,) in scores)
     assert 1 == same > light > medium > heavy > unrelated == 0
     # Both have nearly the same set of k-mers as the text itself.
     assert 0.3 < swapped < 0.7 and tripled < 0.3

@@ -25,7 +25,7 @@ def write_corpus(spark, folder, texts, trusted=(), items=()):
 def test_each_planted_fault_is_removed_and_nothing_else(spark, tmp_path):
     draw = random.Random(0)
     clean = {doc_id: prose(draw, 150) for doc_id in range(120)}
-    passage, item, before, after = prose(draw, 51), prose(draw, 30), prose(draw, 90), prose(draw, 90)
+    passage, item, before, after = (prose(draw, count) for count in (51, 30, 90, 90))
     planted = {
         200: " ".join(f"{word.upper()}!!" for word in prose(draw, 80).split()),
         201: "tane " * 200,

@@ -37,7 +37,8 @@ class Textbook:
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / (FIRST_WORD + len(self.known))
+        uniform = 1 / (FIRST_WORD + len(self.known))
+        lower = self.probability(context[1:], word) if context else uniform
         seen, discounts = self.followers.get(context), self.discounts[len(context)]
         if not seen:
             return lower
@@ -78,8 +79,8 @@ def test_perplexity_is_that_of_the_textbook_for_any_sharding(spark, partitions):
 def test_labelled_junk_goes_and_prose_that_the_model_never_saw_stays(spark, given_dir):
     trusted = jobs.trusted_ids(spark, given_dir).where("doc_id % 2 = 0")
     verdicts = classify_quality(read_corpus(spark, given_dir, "documents"), trusted)
-    unseen = verdicts.join(read_corpus(spark, given_dir, "labels"), "doc_id").where("doc_id % 2 = 1")
-    kept = unseen.toPandas().groupby("quality").kept.mean()
+    unseen = read_corpus(spark, given_dir, "labels").where("doc_id % 2 = 1")
+    kept = verdicts.join(unseen, "doc_id").toPandas().groupby("quality").kept.mean()
     assert kept[1] >= 0.98 and kept[0] <= 0.15
 
 
