@@ -16,8 +16,10 @@ from tallyweir.llm.page_tree import ARTICLES, CONTENT, Block, Element, read_bloc
 # Elements that can hold an article. Lists, quotations and the like only ever hold part of one.
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _GROUPS = _CONTAINERS | {"dl", "ol", "table", "ul"}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SHARES_BY_DISTANCE = (1, 1 / 2, 1 / 3, 1 / 6)
 _SIBLING_SHARE = 0.2
+_MAX_LABEL_LENGTH = 80
 _MAX_PROSE_LINK_DENSITY = 0.25
 _MIN_MENU_LINK_DENSITY = 0.8
 
@@ -46,27 +48,18 @@ def main_text(page: str) -> str:
         return ""
 
     elements = _parents_first(blocks)
-    containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
-    for element in elements:
-        own = (element,) if element.tag in _CONTAINERS else ()
-        containers[element] = own + containers[element.parent][: len(_SHARES_BY_DISTANCE)]
-
-    points, length, linked = Counter(), Counter(), Counter()
-    for block in blocks:
-        length[block.owner] += len(block.text)
-        linked[block.owner] += block.linked
-        earned = sum(map(block.text.count, ",，、،")) + len(block.text) / 50
-        for ancestor, share in zip(containers[block.owner], _SHARES_BY_DISTANCE):
-            points[ancestor] += share * earned
-    for element in reversed(elements):
-        length[element.parent] += length[element]
-        linked[element.parent] += linked[element]
+    points, length, linked = _tally(blocks, elements)
+    finished = {
+        block.owner
+        for block in blocks
+        if block.owner.tag in _HEADINGS or block.text.endswith(tuple(".!?。"))
+    }
 
     def link_density(element: Element) -> float:
         return linked[element] / length[element]
 
     def score(element: Element) -> float:
-        return (2 if element.tag in ARTICLES else 1) * points[element] * (1 - link_density(element))
+        return element.emphasis * points[element] * (1 - link_density(element))
 
     def belongs(element: Element) -> bool:
         density = link_density(element)
@@ -75,7 +68,8 @@ def main_text(page: str) -> str:
             return False
         if element.parent is best.parent and best.tag not in ARTICLES:
             is_prose = element.tag not in _CONTAINERS and density <= _MAX_PROSE_LINK_DENSITY
-            return is_prose or score(element) > _SIBLING_SHARE * score(best)
+            is_whole = element in finished or length[element] > _MAX_LABEL_LENGTH
+            return (is_prose and is_whole) or score(element) > _SIBLING_SHARE * score(best)
         return element.parent in kept
 
     best = max(points, key=score)
@@ -85,6 +79,26 @@ def main_text(page: str) -> str:
     return "\n".join(block.text for block in blocks if block.owner in kept) if score(best) else ""
 
 
+def _tally(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Counter, Counter]:
+    """Per element, its points, the length of all text in it, and that of its links."""
+    containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
+    for element in elements:
+        own = (element,) if element.tag in _CONTAINERS else ()
+        containers[element] = own + containers[element.parent][: len(_SHARES_BY_DISTANCE)]
+
+    points, length, linked = Counter(), Counter(), Counter()
+    for block in blocks:
+        length[block.owner] += len(block.text)
+        linked[block.owner] += block.linked
+        earned = sum(map(block.text.count, ",，、،")) + len(block.text) / 50
+        for ancestor, share in zip(containers[block.owner], _SHARES_BY_DISTANCE):
+            points[ancestor] += share * earned
+    for element in reversed(elements):
+        length[element.parent] += length[element]
+        linked[element.parent] += linked[element]
+    return points, length, linked
+
+
 def _candidates(blocks: list[Block]) -> list[Block]:
     """The blocks above suspicion or, on a page that is one big form or the like, its paragraphs."""
     paragraphs = [block for block in blocks if block.owner.tag == "p"]

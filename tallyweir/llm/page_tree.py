@@ -35,6 +35,8 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset(
     "ad ads banner footer header masthead menu modal nav navbar navigation sidebar widget".split()
 )
+# Words that name the article.
+_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Elements whose end tag may be left out, with the start tags that end them.
 _ENDED_BY = {
     "p": _BLOCKS,
@@ -67,13 +69,14 @@ class Element:
     tag: str
     parent: "Element | None" = None
     doubt: int = CONTENT
+    emphasis: int = 1
     is_link: bool = False
     depth: int = 0
 
 
 @dataclass
 class Block:
-    """A run of text between block tags, the element that holds it, and its length in links."""
+    """A run of text between block tags or line breaks, its element, and its length in links."""
 
     owner: Element
     text: str
@@ -116,9 +119,7 @@ def read_blocks(page: str) -> list[Block]:
         add_text(page[position : match.start()])
         position = match.end()
         tag = (match[3] or "").lower()
-        if tag == "br":
-            add_text(" ")
-        elif tag in _BLOCKS:
+        if tag in _BLOCKS or tag == "br":
             end_block()
         if match[2]:
             if tag in _BLOCKS or stack[-1].tag not in _BLOCKS:
@@ -129,10 +130,12 @@ def read_blocks(page: str) -> list[Block]:
         closes_itself = tag not in _BLOCKS and match[0].endswith(('"/>', " />", f"{tag}/>"))
         if tag and tag not in _UNTRACKED and not closes_itself:
             top, parent = stack[-1], container()
-            doubt = max(top.doubt, _doubt(tag, match[4], open_tags["article"] > 0))
+            doubt, emphasis = _judge(tag, match[4], any(map(open_tags.get, ARTICLES)))
+            doubt = max(doubt, top.doubt)
             if doubt == SUSPECT and tag in ARTICLES:
                 doubt = CONTENT
-            stack.append(Element(tag, parent, doubt, top.is_link or tag == "a", parent.depth + 1))
+            is_link = top.is_link or tag == "a"
+            stack.append(Element(tag, parent, doubt, emphasis, is_link, parent.depth + 1))
             open_tags[tag] += 1
     add_text(page[position:])
     end_block()
@@ -146,19 +149,16 @@ def _decode(raw: str) -> str:
     return html.unescape(raw)
 
 
-def _doubt(tag: str, attributes: str, in_article: bool) -> int:
-    if tag == "header" and not in_article:
-        return FURNITURE
-    if tag in _FURNITURE:
-        return SUSPECT if tag == "form" else FURNITURE
-    if not attributes:
-        return CONTENT
+def _judge(tag: str, attributes: str, in_article: bool) -> tuple[int, int]:
+    """How much an element looks like furniture, and the factor for its points."""
+    if tag in _FURNITURE or (tag == "header" and not in_article):
+        return SUSPECT if tag == "form" else FURNITURE, 1
     values = {name: "".join(forms) for name, *forms in _ATTRIBUTE.findall(attributes.lower())}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or values.get("role") in _FURNITURE:
-        return FURNITURE
     words = re.findall("[a-z]+", f"{values.get('class', '')} {values.get('id', '')}")
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # An article's later classes list its topics and features.
-    if not _FURNITURE_WORDS.isdisjoint(words[:1] if tag in ARTICLES else words):
-        return FURNITURE
-    return CONTENT if _LAYOUT_WORDS.isdisjoint(words) else SUSPECT
+    is_named = not _FURNITURE_WORDS.isdisjoint(words[:1] if tag in ARTICLES else words)
+    if is_hidden or is_named or values.get("role") in _FURNITURE:
+        return FURNITURE, 1
+    emphasis = 4 if tag in ARTICLES else 1 if _ARTICLE_WORDS.isdisjoint(words) else 2
+    return CONTENT if _LAYOUT_WORDS.isdisjoint(words) else SUSPECT, emphasis

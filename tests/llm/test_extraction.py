@@ -39,6 +39,7 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p>"
         f'<form><div class="menu">Home</div><div>{STORY}</div></form>',
         f'<div>{STORY}</div><div id="comments"><article><p>{CHATTER}</p></article></div>',
         f"<div>{STORY}<ul>{LINKS}</ul></div>",
+        f'<p>Sign in</p><div class="post"><p>{ONE}</p></div><p>{TWO}</p><p>Imprint</p>',
     ],
 )
 def test_only_the_article_is_kept(page):
@@ -48,7 +49,7 @@ def test_only_the_article_is_kept(page):
 def test_blocks_references_and_white_space():
     page = """<article><h1> Fish &amp;amp;\n chips</h1>loose <i>te</i>xt<p>1 < 2<br>&#x41;&#66;
         &nbsp;<a href=x>link</a></p><ul><li>a<li><p>b</ul><p><a href=y>Source</a></p>end"""
-    assert main_text(page) == "Fish &amp; chips\nloose text\n1 < 2 AB link\na\nb\nSource\nend"
+    assert main_text(page) == "Fish &amp; chips\nloose text\n1 < 2\nAB link\na\nb\nSource\nend"
 
 
 def test_of_equal_articles_the_first_wins():
