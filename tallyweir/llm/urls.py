@@ -43,7 +43,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def fit_url_model(
-    labelled: DataFrame, *, buckets: int = 1 << 15, penalty: float = 1e-4, passes: int = 12
+    labelled: DataFrame, *, buckets: int = 1 << 15, penalty: float = 1e-4, passes: int = 20
 ) -> UrlModel:
     """Learn from `labelled` (url, blocked) with `passes` aggregations over all of its rows.
 
@@ -55,19 +55,9 @@ def fit_url_model(
     with Scratch("url-examples") as scratch:
         examples = scratch.keep(examples)
         count = max(examples.count(), 1)
-        # The intercept is one more feature, of size 1.
-        terms = F.explode(F.array_append("features", buckets)).alias("bucket")
-        size = F.when(F.col("bucket") < buckets, F.col("size")).otherwise(1.0)
-        scale = _scale(F.col("features")).alias("size")
 
         def gradient(point: np.ndarray) -> np.ndarray:
-            model = UrlModel(point[:-1].tolist(), float(point[-1]))
-            error = _probability(F.col("features"), model) - F.col("blocked")
-            errors = examples.select("features", scale, error.alias("error")).select("*", terms)
-            slope = penalty * point
-            for bucket, total in errors.groupBy("bucket").agg(F.sum(size * errors.error)).collect():
-                slope[bucket] += total / count
-            return slope
+            return _summed_gradient(examples, point) / count + penalty * point
 
         point = _minimize(gradient, np.zeros(buckets + 1), passes)
     return UrlModel(point[:-1].round(4).tolist(), float(point[-1]))
@@ -133,6 +123,25 @@ def _probability(features: Column, model: UrlModel) -> Column:
     return 1 / (1 + F.exp(-(total * _scale(features) + model.intercept)))
 
 
+def _summed_gradient(examples: DataFrame, point: np.ndarray) -> np.ndarray:
+    """The gradient of the examples' total loss. The last coordinate is the intercept's."""
+    model, features = UrlModel(point[:-1].tolist(), float(point[-1])), F.col("features")
+    errors = examples.select(
+        "features",
+        _scale(features).alias("scale"),
+        (_probability(features, model) - F.col("blocked")).alias("error"),
+    )
+    sums = (
+        errors.selectExpr("error", "scale", "explode(array_append(features, -1)) AS bucket")
+        .groupBy("bucket")
+        .agg(F.expr("sum(if(bucket < 0, error, error * scale)) AS total"))
+    )
+    (totals,) = sums.selectExpr("map_from_entries(collect_list(struct(bucket, total)))").first()
+    gradient = np.zeros_like(point)
+    gradient[list(totals)] = list(totals.values())
+    return gradient
+
+
 def _minimize(
     gradient: Callable[[np.ndarray], np.ndarray], point: np.ndarray, passes: int
 ) -> np.ndarray:
