@@ -221,3 +221,164 @@ def test_top_lines_per_part(run):
     items = table("l_orderkey l_extendedprice l_partkey", *((*row, 1) for row in prices))
     best = run("top_lines_per_part", lineitem=items)
     assert_rows(best.select("place", "l_orderkey"), [(1, 9), (2, 4), (3, 4)])
+
+
+def test_activity_audit(run):
+    events = log(
+        "event_time user_id event_type amount latency_ms",
+        (None, None, None, None, None),
+        (at(microseconds=1), 1, " Purchase", None, -1),
+        (at(days=-1), 2, "purchase", 0, 0),
+        (at(days=-1, microseconds=-1), 3, "", None, 5),
+    )
+    known = {"user_profiles": table("user_id", (1,)), "profile_updates": table("user_id", (2,))}
+    expected = [(day(0), 5, 4, 1, 1, 1, 1, 1, 2, 1, 1)]
+    assert_rows(run("activity_audit", activity_log=events, **known), expected)
+
+
+def test_lateness_profile(run):
+    events = log(
+        "received_at event_time",
+        (at(), at()),
+        (at(), at(days=-9)),
+        (at(), at(days=1)),
+        (at(seconds=1), at(seconds=-60)),
+        (at(seconds=1), at(seconds=-600, microseconds=-1)),
+    )
+    expected = [(60, 4, 1), (600, 4, 1), (3600, 4, 0), (86400, 4, 0), (259200, 4, 0)]
+    assert_rows(run("lateness_profile", activity_log=events), expected)
+
+
+def test_revenue_by_plan_in_force(run):
+    purchases = ((1, at(hours=hour), "purchase", 2**hour) for hour in range(4))
+    revenue = run(
+        "revenue_by_plan_in_force",
+        activity_log=log("user_id event_time event_type amount", *purchases),
+        user_profiles=table("user_id plan_id updated_at", (1, 1, at(hours=1))),
+        profile_updates=table(
+            "update_id user_id changed_at change_kind plan_id",
+            (1, 1, at(), "upsert", 9),
+            (3, 1, at(hours=2), "upsert", 2),
+            (2, 1, at(hours=2), "upsert", 9),
+            (4, 1, at(hours=3), "delete", 9),
+        ),
+        service_plans=table("plan_id plan_name", (1, "Small")),
+    )
+    expected = [(None, None, 2, 9), (1, "Small", 1, 2), (2, None, 1, 4)]
+    assert_rows(revenue, [(day(0), *row) for row in expected])
+
+
+def test_invitation_roots(run):
+    invitations = [(1, None), (2, 1), (3, 2), (4, 99), (5, 5), (6, 5)]
+    roots = run("invitation_roots", user_profiles=table("user_id invited_by", *invitations))
+    cyclic = [(5, None, None), (6, None, None)]
+    assert_rows(roots, [(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 4, 0), *cyclic])
+
+
+def test_linked_user_groups(run):
+    logins = [(3, 10), (2, 10), (2, 11), (1, 11), (4, None), (5, None), (None, 11), (None, 12)]
+    groups = run("linked_user_groups", activity_log=log("user_id device_id", *logins, (5, 12)))
+    assert_rows(groups, [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 4, 1), (5, 5, 1)])
+
+
+def test_funnel_and_retention(run):
+    events = log(
+        "user_id event_time event_type",
+        *[(user, at(), "view") for user in (1, 2, 3)],
+        *[(1, at(days=6), "click"), (1, at(days=7), "purchase")],
+        *[(2, at(days=7), "click"), (2, at(days=7), "purchase")],
+        (2, at(days=7, microseconds=1), "purchase"),
+        *[(3, at(), "click"), (3, at(days=14), "purchase"), (4, at(microseconds=-1), "click")],
+    )
+    assert_rows(run("purchase_funnel", activity_log=events), [(day(0), 3, 2, 1)])
+    expected = [(day(0), 0, 3, 3), (day(0), 1, 2, 3), (day(0), 2, 1, 3), (day(-7), 0, 1, 1)]
+    assert_rows(run("weekly_retention", activity_log=events), expected)
+
+
+MIXED = log(
+    "user_id event_time event_type page_path amount latency_ms",
+    (1, at(), "view", "//Catalog/12/?a=/b", None, 100),
+    (1, at(), " VIEW ", None, -3, 200),
+    (1, at(minutes=15), "error", "/catalog/7#x", None, -1),
+    (None, at(minutes=15, microseconds=-1), "", "", 2, 0),
+    (1, None, None, "/catalog/7#x", None, 50),
+)
+
+
+def test_last_view_and_smoothed_latency(run):
+    matches = run("last_view_before_event", activity_log=MIXED).drop("user_id", "event_time")
+    assert_rows(matches, [(2, 1, at(), None), *((i, None, None, None) for i in (0, 1, 3, 4))])
+    expected = [(0, 1, 100, 100.0), (1, 1, 200, 120.0)]
+    assert_rows(run("smoothed_latency", activity_log=MIXED), expected)
+
+
+def test_event_counts(run):
+    counts = {"view": 2, "click": 0, "purchase": 0, "signup": 0, "error": 1, "other": 1}
+    assert_rows(run("event_counts_wide", activity_log=MIXED), [(1, *counts.values())])
+    assert_rows(run("event_counts_long", activity_log=MIXED), [(1, *row) for row in counts.items()])
+
+
+def test_activity_by_day_window_and_route(run):
+    days = [("view", 2, 1, -3, 150.0), ("error", 1, 1, 0, None), ("", 1, 0, 2, 0.0)]
+    assert_rows(run("daily_activity", activity_log=MIXED), [(day(0), *row) for row in days])
+    windows = [(at(minutes=start), 4, 1, 1) for start in (-30, -15, 0)]
+    windows += [(at(minutes=-45), 3, 0, 1), (at(minutes=15), 1, 1, 1)]
+    assert_rows(run("sliding_activity", activity_log=MIXED), windows)
+    assert_rows(run("route_traffic", activity_log=MIXED), [("/catalog/:id", 3, 2), ("/", 1, 1)])
+
+
+def test_activity_cube(run):
+    cube = run(
+        "activity_cube",
+        activity_log=log("user_id event_type", (1, "View"), (None, "view")),
+        user_profiles=table("user_id market plan_id", (1, "North", 9)),
+    )
+    markets = [("North", 1, 1), (None, 1, 0)]
+    expected = [
+        (level, market, None, None if level % 2 else "view", events, users)
+        for level in range(8)
+        for market, events, users in (markets if level < 4 else [(None, 2, 1)])
+    ]
+    assert_rows(cube, expected)
+
+
+SHOP = {
+    "region": table("r_regionkey r_name", (0, "R")),
+    "nation": table("n_nationkey n_name n_regionkey", (0, "N", 0)),
+    "supplier": table("s_suppkey s_nationkey", (1, 0)),
+    "customer": table(
+        "c_custkey c_nationkey c_acctbal c_mktsegment", (1, 0, None, "A"), (2, 9, math.nan, None)
+    ),
+    "orders": table(
+        "o_orderkey o_custkey o_orderdate o_totalprice",
+        (2, 1, datetime(1995, 12, 31, 23), None),
+        (1, 1, datetime(1995, 12, 31, 23), 5.0),
+        (3, 1, datetime(1996, 1, 1), math.nan),
+        (4, 2, None, 1.0),
+    ),
+    "lineitem": table(
+        "l_orderkey l_suppkey l_quantity l_extendedprice l_discount l_returnflag l_shipdate",
+        *[(1, 1, 2.0, 8.0, 0.5, "R", datetime(1998, 9, 2))] * 2,
+        (2, None, math.nan, 3.0, None, "r", datetime(1998, 9, 1)),
+        (2, 9, 1.0, 3.0, 0.0, None, datetime(1998, 9, 2, microsecond=1)),
+        (4, 1, 1.0, 3.0, 0.0, "R ", None),
+    ),
+}
+
+
+def test_customer_reports(run):
+    known = [(3, "R", "N", "A"), (2, "R", "N", None), (1, "R", None, None)]
+    subtotals = [(level, None, None, None, 1 if level else 2, math.nan) for level in range(4)]
+    assert_rows(run("balance_subtotals", **SHOP), [*subtotals, *((*row, 1, None) for row in known)])
+    running = [(1, 1, 1, 5.0, None, None), (2, 1, 2, 5.0, 1, 0), (3, 1, 3, math.nan, 2, 1)]
+    assert_rows(run("customer_running_totals", **SHOP), running)
+    years = [("A", 1995, 0, 1, 0, 1), ("A", 1996, 1, 0, 0, 1), ("A", 1997, 0, 0, 1, 1)]
+    assert_rows(run("customer_year_overlap", **SHOP), years)
+
+
+def test_order_reports(run):
+    assert_rows(run("orders_without_lines", **SHOP), [(3, 1, datetime(1996, 1, 1), math.nan)])
+    assert_rows(run("orders_with_returns", **SHOP), [(1, 1, datetime(1995, 12, 31, 23), 5.0)])
+    pricing = [("R", None, 4.0, 0.5, 2), ("r", None, math.nan, None, 1)]
+    assert_rows(run("pricing_summary", **SHOP), pricing)
+    assert_rows(run("revenue_by_nation", **SHOP), [(0, "N", "R", 4, 11.0, 8.0)])
