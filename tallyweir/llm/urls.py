@@ -118,8 +118,11 @@ def _scale(features: Column) -> Column:
 
 
 def _probability(features: Column, model: UrlModel) -> Column:
-    weights = F.from_json(F.lit(json.dumps(model.weights)), "array<double>")
-    total = F.aggregate(features, F.lit(0.0), lambda so_far, bucket: so_far + weights[bucket])
+    # A constant to the optimizer, except on local rows, which it evaluates before folding it.
+    total = let(
+        F.from_json(F.lit(json.dumps(model.weights)), "array<double>"),
+        lambda weights: F.aggregate(features, F.lit(0.0), lambda sum_, key: sum_ + weights[key]),
+    )
     return 1 / (1 + F.exp(-(total * _scale(features) + model.intercept)))
 
 
