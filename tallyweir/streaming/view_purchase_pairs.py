@@ -39,28 +39,32 @@ def new_pairs(new: DataFrame, remembered: DataFrame) -> DataFrame:
     The join key is the device and a half-hour cell, so a busy device is spread over time and a
     purchase meets only the views of two cells. Cells that are crowded in this batch are salted.
     """
-    events = new.withColumn("is_new", F.lit(True)).unionByName(
-        remembered.withColumn("is_new", F.lit(False))
+    views, purchases = _views(new.unionByName(remembered)), _purchases(new)
+    crowded = Slices.plan(views, ["device_id", "cell"], ["view_event_id"])
+    met = salted_join(views, purchases, crowded).unionByName(
+        salted_join(_views(new), _purchases(remembered), crowded)
     )
-    events = events.withColumn("cell", time_cell("event_time", LOOKBACK))
-    views = events.where("is_view").selectExpr(
+    return met.where(F.expr("bought_at - viewed_at").between(F.lit(timedelta(0)), F.lit(LOOKBACK)))
+
+
+def _views(events: DataFrame) -> DataFrame:
+    return events.where("is_view").select(
         "device_id",
-        "cell",
-        "event_id AS view_event_id",
-        "event_time AS viewed_at",
+        time_cell("event_time", LOOKBACK).alias("cell"),
+        F.col("event_id").alias("view_event_id"),
+        F.col("event_time").alias("viewed_at"),
         "view_path",
-        "is_new AS is_new_view",
     )
-    purchases = events.where("NOT is_view").select(
+
+
+def _purchases(events: DataFrame) -> DataFrame:
+    purchases = events.where("NOT is_view").withColumn("cell", time_cell("event_time", LOOKBACK))
+    return purchases.select(
         "device_id",
         F.explode(F.array("cell", F.col("cell") - F.lit(LOOKBACK))).alias("cell"),
         F.col("event_id").alias("purchase_event_id"),
-        "event_time",
-        "is_new",
+        F.col("event_time").alias("bought_at"),
     )
-    crowded = Slices.plan(views, ["device_id", "cell"], ["view_event_id"])
-    led_up_to = F.expr("event_time - viewed_at").between(F.lit(timedelta(0)), F.lit(LOOKBACK))
-    return salted_join(views, purchases, crowded).where(led_up_to & F.expr("is_new OR is_new_view"))
 
 
 def pairs_writer(events: DataFrame, work: Folder) -> DataStreamWriter:
