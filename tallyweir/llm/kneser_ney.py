@@ -36,12 +36,12 @@ from tallyweir.llm.parcels import (
 from tallyweir.llm.texts import MAX_CHUNK_ROWS, as_texts, chunks
 from tallyweir.llm.vocabulary import ECHO, FIRST_WORD, ID_COUNT, learn_vocabulary, trigrams
 from tallyweir.session import shuffle_partitions
-from tallyweir.sources.folders import materialize
+from tallyweir.sources.folders import Scratch, materialize
 
 # A shape stands for this many unknown words, which share its probability.
 WORDS_PER_SHAPE = 100_000
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 4 << 20
 _TRAINING_BYTES_PER_SHARD = 8 << 20
 _DOCUMENTS_PER_SHARD = 1_000_000
 _LOAD_SAMPLE = 0.01
@@ -79,8 +79,9 @@ def fit_model(trusted: DataFrame) -> TrigramModel:
         .unionByName(counts.mapInArrow(_tally_trigrams, tallies))
         .groupBy("line", "place")
         .agg(F.sum("n").alias("n"))
-        .toArrow()
     )
+    with Scratch("tallies") as scratch:
+        totals = scratch.keep(totals).toArrow()
     lines = np.zeros((7, ID_COUNT))
     lines[totals["line"].to_numpy(), totals["place"].to_numpy()] = totals["n"].to_numpy()
     tables = _word_tables(lines[:, : FIRST_WORD + len(vocabulary.value)])

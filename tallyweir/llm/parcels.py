@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import run_starts, sum_by_key
 from tallyweir.session import shuffle_partitions
@@ -70,7 +71,10 @@ def deliver(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
         for (shard, *_), rows in groupby(unpack(batches), itemgetter("shard", *address)):
             yield from handle(shard, map(itemgetter("kind", "columns"), rows))
 
-    dealt = parcels.repartition(shuffle_partitions(parcels.sparkSession), *address)
+    # Shards are about as many as tasks, so a hash would give some tasks several and others none.
+    tasks = shuffle_partitions(parcels.sparkSession)
+    task = F.expr("shard + bigint(hash(lane))" if "lane" in address else "shard")
+    dealt = parcels.repartitionById(tasks, F.pmod(task, F.lit(tasks)).cast("int"))
     return dealt.sortWithinPartitions(*address, "kind").mapInArrow(run, schema)
 
 

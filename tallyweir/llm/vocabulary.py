@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import owners_of
 from tallyweir.llm.texts import Texts, as_texts, between, spaced_words
+from tallyweir.sources.folders import Scratch
 
 ID_COUNT = 1 << 16
 BOUNDARY, ECHO, FIRST_SHAPE = 0, 1, 2
@@ -22,8 +23,18 @@ def learn_vocabulary(texts: DataFrame) -> pa.Array:
     """The most frequent of the words that occur twice or more, as many as there are ids for."""
     words = texts.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
     counts = words.where("word != ''").groupBy("word").count().where("count > 1")
-    frequent = counts.orderBy(F.desc("count"), "word").limit(ID_COUNT - FIRST_WORD)
-    rows = frequent.select(F.col("word").cast("binary")).collect()
+    room = ID_COUNT - FIRST_WORD
+    with Scratch("vocabulary") as scratch:
+        counts = scratch.keep(counts)
+        # Each task would hand in a full list of its own, so the words that cannot win go first.
+        magnitudes = counts.groupBy(F.floor(F.log2("count"))).count().collect()
+        least, above = 0, 0
+        for magnitude, number in sorted(magnitudes, reverse=True):
+            if above < room:
+                least, above = magnitude, above + number
+        hopeful = counts.where(F.floor(F.log2("count")) >= least)
+        frequent = hopeful.orderBy(F.desc("count"), "word").limit(room)
+        rows = frequent.select(F.col("word").cast("binary")).collect()
     return pa.array([bytes(word) for (word,) in rows], pa.large_binary())
 
 
