@@ -53,11 +53,10 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    # Each worker unpacks a broadcast once, so the encoder's memory serves all of its tasks.
-    encoder = docs.sparkSession.sparkContext.broadcast({"file": path.read_text(encoding="utf-8")})
+    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
     texts = distinct_documents(docs.select(F.col("doc_id").cast("bigint"), "text"))
     pieces = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
-        partial(_cut, encoder, capacity, end_id),
+        partial(_cut, definition, capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
     pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
@@ -117,12 +116,11 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.nd
 
 
 def _cut(
-    shared: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
+    definition: Broadcast, capacity: int, end_id: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    if "encoder" not in shared.value:
-        shared.value["encoder"] = Encoder(shared.value["file"])
+    encoder = Encoder(definition.value)
     for chunk in chunks(batches, _CHUNK_BYTES):
-        ids, bounds = shared.value["encoder"].encode(as_texts(chunk["text"]))
+        ids, bounds = encoder.encode(as_texts(chunk["text"]))
         ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
         piece_bounds = bounds_of(-(-sizes // capacity))
         rows = owners_of(piece_bounds)

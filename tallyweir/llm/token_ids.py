@@ -1,7 +1,7 @@
 """Token ids for batches of texts, from a tokenizer file of the `tokenizers` library."""
 
 import json
-import struct
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from tallyweir.llm.texts import Texts, between, split_words
 _MAX_CACHED_WORDS = 500_000
 _MAX_CACHED_BYTES = 48
 _WORDS_PER_CALL = 256
+_STARTS_AT_SAFE_CUT = re.compile(rb" [^\x00-\x20\xc2\xe1-\xe3]")
 
 
 class Encoder:
@@ -27,6 +28,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _is_plain_byte_level(json.loads(definition))
+        # A byte-level vocabulary spells each byte as one character.
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._cache: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -44,17 +49,31 @@ class Encoder:
             self._cache.clear()
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._cache.get, words))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            asked = missing[first : first + _WORDS_PER_CALL]
-            strings = [words[index].decode() for index in asked]
-            answers = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            for index, answer in zip(asked, answers):
-                encoded[index] = struct.pack(f"<{len(answer)}I", *answer.ids)
-                if len(words[index]) <= _MAX_CACHED_BYTES:
-                    self._cache[words[index]] = encoded[index]
+        joinable = []
+        for index in [index for index, ids in enumerate(encoded) if ids is None]:
+            word = words[index]
+            if len(word) > _MAX_CACHED_BYTES:
+                encoded[index] = self._ids(word).tobytes()
+            elif self._may_cut and _STARTS_AT_SAFE_CUT.match(word):
+                joinable.append(index)
+            else:
+                encoded[index] = self._cache[word] = self._ids(word).tobytes()
+
+        # Most of the cost of a short text is the call, so new words go in as one text.
+        for first in range(0, len(joinable), _WORDS_PER_CALL):
+            indexes = joinable[first : first + _WORDS_PER_CALL]
+            asked = [words[index] for index in indexes]
+            ids = self._ids(b"".join(asked))
+            places = bounds_of(self._token_bytes[ids]).searchsorted(bounds_of([*map(len, asked)]))
+            raw, edges = ids.tobytes(), (4 * places).tolist()
+            for index, start, end in zip(indexes, edges, edges[1:]):
+                encoded[index] = self._cache[words[index]] = raw[start:end]
         return encoded
 
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
 
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
@@ -63,8 +82,9 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(
-            set(token["content"]) & set(" \n.,") or token["lstrip"] or token["rstrip"]
+        and all(
+            re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII)
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )
