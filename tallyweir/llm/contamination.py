@@ -15,12 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import bounds_of, owners_of, window_hashes
-from tallyweir.llm.corpus import distinct_documents
+from tallyweir.llm.corpus import distinct_documents, small_batches
 from tallyweir.llm.templates import LITERAL, NAME, Reading, read_texts
 from tallyweir.llm.texts import as_texts, chunks
 from tallyweir.sources.folders import materialize
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 _FILTER_BITS = 26
 # With fewer words of its own, a template is just a list of numbers or names.
 _MIN_LITERALS = 3
@@ -77,9 +77,11 @@ def benchmark_matches(
         .where(F.col("covered") >= F.least("tokens", F.lit(min_tokens)))
         .where(_is_consistent(F.col("fillings")))
     )
-    return alignments.groupBy("doc_id", "item_id").agg(
+    matches = alignments.groupBy("doc_id", "item_id").agg(
         F.expr("NOT min(as_template) AS verbatim"), F.expr("max(covered / tokens) AS coverage")
     )
+    with small_batches(docs):
+        return materialize(matches, "benchmark-matches")
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:

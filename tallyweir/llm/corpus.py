@@ -1,8 +1,11 @@
 """The tables of a training corpus, and what makes a row a document."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyweir.session import settings
 from tallyweir.sources.folders import materialize
 
 SCHEMAS = {
@@ -36,6 +39,11 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return materialize(chosen.select("row.*"), "documents")
 
 
+def small_batches(docs: DataFrame) -> AbstractContextManager:
+    """A block in which Python gets texts in batches of 3 MB. Workers keep their peak memory."""
+    return settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"})
+
+
 def among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of `docs` whose doc_id is in `ids`. Up to two million ids, no text is shuffled."""
     ids = ids.select("doc_id")

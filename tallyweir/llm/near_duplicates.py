@@ -21,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import list_column
-from tallyweir.llm.corpus import distinct_documents
+from tallyweir.llm.corpus import distinct_documents, small_batches
 from tallyweir.llm.shingles import Likeness, SetBlock, shingle_sets
 from tallyweir.llm.texts import as_texts, chunks
 from tallyweir.operators.graph import with_component
 from tallyweir.sources.folders import Scratch, materialize
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 # A set takes at least this much room in a block, which bounds the sets per block too.
 _MIN_WEIGHT = 256
 
@@ -60,7 +60,7 @@ def near_duplicate_groups(
         raise ValueError(f"sketches of {sketch_size} values cannot find {min_percent}% likeness")
     texts = distinct_documents(docs.select(F.col("doc_id").cast("bigint"), "text"))
 
-    with Scratch("near-duplicates") as scratch:
+    with small_batches(docs), Scratch("near-duplicates") as scratch:
         schema = "doc_id bigint, n_shingles bigint, digest binary, sketch array<bigint>"
         sketches = scratch.keep(texts.mapInArrow(partial(_sketch, likeness), schema))
         originals = scratch.keep(

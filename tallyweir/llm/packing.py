@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import bounds_of, owners_of
-from tallyweir.llm.corpus import distinct_documents
+from tallyweir.llm.corpus import distinct_documents, small_batches
 from tallyweir.llm.texts import as_texts, chunks
 from tallyweir.llm.token_ids import Encoder
 from tallyweir.sources.folders import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CHUNK_BYTES = 2 << 20
+_CHUNK_BYTES = 4 << 20
 _PLACES = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
 
 
@@ -59,7 +59,8 @@ def pack_documents(
         partial(_cut, definition, capacity, end_id),
         "doc_id bigint, piece int, start bigint, length bigint, ids binary",
     )
-    pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
+    with small_batches(docs):
+        pieces = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")), "pieces")
 
     def place(shard: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.corpus import among, distinct_documents
+from tallyweir.llm.corpus import among, distinct_documents, small_batches
 from tallyweir.llm.kneser_ney import fit_model, perplexities
 from tallyweir.sources.folders import Scratch, materialize
 
@@ -29,7 +29,7 @@ def classify_quality(
     """
     docs = distinct_documents(docs.select("doc_id", "text", "lang"))
     is_held_out = F.pmod(F.xxhash64("text"), F.lit(_ONE_HELD_OUT_IN)) == 0
-    with Scratch("quality") as scratch:
+    with small_batches(docs), Scratch("quality") as scratch:
         trusted = scratch.keep(among(docs, trusted_ids).withColumn("held_out", is_held_out))
         held_out = scratch.keep(trusted.where("held_out").select("doc_id", "lang"))
         model = fit_model(trusted.where("NOT held_out"))

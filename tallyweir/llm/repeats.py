@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import let, or_empty
 from tallyweir.llm.arrays import owners_of, run_starts, window_hashes, window_minima
-from tallyweir.llm.corpus import distinct_documents
+from tallyweir.llm.corpus import distinct_documents, small_batches
 from tallyweir.llm.suffix_sort import common_prefixes, suffix_array
 from tallyweir.llm.texts import Texts, as_texts, chunks
 from tallyweir.session import shuffle_partitions
@@ -53,7 +53,7 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_pieces: int = 1
     texts = distinct_documents(docs.select(F.col("doc_id").cast("bigint"), "text"))
     segments = texts.selectExpr("doc_id", "0 AS origin", "cast(text AS binary) AS text")
     found = []
-    with Scratch("repeats") as scratch:
+    with small_batches(docs), Scratch("repeats") as scratch:
         for anchor_bytes in sorted({max(min_bytes // 4, 1), max(min_bytes - 15, 1), min_bytes}):
             pieces = segments.mapInArrow(partial(_cut, min_bytes, anchor_bytes), _PIECES)
             copied, kinds = _fold_copies(pieces, scratch)
