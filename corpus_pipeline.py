@@ -46,7 +46,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     docs = distinct_documents(docs)
     matches = benchmark_matches(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return docs.join(materialize(matches.select("doc_id"), "leaks"), "doc_id", "left_anti")
+    return docs.join(matches.select("doc_id"), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
