@@ -8,8 +8,9 @@ independently, each within a small, fixed amount of memory.
 
 Pieces first travel without their text. Those that are alone under their anchor cannot repeat, and
 copies of a piece are folded into one, so no number of copies makes a shard larger. An anchor that
-still has too many different pieces, as at the edge of a very common passage, is cut again with
-longer anchors. In the last such pass the anchor is the whole window.
+still has too many different pieces, as at the edge of a very common passage, is salted over several
+shards. Each of those hands on one occurrence of every window, to be cut again with longer anchors.
+In the last such pass the anchor is the whole window.
 """
 
 from collections.abc import Iterable, Iterator
@@ -57,15 +58,16 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_pieces: int = 1
         for anchor_bytes in sorted({max(min_bytes // 4, 1), max(min_bytes - 15, 1), min_bytes}):
             pieces = segments.mapInArrow(partial(_cut, min_bytes, anchor_bytes), _PIECES)
             copied, kinds = _fold_copies(pieces, scratch)
-            is_crowded = (F.count("*") > max_pieces) & F.lit(anchor_bytes < min_bytes)
-            crowded = kinds.groupBy("anchor").agg(is_crowded.alias("crowded")).where("crowded")
-            crowded = scratch.keep(crowded)
-            filled = scratch.keep(_with_text(kinds.join(crowded, "anchor", "left"), segments))
-            sorted_out = _sort_shards(filled.where("crowded IS NULL"), min_bytes)
-            found += [copied, scratch.keep(sorted_out)]
+            # Under a whole window as anchor, pieces differ only in their bounded length.
+            is_crowded = (F.col("count") > max_pieces) & F.lit(anchor_bytes < min_bytes)
+            crowded = scratch.keep(kinds.groupBy("anchor").count().where(is_crowded))
+            filled = _with_text(_salted(kinds, crowded, max_pieces), segments)
+            sorted_out = scratch.keep(_sort_shards(filled, min_bytes))
+            found += [copied, sorted_out.where("text IS NULL").drop("text")]
             if crowded.isEmpty():
                 break
-            segments = filled.where("crowded").selectExpr("doc_id", "start AS origin", "text")
+            handed_on = sorted_out.where("text IS NOT NULL")
+            segments = handed_on.selectExpr("doc_id", "start AS origin", "text")
         return materialize(_merge(reduce(DataFrame.unionByName, found)), "repeated-spans")
 
 
@@ -181,10 +183,18 @@ def _fold_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFr
     return copied.selectExpr("doc_id", "start", "start + length AS end"), kinds
 
 
+def _salted(kinds: DataFrame, crowded: DataFrame, max_pieces: int) -> DataFrame:
+    """Part each of the `crowded` anchors (anchor, count) into several, and mark their pieces."""
+    salt = F.pmod("digest", F.ceil(F.col("count") / max_pieces))
+    return kinds.join(crowded, "anchor", "left").withColumns(
+        {"anchor": F.xxhash64("anchor", salt), "salted": F.col("count").isNotNull()}
+    )
+
+
 def _with_text(pieces: DataFrame, segments: DataFrame) -> DataFrame:
     """Fetch the bytes of the pieces. They are listed per segment, so its text is joined once."""
     listed = pieces.groupBy("doc_id", "origin").agg(
-        F.collect_list(F.struct("anchor", "crowded", "start", "length")).alias("pieces")
+        F.collect_list(F.struct("anchor", "salted", "start", "length")).alias("pieces")
     )
 
     def filled(data: Column, piece: Column) -> Column:
@@ -197,14 +207,15 @@ def _with_text(pieces: DataFrame, segments: DataFrame) -> DataFrame:
 
 def _sort_shards(pieces: DataFrame, width: int) -> DataFrame:
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_repeats_in(shard, width) for shard in _shards(batches))
+        for shard in _shards(batches):
+            yield from _repeats_in(shard, width)
 
     # Sorting costs far more per byte than adaptive execution assumes when it merges partitions.
     return (
-        pieces.select("anchor", "doc_id", "start", "text")
+        pieces.select("anchor", "salted", "doc_id", "start", "text")
         .repartition(shuffle_partitions(pieces.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(find, "doc_id bigint, start int, end int")
+        .mapInArrow(find, "doc_id bigint, start int, end int, text binary")
     )
 
 
@@ -220,28 +231,38 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _repeats_in(shard: pa.RecordBatch, width: int) -> pa.RecordBatch:
-    """The spans of the suffixes that share `width` bytes with a neighbour in suffix order."""
+def _repeats_in(shard: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """The spans of the suffixes that share `width` bytes with a neighbour in suffix order.
+
+    Rows with a text follow: the stretches of salted pieces that hold each of their windows once.
+    """
     texts = as_texts(shard["text"])
     rows = owners_of(texts.bounds)
     is_window = np.arange(len(rows)) + width <= texts.bounds[1:][rows]
     order = suffix_array(texts.data, width)
     order = order[is_window[order]]
     equal = common_prefixes(texts.data, order, width) == width
+
     repeated = np.zeros(len(rows), bool)
     repeated[order[:-1][equal]] = repeated[order[1:][equal]] = True
-
-    places = np.flatnonzero(repeated)
-    first = run_starts(places - np.arange(len(places)), rows[places])
-    row, windows = rows[places[first]], np.diff(first, append=len(places))
-    starts = shard["start"].to_numpy()[row] + places[first] - texts.bounds[row]
-    return pa.record_batch(
-        {
-            "doc_id": shard["doc_id"].take(row),
-            "start": starts.astype(np.int32),
-            "end": (starts + windows + width - 1).astype(np.int32),
-        }
-    )
+    handed_on = is_window & np.asarray(shard["salted"])[rows]
+    handed_on[order[1:][equal]] = False
+
+    for chosen, with_text in ((repeated, False), (handed_on, True)):
+        places = np.flatnonzero(chosen)
+        first = run_starts(places - np.arange(len(places)), rows[places])
+        starts, row = places[first], rows[places[first]]
+        ends = starts + np.diff(first, append=len(places)) + width - 1
+        shift = shard["start"].to_numpy()[row] - texts.bounds[row]
+        contents = (texts.data[a:b].tobytes() if with_text else None for a, b in zip(starts, ends))
+        yield pa.record_batch(
+            {
+                "doc_id": shard["doc_id"].take(row),
+                "start": (starts + shift).astype(np.int32),
+                "end": (ends + shift).astype(np.int32),
+                "text": pa.array(contents, pa.binary()),
+            }
+        )
 
 
 def _merge(spans: DataFrame) -> DataFrame:
