@@ -11,5 +11,8 @@ from importlib.resources import files
 
 def defining_sql(job: Callable) -> str | None:
     """The SQL that defines the result of `job`; None for estimates and learned results."""
-    source = files(sys.modules[job.__module__].__package__) / f"{job.__name__}.sql"
+    package = sys.modules[job.__module__].__package__
+    if not package:
+        return None
+    source = files(package) / f"{job.__name__}.sql"
     return source.read_text(encoding="utf-8") if source.is_file() else None
