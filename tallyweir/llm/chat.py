@@ -43,7 +43,8 @@ def format_conversations(
     new assistant texts; repeated ones are masked.
 
     A conversation that fits the `budget` is one window. Turns are never cut, so a window exceeds
-    the budget if its single new turn is too long, or if a system turn leaves no room at all.
+    the budget if its single new turn is too long. A system turn that fills the budget by itself is
+    treated like any other turn.
 
     Null roles and texts are empty. Null turn numbers come last, and ties are ordered by role and
     text. Repeated rows are turns of their own. Rows with a null conv_id are one conversation. Other
@@ -58,84 +59,77 @@ def format_conversations(
         or_empty("text").alias("text"),
     )
     tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + _TEMPLATE_TOKENS
+    # Cell 0 needs no history and is wider by that much. The system turn starts before token 0.
     placed = (
-        _with_prefix_sums(rows.withColumn("tokens", tokens.cast("bigint")))
-        .withColumn("room", F.greatest(budget - F.col("system_tokens"), F.lit(1)))
-        .withColumn("history", F.least(F.lit(history), F.expr("room DIV 2")))
-        .selectExpr("*", "total - tokens - system_tokens AS start")
+        _with_prefix_sums(rows.withColumn("tokens", tokens.cast("bigint")), budget)
+        .selectExpr("*", f"{budget} - zeroifnull(system.tokens) AS room")
+        .selectExpr("*", f"least({history}, room DIV 2) AS history")
+        .selectExpr("*", "total - tokens - zeroifnull(system.tokens) AS start")
         .selectExpr("*", "greatest(start - history, 0) DIV (room - history) AS own_cell")
-        .select(
-            "conv_id",
-            "room",
-            "history",
-            F.struct(
-                (F.col("count") - 1).alias("index"),
-                "own_cell",
-                "start",
-                F.expr("start + tokens AS end"),
-                turn_heading(F.col("role")).alias("heading"),
-                escape(F.col("text")).alias("text"),
-                F.expr("role = 'assistant' AS is_target"),
-            ).alias("turn"),
-        )
     )
-    cells = _deal_to_cells(placed).groupBy("conv_id", "cell", "room", "history")
-    gathered = cells.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    return gathered.select("conv_id", F.inline(_windows(F.col("turns"))))
+    in_next_history = "history > 0 AND start >= (own_cell + 1) * (room - history)"
+    cell = f"explode(sequence(own_cell, own_cell + int({in_next_history}))) AS cell"
+    turn = _turn("count - 1", "own_cell", "start", "tokens", "role", "text")
+    cells = (
+        placed.selectExpr("*", cell)
+        .groupBy("conv_id", "cell", "room", "history")
+        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.first("system").alias("system"))
+    )
+    system = _turn("0L", "0L", "-system.tokens", "system.tokens", "'system'", "system.text")
+    retained = F.when(F.expr("cell > 0 AND system IS NOT NULL"), F.array_prepend("turns", system))
+    windows = let(retained.otherwise(F.col("turns")), _windows)
+    return cells.select("conv_id", F.inline(windows))
 
 
-def _with_prefix_sums(rows: DataFrame) -> DataFrame:
-    """Add the running `count` and `total` of tokens, and the tokens of a leading system turn."""
+def _with_prefix_sums(rows: DataFrame, budget: int) -> DataFrame:
+    """Add the running `count` and `total` of tokens, and the `system` turn to retain, if any."""
     slices = replace(Slices.plan(rows, ["conv_id"], ["place"]), order=_ORDER)
     so_far = slices.within().orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    as_system = F.expr("if(role = 'system', tokens, 0)")
+    as_system = F.expr(f"if(role = 'system' AND tokens < {budget}, struct(tokens, text), NULL)")
+    sums = {
+        "count": F.count("*").over(so_far),
+        "total": F.sum("tokens").over(so_far),
+        "system": F.first(as_system).over(so_far),
+    }
     assigned = slices.assign(rows)
-    summed = assigned.withColumns(
-        {
-            "count": F.count("*").over(so_far),
-            "total": F.sum("tokens").over(so_far),
-            "system_tokens": F.first(as_system).over(so_far),
-        }
-    )
     if not slices.cuts:
-        return summed
+        # This one shuffle then also serves the cells, and whatever follows per conversation.
+        return assigned.repartition("conv_id").withColumns(sums)
 
     summaries = slices.summarize(
         assigned,
         F.count("*").alias("count"),
         F.sum("tokens").alias("total"),
-        F.min_by(as_system, F.struct(*_ORDER)).alias("system_tokens"),
+        F.min_by(as_system, F.struct(*_ORDER)).alias("system"),
     )
     earlier = slices.across().rowsBetween(Window.unboundedPreceding, -1)
     handed = slices.hand_over(
-        summed,
+        assigned.withColumns(sums),
         summaries,
         count_before=F.sum("count").over(earlier),
         total_before=F.sum("total").over(earlier),
-        system_before=F.first("system_tokens").over(earlier),
+        system_before=F.first("system").over(earlier),
     )
     return handed.withColumns(
         {
             "count": F.expr("count + coalesce(count_before, 0)"),
             "total": F.expr("total + coalesce(total_before, 0)"),
-            "system_tokens": F.coalesce("system_before", "system_tokens"),
+            "system": F.expr("if(count_before IS NULL, system, system_before)"),
         }
     )
 
 
-def _deal_to_cells(placed: DataFrame) -> DataFrame:
-    """Send each turn to its cell, to the next if it can be history there, and system turns to all.
-
-    Cell 0 needs no history and is wider by that much. The system turn starts before token 0.
-    """
-    in_next_history = "history > 0 AND turn.start >= (turn.own_cell + 1) * (room - history)"
-    cells = f"sequence(turn.own_cell, turn.own_cell + int({in_next_history}))"
-    later_cells = placed.selectExpr("conv_id AS id", "turn.own_cell AS cell").where("cell > 0")
-    repeated_system = later_cells.distinct().join(
-        placed.where("turn.start < 0"), F.expr("id <=> conv_id")
+def _turn(index: str, own_cell: str, start: str, tokens: str, role: str, text: str) -> Column:
+    """A turn as its cell holds it, from SQL expressions."""
+    return F.struct(
+        F.expr(f"{index} AS index"),
+        F.expr(f"{own_cell} AS own_cell"),
+        F.expr(f"{start} AS start"),
+        F.expr(f"{start} + {tokens} AS end"),
+        turn_heading(F.expr(role)).alias("heading"),
+        escape(F.expr(text)).alias("text"),
+        F.expr(f"{role} = 'assistant' AS is_target"),
     )
-    dealt = placed.selectExpr("*", f"explode({cells}) AS cell")
-    return dealt.unionByName(repeated_system.drop("id"))
 
 
 def _windows(turns: Column) -> Column:

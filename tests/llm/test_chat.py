@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyweir.llm.chat import format_conversations
 from tallyweir.llm.chat_template import CONTROL_STRINGS, escape, masked_text, parse_turns, unescape
 from tallyweir.llm.corpus import SCHEMAS, read_corpus
+from tallyweir.operators.slices import MIN_ROWS_SETTING
+from tallyweir.session import settings
 from tests.llm.support import LONG_TEXT
 from tests.support import assert_rows, final_plan, frame
 
@@ -74,12 +76,13 @@ def test_windows_of_random_conversations_one_of_them_huge(spark, budget, history
 
     assert found.keys() == said.keys()
     for conv_id, windows in found.items():
-        turns, system = said[conv_id], said[conv_id][: conv_id % 2 == 0]
+        turns = said[conv_id]
+        system = turns[: conv_id % 2 == 0 and tokens(turns[:1]) < budget]
         assert [turn for window in windows for turn in window.turns[window.n_repeated :]] == turns
         targets = "".join(text for role, text in turns if role == "assistant")
         assert "".join(window.loss for window in windows) == targets
         assert len(windows) == 1 or tokens(turns) > budget
-        allowed = min(history, max(budget - tokens(system), 0) // 2)
+        allowed = min(history, (budget - tokens(system)) // 2)
         for window in windows:
             assert window.turns[: len(system)] == system
             assert window.n_tokens == tokens(window.turns)
@@ -104,6 +107,8 @@ def test_odd_rows(spark):
     assert format_conversations(conversations(spark, [])).isEmpty()
 
 
-def test_no_python_and_no_cross_join(spark, given_dir):
-    plan = final_plan(format_conversations(read_corpus(spark, given_dir, "conversations")))
+def test_one_shuffle_no_python_and_no_cross_join(spark, given_dir):
+    with settings(spark, {MIN_ROWS_SETTING: "1000"}):
+        plan = final_plan(format_conversations(read_corpus(spark, given_dir, "conversations")))
+    assert plan.count("Exchange") == 1
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
