@@ -14,6 +14,8 @@ from tallyweir.sources.folders import Scratch
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _NGRAM_SIZES = (3, 4, 5)
+# Weights are written into plans, of which Spark keeps many copies, as short whole numbers.
+_DECIMALS = 4
 
 
 class UrlRule(NamedTuple):
@@ -60,7 +62,7 @@ def fit_url_model(
             return _summed_gradient(examples, point) / count + penalty * point
 
         point = _minimize(gradient, np.zeros(buckets + 1), passes)
-    return UrlModel(point[:-1].round(4).tolist(), float(point[-1]))
+    return UrlModel(point[:-1].tolist(), float(point[-1]))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = ()) -> DataFrame:
@@ -118,12 +120,13 @@ def _scale(features: Column) -> Column:
 
 
 def _probability(features: Column, model: UrlModel) -> Column:
+    scaled = [round(weight * 10**_DECIMALS) for weight in model.weights]
     # A constant to the optimizer, except on local rows, which it evaluates before folding it.
     total = let(
-        F.from_json(F.lit(json.dumps(model.weights)), "array<double>"),
+        F.from_json(F.lit(json.dumps(scaled, separators=",:")), "array<int>"),
         lambda weights: F.aggregate(features, F.lit(0.0), lambda sum_, key: sum_ + weights[key]),
     )
-    return 1 / (1 + F.exp(-(total * _scale(features) + model.intercept)))
+    return 1 / (1 + F.exp(-(total / 10**_DECIMALS * _scale(features) + model.intercept)))
 
 
 def _summed_gradient(examples: DataFrame, point: np.ndarray) -> np.ndarray:
@@ -151,9 +154,9 @@ def _minimize(
     """Limited-memory BFGS for a convex loss. A step that overshoots by much is halved."""
     slope, history, length = gradient(point), [], 1.0
     for _ in range(passes - 1):
-        if np.abs(slope).max() < 1e-9:
+        step = (length * _descent(slope, history)).round(_DECIMALS)
+        if not step.any():
             break
-        step = length * _descent(slope, history)
         new_slope = gradient(point + step)
         if new_slope @ step > -0.5 * (slope @ step):
             length /= 2
