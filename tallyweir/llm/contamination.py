@@ -3,6 +3,9 @@
 Both sides are read twice, literally and as templates, and cut into windows of tokens that are
 joined by their hashes. A bit filter of fixed size keeps the documents' other windows out of that
 join, so the benchmark can have any size. Windows that match at the same shift form an alignment.
+
+The windows that a document shares with the benchmark are its trace. Copies of a document have equal
+traces, and so have documents that quote the same passage; each distinct trace is aligned once.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,29 +31,70 @@ _WINDOWS = (
     "id bigint, as_template boolean, hash bigint, place int, width int, tokens int,"
     " slots array<struct<is_name: boolean, value: bigint>>"
 )
+_KEY = ["as_template", "hash", "width"]
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def benchmark_matches(
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """(doc_id, item_id, verbatim, coverage) for each item of `benchmark` that a document holds.
+
+    An alignment counts if its windows of `window` (8) tokens cover `min_tokens` (13) tokens of the
+    item, or all of a shorter one, and its slots are consistent: equal values in the item stand for
+    equal values in the document, and different names for different names. `coverage` is the share
+    of the item in the best alignment. `verbatim` says that the words alone were enough.
+
+    Items with null text or fewer than `min_item_tokens` (5) tokens match nothing. Items with equal
+    text are one, under their least item_id, which may be null. Null and repeated doc_ids are treated
+    as in `distinct_documents`, null texts are empty, and other columns are ignored.
+
+    This report has a row per pair. To filter a corpus, use `contaminated_documents`.
+    """
+    holders, matches = _match_traces(docs, benchmark, **options)
+    return holders.join(matches, "trace").drop("trace")
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """(doc_id, n_items, item_id, verbatim, coverage) for each document with `benchmark_matches`.
+
+    The last three describe its best match, the least item_id on a tie. Matches are summed up per
+    trace, so a passage that many documents share with many items never makes a row for each pair.
+    """
+    holders, matches = _match_traces(docs, benchmark, **options)
+    match = F.struct("item_id", "verbatim", "coverage")
+    best = F.min_by(match, F.expr("struct(-coverage, NOT verbatim, item_id)"))
+    summaries = matches.groupBy("trace").agg(F.count("*").alias("n_items"), best.alias("best"))
+    found = holders.join(materialize(summaries, "benchmark-matches"), "trace")
+    return materialize(found.select("doc_id", "n_items", "best.*"), "contaminated")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
+    """(doc_id, contaminated, n_items, item_id, verbatim, coverage) for every document.
+
+    The last three are as in `contaminated_documents`, and null for a clean document. With an empty
+    benchmark all are clean; no documents give no rows.
+    """
+    docs = distinct_documents(docs.select("doc_id", "text"))
+    found = contaminated_documents(docs, benchmark, **options)
+    return docs.join(found, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "item_id",
+        "verbatim",
+        "coverage",
+    )
+
+
+def _match_traces(
     docs: DataFrame,
     benchmark: DataFrame,
     *,
     window: int = 8,
     min_tokens: int = 13,
     min_item_tokens: int = 5,
-) -> DataFrame:
-    """(doc_id, item_id, verbatim, coverage) for each item of `benchmark` that a document holds.
-
-    An alignment counts if its windows cover `min_tokens` tokens of the item, or all of a shorter
-    one, and its slots are consistent: equal values in the item stand for equal values in the
-    document, and different names for different names. `coverage` is the share of the item in the
-    best alignment. `verbatim` says that the words alone were enough.
-
-    Items with null text or fewer than `min_item_tokens` tokens match nothing. Items with equal text
-    are one, under their least item_id, which may be null. Null and repeated doc_ids are treated as
-    in `distinct_documents`, null texts are empty, and other columns are ignored.
-    """
+) -> tuple[DataFrame, DataFrame]:
+    """The documents' traces as (doc_id, trace), and (trace, item_id, verbatim, coverage)."""
     valid_text = F.make_valid_utf8("text").alias("text")
     items = benchmark.groupBy(valid_text).agg(F.min("item_id").cast("bigint").alias("id"))
     wanted = items.mapInArrow(partial(_item_windows, window, min_item_tokens), _WINDOWS)
@@ -61,10 +105,14 @@ def benchmark_matches(
     found = texts.selectExpr("cast(doc_id AS bigint) AS id", "text").mapInArrow(
         partial(_document_windows, _bit_filter(wanted), widths), _WINDOWS
     )
-    hits = found.alias("doc").join(wanted.alias("item"), ["as_template", "hash", "width"])
+    with small_batches(docs):
+        traces = materialize(_traces(found.join(wanted, _KEY, "left_semi")), "benchmark-traces")
+
+    once = traces.groupBy("trace").agg(F.first("windows").alias("windows"))
+    hits = once.select("trace", F.inline("windows")).alias("doc").join(wanted.alias("item"), _KEY)
     alignments = (
         hits.selectExpr(
-            "doc.id AS doc_id",
+            "trace",
             "item.id AS item_id",
             "item.tokens",
             "as_template",
@@ -72,33 +120,35 @@ def benchmark_matches(
             "sequence(item.place, item.place + width - 1) AS covered",
             "zip_with(item.slots, doc.slots, (old, new) -> struct(old, new)) AS fillings",
         )
-        .groupBy("doc_id", "item_id", "tokens", "as_template", "shift")
+        .groupBy("trace", "item_id", "tokens", "as_template", "shift")
         .agg(F.size(_union("covered")).alias("covered"), _union("fillings").alias("fillings"))
         .where(F.col("covered") >= F.least("tokens", F.lit(min_tokens)))
         .where(_is_consistent(F.col("fillings")))
     )
-    matches = alignments.groupBy("doc_id", "item_id").agg(
+    matches = alignments.groupBy("trace", "item_id").agg(
         F.expr("NOT min(as_template) AS verbatim"), F.expr("max(covered / tokens) AS coverage")
     )
-    with small_batches(docs):
-        return materialize(matches, "benchmark-matches")
+    return traces.select("doc_id", "trace"), matches
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -> DataFrame:
-    """(doc_id, contaminated, n_items, item_id, verbatim, coverage) for every document.
+def _traces(shared: DataFrame) -> DataFrame:
+    """(doc_id, trace, windows): a document's `shared` windows, and their digest.
 
-    The last three describe the best of its `benchmark_matches`, the least item_id on a tie, and are
-    null for a clean document. With an empty benchmark all are clean; no documents give no rows.
+    In each reading, places count from the first of those windows, so the text before it is ignored.
     """
-    docs = distinct_documents(docs.select("doc_id", "text"))
-    match = F.struct("item_id", "verbatim", "coverage")
-    best = F.min_by(match, F.expr("struct(-coverage, NOT verbatim, item_id)"))
-    matches = benchmark_matches(docs, benchmark, **options)
-    found = matches.groupBy("doc_id").agg(F.count("*").alias("n_items"), best.alias("best"))
-    return docs.join(found, "doc_id", "left").selectExpr(
-        "doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*"
+    listed = shared.groupBy(F.col("id").alias("doc_id")).agg(
+        F.sort_array(F.collect_list(F.struct(*_KEY, "place", "slots"))).alias("windows"),
+        F.expr("min(if(as_template, place, NULL)) AS template_start"),
+        F.expr("min(if(as_template, NULL, place)) AS literal_start"),
     )
 
+    def from_start(found: Column) -> Column:
+        start = F.when(found["as_template"], F.col("template_start"))
+        return found.withField("place", found["place"] - start.otherwise(F.col("literal_start")))
+
+    moved = listed.select("doc_id", F.transform("windows", from_start).alias("windows"))
+    return moved.withColumn("trace", F.unhex(F.sha2(F.col("windows").cast("string"), 256)))
+
 
 def _union(arrays: str) -> Column:
     return F.array_distinct(F.flatten(F.collect_list(arrays)))

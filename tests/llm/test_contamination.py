@@ -70,3 +70,14 @@ def test_no_documents_or_no_items(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, (1, QUESTION))).isEmpty()
     (verdict,) = flag_contaminated(documents(spark, {1: SHORT}), benchmark(spark)).collect()
     assert not verdict.contaminated
+
+
+def test_a_passage_in_very_many_documents_and_items_makes_no_pairs(spark):
+    # A made-up instruction that opens every item, and that every document quotes somewhere.
+    opening = "read the question below with care and then choose the one answer that fits it best"
+    items = spark.range(5_000).selectExpr("id AS item_id", f"'{opening} q' || id AS text")
+    docs = spark.range(20_000).selectExpr(
+        "id AS doc_id", f"repeat('so ', int(id % 50)) || '{opening} d' || id AS text"
+    )
+    flags = flag_contaminated(docs, items).groupBy("n_items", "item_id", "verbatim", "coverage")
+    assert_rows(flags.count(), [(5_000, 0, True, 16 / 17, 20_000)])
