@@ -8,7 +8,7 @@ rows without a doc_id are left out, rows that share one are one document, and no
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyweir.llm.contamination import benchmark_matches
+from tallyweir.llm.contamination import contaminated_documents
 from tallyweir.llm.corpus import among, distinct_documents, read_corpus
 from tallyweir.llm.jobs import trusted_ids
 from tallyweir.llm.near_duplicates import near_duplicate_groups
@@ -45,8 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
     docs = distinct_documents(docs)
-    matches = benchmark_matches(docs, read_corpus(spark, sf_dir, "benchmark"))
-    return docs.join(matches.select("doc_id"), "doc_id", "left_anti")
+    found = contaminated_documents(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
