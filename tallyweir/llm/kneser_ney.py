@@ -3,108 +3,109 @@
     P(w | u v) = backoff(u v) * (bonus(u v w) + P(w | v))
 
 where `bonus` is the discounted count of the trigram over the mass that was discounted after u v.
-Counts are sharded by a pair of words. The shard of (v, w) gets the bonuses of all trigrams that
-end so, and their number is the continuation count that P(w | v) needs. It also holds backoff(v w),
-which belongs to the next word but can be charged now, since only a document's total matters. So
-scoring joins each trigram with a single shard. Tables of single words have a fixed size and are
-broadcast.
+Every word, pair and trigram of the training text is counted. The mass that single words give up
+is spread over all words of each shape, unseen ones included.
+
+Counts are sharded by a pair of words. Each shard also gets the tallies of the rare words in its
+pairs. Those of the frequent words have a fixed size and are broadcast.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import look_up, run_starts
-from tallyweir.llm.parcels import (
-    PARCELS,
-    Columns,
-    by_shard,
-    deliver,
-    pack,
-    partial_sums,
-    total_sums,
-    unpack,
+from tallyweir.llm.arrays import sum_by_key
+from tallyweir.llm.ngrams import decode, encode, fold, shard_of, total_counts
+from tallyweir.llm.parcels import PARCELS, Columns, add_up, by_shard, deliver, pack, unpack
+from tallyweir.llm.texts import as_texts, chunks
+from tallyweir.llm.vocabulary import (
+    CODE_MASK,
+    FIRST_SHAPE,
+    FIRST_WORD,
+    MAX_FREQUENT_WORDS,
+    frequent_words,
+    is_rare,
+    shapes_by_code,
+    trigrams,
 )
-from tallyweir.llm.texts import MAX_CHUNK_ROWS, as_texts, chunks
-from tallyweir.llm.vocabulary import ECHO, FIRST_WORD, ID_COUNT, learn_vocabulary, trigrams
 from tallyweir.session import shuffle_partitions
-from tallyweir.sources.folders import Scratch, materialize
+from tallyweir.sources.folders import materialize
 
-# A shape stands for this many unknown words, which share its probability.
-WORDS_PER_SHAPE = 100_000
+# Each shape is taken to have this many words that the training text lacks.
+UNSEEN_PER_SHAPE = 100_000
 
-_CHUNK_BYTES = 4 << 20
-_TRAINING_BYTES_PER_SHARD = 8 << 20
-_DOCUMENTS_PER_SHARD = 1_000_000
-_LOAD_SAMPLE = 0.01
-# Logarithms are whole numbers of this unit, so that sums do not depend on their order.
-_LOG_UNIT = 1e-4
-_BONUSES, _BACKOFFS, _REQUESTS = range(3)
+_CHUNK_BYTES = 2 << 20
+_TRAINING_BYTES_PER_SHARD = 4 << 20
+# Counts are told apart up to five, which stands for all higher ones.
+_LEVELS = np.arange(1, 6)
+# A word's tallies: its predecessors, the counts of its followers summed, and those per level.
+_TALLIES = 2 + len(_LEVELS)
+_REPLIES, _SUMMARY = range(2)
 
 Batches = Iterable[pa.RecordBatch]
 Parcels = Iterator[tuple[int, Columns]]
 
 
+class Tables(NamedTuple):
+    """What all shards need: each order's discounts, and tallies and least probability per code."""
+
+    discounts: dict[int, np.ndarray]
+    tallies: np.ndarray
+    floors: np.ndarray
+    bigrams: int
+
+    def taken(self, order: int, counts: np.ndarray) -> np.ndarray:
+        """The discount of each of these counts of n-grams with `order` words."""
+        return self.discounts[order][np.minimum(counts, 3)]
+
+    def word_weights(self, ids: np.ndarray, tallies: np.ndarray) -> Columns:
+        """Per word: its probability, its backoff, and the divisor of its followers' counts."""
+        predecessors, totals, followers = tallies[0], tallies[1], tallies[2:]
+        own = (predecessors - self.taken(1, predecessors)) / self.bigrams
+        divisors = np.maximum(totals, 1)
+        backoffs = np.where(totals > 0, self.taken(2, _LEVELS) @ followers / divisors, 1)
+        return own + self.floors[ids & CODE_MASK], backoffs, divisors
+
+
 class TrigramModel(NamedTuple):
-    """Stored trigram counts, one parcel per shard of contexts, and the tables of fixed size."""
+    """Stored parcels of trigram counts and of rare words' tallies, and the parts of fixed size."""
 
     counts: DataFrame
+    rare_words: DataFrame
     shards: int
-    vocabulary: Broadcast
+    frequent: Broadcast
     tables: Broadcast
 
 
-def fit_model(trusted: DataFrame) -> TrigramModel:
-    """Count all trigrams in the column `text`. The number of shards grows with the text."""
+def fit_model(trusted: DataFrame, *, short_ids: int = MAX_FREQUENT_WORDS) -> TrigramModel:
+    """Count all n-grams in the column `text`. The number of shards grows with the text.
+
+    The `short_ids` most frequent words travel in two bytes; their number changes no result.
+    """
+    if not 0 <= short_ids <= MAX_FREQUENT_WORDS:
+        raise ValueError(f"there are at most {MAX_FREQUENT_WORDS} short ids")
     spark, texts = trusted.sparkSession, trusted.select("text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shuffle_partitions(spark), size // _TRAINING_BYTES_PER_SHARD) | 1
-    vocabulary = spark.sparkContext.broadcast(learn_vocabulary(texts))
-
-    seen = texts.mapInArrow(partial(_count_trigrams, vocabulary, shards), PARCELS)
-    counts = materialize(deliver(seen, _add_up, PARCELS), "trigrams")
+    shards = max(shuffle_partitions(spark), size // _TRAINING_BYTES_PER_SHARD)
+    frequent = spark.sparkContext.broadcast(frequent_words(texts, short_ids))
 
-    tallies = "line int, place int, n bigint"
+    seen = texts.mapInArrow(partial(_count_trigrams, frequent, shards), PARCELS)
+    counts = materialize(deliver(seen, partial(_total_trigrams, shards), PARCELS), "trigrams")
     endings = counts.mapInArrow(partial(_count_endings, shards), PARCELS)
-    totals = (
-        deliver(endings, partial(_tally_bigrams, shards), tallies)
-        .unionByName(counts.mapInArrow(_tally_trigrams, tallies))
-        .groupBy("line", "place")
-        .agg(F.sum("n").alias("n"))
-    )
-    with Scratch("tallies") as scratch:
-        totals = scratch.keep(totals).toArrow()
-    lines = np.zeros((7, ID_COUNT))
-    lines[totals["line"].to_numpy(), totals["place"].to_numpy()] = totals["n"].to_numpy()
-    tables = _word_tables(lines[:, : FIRST_WORD + len(vocabulary.value)])
-    return TrigramModel(counts, shards, vocabulary, spark.sparkContext.broadcast(tables))
-
-
-def perplexities(docs: DataFrame, model: TrigramModel) -> DataFrame:
-    """(doc_id, n_words, perplexity) for those of `docs` that have a word. Ids must be unique.
-
-    Every word and the end of the text is predicted. An n-gram model finds nothing wrong with a
-    likely word said over and over, so a word that repeats the two before it counts as unseen.
-    """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    ask = partial(_request, model.vocabulary, model.shards)
-    lanes = _lanes(texts.sample(fraction=_LOAD_SAMPLE, seed=0).mapInArrow(ask, PARCELS))
-    requests = texts.mapInArrow(ask, PARCELS).withColumn("lane", F.spark_partition_id() % lanes)
-    weights = model.counts.mapInArrow(partial(_weigh, model.tables, model.shards), PARCELS)
-    weights = weights.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    uses = deliver(endings, partial(_tally_words, shards), PARCELS)
+    words = materialize(deliver(uses, _total_words, PARCELS), "words")
 
-    homes = max(shuffle_partitions(docs.sparkSession), texts.count() // _DOCUMENTS_PER_SHARD) | 1
-    answer = partial(_answer, model.tables, model.shards, homes)
-    answers = deliver(requests.unionByName(weights), answer, PARCELS)
-    return deliver(answers, _perplexity, "doc_id bigint, n_words bigint, perplexity double")
+    summary = deliver(words.where(F.col("kind") == _SUMMARY), add_up, PARCELS).toArrow()
+    levels = counts.mapInArrow(_count_levels, "level bigint, n bigint").groupBy("level").sum("n")
+    tables = _tables(summary.to_batches(), dict(levels.collect()), shapes_by_code(frequent.value))
+    rare_words = words.where(F.col("kind") == _REPLIES)
+    return TrigramModel(counts, rare_words, shards, frequent, spark.sparkContext.broadcast(tables))
 
 
 def discounts(frequencies: np.ndarray) -> np.ndarray:
@@ -121,176 +122,76 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return np.append(0, counts / 2)
 
 
-def _lanes(sampled_requests: DataFrame) -> Column:
-    """How many tasks share the row's shard, so that a very frequent word pair swamps none."""
-    loads = dict(sampled_requests.groupBy("shard").sum("records").collect())
-    per_task = sum(loads.values()) / shuffle_partitions(sampled_requests.sparkSession)
-    lanes = [round(loads.get(shard, 0) / per_task) for shard in range(max(loads, default=-1) + 1)]
-    wanted = F.get(F.from_json(F.lit(str(lanes)), "array<int>"), F.col("shard"))
-    return F.greatest(wanted, F.lit(1))
-
-
-def _slots_per_shard(shards: int) -> int:
-    return ID_COUNT**2 // shards + 1
-
-
-def _slot(left: np.ndarray, right: np.ndarray, shards: int) -> np.ndarray:
-    """Number the pairs of ids so that those of one shard follow each other."""
-    local, shard = np.divmod(left * ID_COUNT + right, shards)
-    return shard * _slots_per_shard(shards) + local
-
-
-def _pair(shard: int, local: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(local * shards + shard, ID_COUNT)
-
-
-def _shares(keys: np.ndarray, shards: int, *values: np.ndarray) -> Iterator[tuple[int, Columns]]:
-    """Per shard, (local pair, other word, values) for the sorted keys slot * ID_COUNT + word."""
-    slots, words = np.divmod(keys, ID_COUNT)
-    return by_shard(*np.divmod(slots, _slots_per_shard(shards)), words, *values)
-
-
-def _count_trigrams(vocabulary: Broadcast, shards: int, batches: Batches) -> Batches:
+def _count_trigrams(frequent: Broadcast, shards: int, batches: Batches) -> Batches:
     for chunk in chunks(batches, _CHUNK_BYTES):
-        _, u, v, w = trigrams(as_texts(chunk["text"]), vocabulary.value, mark_echoes=False)
-        keys = (_slot(u, v, shards) * ID_COUNT + w)[(v | w) > 0]
-        keys, counts = np.unique(keys, return_counts=True)
-        yield pack(_shares(keys, shards, counts))
+        _, u, v, w = trigrams(as_texts(chunk["text"]), frequent.value, mark_echoes=False)
+        predicts = np.flatnonzero(v | w)
+        *ngrams, counts = fold(u[predicts], v[predicts], w[predicts], np.ones_like(predicts))
+        yield pack(encode(shards, ngrams, counts))
 
 
-def _add_up(shard: int, parcels: Parcels) -> Batches:
-    keyed = ((kind, (local * ID_COUNT + w, counts)) for kind, (local, w, counts) in parcels)
-    keys, counts = total_sums(keyed)
-    yield pack([(shard, (*np.divmod(keys, ID_COUNT), counts))])
+def _total_trigrams(shards: int, _: int, parcels: Parcels) -> Batches:
+    *ngrams, counts = total_counts(parcels)
+    yield pack(encode(shards, ngrams, counts))
 
 
-def _count_endings(shards: int, batches: Batches) -> Batches:
+def _count_levels(batches: Batches) -> Batches:
     for parcel in unpack(batches):
-        local, w, _ = parcel["columns"]
-        _, v = _pair(parcel["shard"], local, shards)
-        slots, counts = np.unique(_slot(v, w, shards), return_counts=True)
-        yield pack(by_shard(*np.divmod(slots, _slots_per_shard(shards)), counts))
-
-
-def _tally(line: int, places: np.ndarray, weights: np.ndarray | None = None) -> pa.RecordBatch:
-    sums = np.bincount(places, weights).astype(np.int64)
-    used = np.flatnonzero(sums).astype(np.int32)
-    return pa.record_batch({"line": np.full_like(used, line), "place": used, "n": sums[used]})
-
-
-def _tally_trigrams(batches: Batches) -> Batches:
-    return (_tally(0, np.minimum(parcel["columns"][2], 5)) for parcel in unpack(batches))
-
-
-def _tally_bigrams(shards: int, shard: int, parcels: Parcels) -> Batches:
-    local, counts = total_sums(parcels)
-    v, w = _pair(shard, local, shards)
-    yield from (_tally(1, np.minimum(counts, 5)), _tally(2, w), _tally(3, v, counts))
-    yield from (_tally(3 + count, v[np.minimum(counts, 3) == count]) for count in (1, 2, 3))
-
-
-def _word_tables(lines: np.ndarray) -> dict[str, np.ndarray]:
-    """The discounts and what the two lower orders need per word, from the numbered tallies."""
-    trigram_frequencies, bigram_frequencies, predecessors, totals, *followers_by_count = lines
-    predecessors = predecessors.astype(np.int64)
-    taken = discounts(np.bincount(predecessors, minlength=5)[1:5])[np.minimum(predecessors, 3)]
-    unigram = predecessors - taken + (taken.mean() or 1)
-    bigram_discounts = discounts(bigram_frequencies[1:5])
-    divisor = np.maximum(totals, 1)
-    return {
-        "unigram": unigram / unigram.sum(),
-        "divisor": divisor,
-        "backoff": np.where(totals > 0, bigram_discounts[1:] @ followers_by_count / divisor, 1),
-        "bigram_discounts": bigram_discounts,
-        "trigram_discounts": discounts(trigram_frequencies[1:5]),
-    }
+        yield pa.record_batch({"level": _LEVELS, "n": _by_level(parcel["columns"][-1]).sum(axis=1)})
 
 
-def _cost(probability: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log(probability) / _LOG_UNIT).astype(np.int64)
+def _by_level(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, _LEVELS[-1]) == _LEVELS[:, None]
 
 
-def _weigh(tables: Broadcast, shards: int, batches: Batches) -> Batches:
-    """Turn stored counts into backoffs for their own shard and bonuses for that of their end."""
+def _count_endings(shards: int, batches: Batches) -> Batches:
     for parcel in unpack(batches):
-        local, w, counts = parcel["columns"]
-        taken = tables.value["trigram_discounts"][np.minimum(counts, 3)]
-        contexts = run_starts(local)
-        mass = np.add.reduceat(taken, contexts)
-        backoffs = _cost(mass / np.add.reduceat(counts, contexts))
-        yield pack([(parcel["shard"], (local[contexts], backoffs))], _BACKOFFS)
-
-        u, v = _pair(parcel["shard"], local, shards)
-        keys = _slot(v, w, shards) * ID_COUNT + u
-        order = np.argsort(keys)
-        bonuses = _cost((counts - taken) / np.repeat(mass, np.diff(contexts, append=len(w))))
-        yield pack(_shares(keys[order], shards, abs(bonuses[order]), bonuses[order] < 0), _BONUSES)
-
-
-def _request(vocabulary: Broadcast, shards: int, batches: Batches) -> Batches:
-    """Ask the shards about each document's distinct trigrams. A parcel lists its doc_ids once."""
-    for chunk in chunks(batches, _CHUNK_BYTES):
-        chunk = chunk.sort_by("doc_id")
-        rows, u, v, w = trigrams(as_texts(chunk["text"]), vocabulary.value, mark_echoes=True)
-        keys = (_slot(v, w, shards) * ID_COUNT + u) * MAX_CHUNK_ROWS + rows
-        keys, counts = np.unique(keys, return_counts=True)
-        keys, rows = np.divmod(keys, MAX_CHUNK_ROWS)
-        doc_ids, shares = chunk["doc_id"].to_numpy(), []
-        for shard, (*columns, asking) in _shares(keys, shards, counts, rows):
-            asks = np.bincount(asking, minlength=len(chunk)) > 0
-            id_steps = np.diff(doc_ids[asks], prepend=0)
-            shares.append((shard, (*columns, asks.cumsum()[asking] - 1, id_steps)))
-        yield pack(shares, _REQUESTS)
-
-
-def _answer(tables: Broadcast, shards: int, homes: int, shard: int, parcels: Parcels) -> Batches:
-    """Send each document's cost and number of predictions in this shard to its home."""
-    for doc_ids, *sums in partial_sums(_join(tables.value, shards, shard, parcels)):
-        order = np.argsort(doc_ids % homes, kind="stable")
-        doc_ids, costs, predictions = (column[order] for column in (doc_ids, *sums))
-        yield pack(by_shard(doc_ids % homes, doc_ids, costs, predictions))
-
-
-def _join(tables: dict, shards: int, shard: int, parcels: Parcels) -> Iterator[Columns]:
-    """Hold the weights of one shard, which arrive first, and stream the requests past them."""
-    keys = bonuses = endings = continuations = contexts = backoffs = np.zeros(0, np.int64)
-    for kind, group in groupby(parcels, itemgetter(0)):
-        blocks = map(itemgetter(1), group)
-        if kind == _BONUSES:
-            keys, bonuses = _sorted_bonuses(blocks)
-            endings, continuations = np.unique(keys // ID_COUNT, return_counts=True)
-        elif kind == _BACKOFFS:
-            contexts, backoffs = next(blocks)
-        else:
-            for local, u, counts, rows, id_steps in blocks:
-                v, w = _pair(shard, local, shards)
-                probability = _bigram(tables, v, w, look_up(endings, continuations, local))
-                probability += look_up(keys, bonuses, local * ID_COUNT + u)
-                probability[(w >= ECHO) & (w < FIRST_WORD)] /= WORDS_PER_SHAPE
-                # The pair of two boundaries predicts nothing; it carries the first word's backoff.
-                predicts = (v | w) > 0
-                costs = _cost(probability) * predicts + look_up(contexts, backoffs, local)
-                sums = (np.bincount(rows, counts * column) for column in (costs, predicts))
-                yield id_steps.cumsum(), *(column.astype(np.int64) for column in sums)
-
-
-def _sorted_bonuses(blocks: Iterable[Columns]) -> Columns:
-    decoded = [
-        (local * ID_COUNT + u, np.exp(_LOG_UNIT * np.where(is_gain, size, -size)))
-        for local, u, size, is_gain in blocks
-    ]
-    keys, bonuses = map(np.concatenate, zip(*decoded))
-    order = np.argsort(keys)
-    return keys[order], bonuses[order]
-
-
-def _bigram(tables: dict, v: np.ndarray, w: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """P(w | v), given the continuation counts of the pairs."""
-    kept = counts - tables["bigram_discounts"][np.minimum(counts, 3)]
-    return kept / tables["divisor"][v] + tables["backoff"][v] * tables["unigram"][w]
-
-
-def _perplexity(_: int, parcels: Parcels) -> Batches:
-    doc_ids, costs, predictions = total_sums(parcels)
-    perplexity = np.exp(_LOG_UNIT * costs / predictions)
-    yield pa.record_batch({"doc_id": doc_ids, "n_words": predictions - 1, "perplexity": perplexity})
+        _, v, w, counts = decode(parcel["columns"])
+        *pairs, continuations = fold(v, w, np.ones_like(counts))
+        yield pack(encode(shards, pairs, continuations))
+
+
+def _tally_words(shards: int, shard: int, parcels: Parcels) -> Batches:
+    """Tell each word's own shard what the pairs of this one add to its tallies."""
+    v, w, counts = total_counts(parcels)
+    words, places = np.unique(np.append(v, w), return_inverse=True)
+    left, right = places.reshape(2, -1)
+    tallies = [np.bincount(right, minlength=len(words))]
+    tallies += [np.bincount(left, weights, len(words)) for weights in (counts, *_by_level(counts))]
+    homes = shard_of(words, words, shards)
+    order = np.argsort(homes, kind="stable")
+    columns = homes, words, np.full_like(words, shard), *tallies
+    yield pack(by_shard(*(column[order] for column in columns)))
+
+
+def _total_words(_: int, parcels: Parcels) -> Batches:
+    """Return each rare word's tallies to the shards that use it, and sum up all words per code."""
+    words, users, *parts = map(np.concatenate, zip(*(columns for _, columns in parcels)))
+    distinct, *tallies = sum_by_key(words, *parts)
+    rare = np.flatnonzero(is_rare(words))
+    places = np.searchsorted(distinct, words[rare])
+    yield pack(by_shard(users[rare], words[rare], *(tally[places] for tally in tallies)), _REPLIES)
+    levels = _by_level(tallies[0]).astype(np.int64)
+    yield pack([(0, sum_by_key(distinct & CODE_MASK, *tallies, *levels))], _SUMMARY)
+
+
+def _tables(summary: Batches, trigrams_by_level: dict[int, int], shapes: np.ndarray) -> Tables:
+    per_code = np.zeros((_TALLIES + len(_LEVELS), len(shapes)), np.int64)
+    for parcel in unpack(summary):
+        codes, *sums = parcel["columns"]
+        per_code[:, codes] = sums
+    tallies, words_by_level = np.split(per_code, [_TALLIES])
+    frequencies = {
+        1: words_by_level.sum(axis=1),
+        2: tallies[2:].sum(axis=1),
+        3: np.array([trigrams_by_level.get(level, 0) for level in _LEVELS]),
+    }
+    taken = {order: discounts(numbers[:4]) for order, numbers in frequencies.items()}
+
+    bigrams = max(int(frequencies[2].sum()), 1)
+    freed = taken[1][np.minimum(_LEVELS, 3)] @ frequencies[1] / bigrams or 1
+    seen = np.bincount(shapes, words_by_level.sum(axis=0))
+    floors = freed * (seen + 1) / (seen + 1).sum() / (seen + UNSEEN_PER_SHAPE)
+    # From here on, a bare shape stands for an unseen word.
+    tallies[:, FIRST_SHAPE:FIRST_WORD] = 0
+    return Tables(taken, tallies, floors[shapes], bigrams)

@@ -2,7 +2,7 @@
 
 A Spark row costs some twenty bytes in a shuffle, several times the word that it would describe.
 Here the records that a task has for one shard travel as a single row, a parcel, with sorted keys
-stored as differences and each byte plane compressed alone. That takes about three bytes a record.
+stored as differences and each byte plane compressed alone. That takes a few bytes a record.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -22,6 +22,7 @@ PARCELS = "shard int, kind int, records int, columns array<binary>"
 
 Columns = Sequence[np.ndarray]
 Handler = Callable[[int, Iterator[tuple[int, Columns]]], Iterable[pa.RecordBatch]]
+Fold = Callable[..., Columns]
 
 _FOLD_RECORDS = 1 << 20
 
@@ -78,29 +79,34 @@ def deliver(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:
     return dealt.sortWithinPartitions(*address, "kind").mapInArrow(run, schema)
 
 
-def partial_sums(blocks: Iterable[Columns]) -> Iterator[Columns]:
+def partial_sums(blocks: Iterable[Columns], fold: Fold = sum_by_key) -> Iterator[Columns]:
     """Add up the values per key, over about a million records at a time."""
     held, records = [], 0
     for columns in blocks:
         held.append(columns)
         records += len(columns[0])
         if records >= _FOLD_RECORDS:
-            yield _summed(held)
+            yield _summed(held, fold)
             held, records = [], 0
     if held:
-        yield _summed(held)
+        yield _summed(held, fold)
 
 
-def total_sums(parcels: Iterable[tuple[int, Columns]]) -> Columns:
+def total_sums(parcels: Iterable[tuple[int, Columns]], fold: Fold = sum_by_key) -> Columns:
     """Add up the values per key over the parcels of a shard, holding little but the result."""
     total: list[Columns] = []
-    for sums in partial_sums(columns for _, columns in parcels):
-        total = [_summed([*total, sums]) if total else sums]
+    for sums in partial_sums((columns for _, columns in parcels), fold):
+        total = [_summed([*total, sums], fold) if total else sums]
     return total[0]
 
 
-def _summed(blocks: list[Columns]) -> Columns:
-    return sum_by_key(*map(np.concatenate, zip(*blocks)))
+def add_up(shard: int, parcels: Iterable[tuple[int, Columns]]) -> Iterator[pa.RecordBatch]:
+    """A handler for `deliver` that leaves one parcel of sums per shard."""
+    yield pack([(shard, total_sums(parcels))])
+
+
+def _summed(blocks: list[Columns], fold: Fold) -> Columns:
+    return fold(*map(np.concatenate, zip(*blocks)))
 
 
 def _squeeze(values: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.corpus import among, distinct_documents, small_batches
-from tallyweir.llm.kneser_ney import fit_model, perplexities
+from tallyweir.llm.kneser_ney import fit_model
+from tallyweir.llm.perplexity import perplexities
 from tallyweir.sources.folders import Scratch, materialize
 
 _ONE_HELD_OUT_IN = 4
@@ -34,7 +35,7 @@ def classify_quality(
         held_out = scratch.keep(trusted.where("held_out").select("doc_id", "lang"))
         model = fit_model(trusted.where("NOT held_out"))
         scratch.discard(trusted)
-        scores = scratch.keep(perplexities(docs, model))
+        scores = perplexities(docs, model)
 
         threshold = tolerance * F.percentile_approx("perplexity", quantile, 100_000)
         languages = scratch.keep(

@@ -1,7 +1,9 @@
-"""The words that a language model knows, as 16-bit ids.
+"""Ids for the words of a language model, however many there are.
 
-Words keep their case and punctuation, which tell much about quality. A word outside the
-vocabulary is replaced by its shape: its use of capitals, digits and signs.
+Words keep their case and punctuation, which tell much about quality. The low 16 bits of an id are
+its code. A frequent word has a code of its own, which only serves to make it short in a shuffle.
+The code of any other word is its shape, that is its use of capitals, digits and signs, and 40 bits
+of its hash follow.
 """
 
 import numpy as np
@@ -11,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyweir.llm.arrays import owners_of
-from tallyweir.llm.texts import Texts, as_texts, between, spaced_words
+from tallyweir.llm.texts import Texts, as_texts, between, spaced_words, string_hashes
 from tallyweir.sources.folders import Scratch
 
-ID_COUNT = 1 << 16
+CODE_BITS = 16
+CODE_MASK = (1 << CODE_BITS) - 1
 BOUNDARY, ECHO, FIRST_SHAPE = 0, 1, 2
 FIRST_WORD = FIRST_SHAPE + 48
+MAX_FREQUENT_WORDS = CODE_MASK + 1 - FIRST_WORD
 
+_HASH_BITS = 40
 
-def learn_vocabulary(texts: DataFrame) -> pa.Array:
-    """The most frequent of the words that occur twice or more, as many as there are ids for."""
+
+def frequent_words(texts: DataFrame, room: int) -> pa.Array:
+    """The `room` most frequent of the words that occur twice or more."""
     words = texts.select(F.explode(F.split("text", r"[ \t-\r]+")).alias("word"))
     counts = words.where("word != ''").groupBy("word").count().where("count > 1")
-    room = ID_COUNT - FIRST_WORD
     with Scratch("vocabulary") as scratch:
         counts = scratch.keep(counts)
         # Each task would hand in a full list of its own, so the words that cannot win go first.
@@ -38,15 +43,24 @@ def learn_vocabulary(texts: DataFrame) -> pa.Array:
     return pa.array([bytes(word) for (word,) in rows], pa.large_binary())
 
 
-def trigrams(texts: Texts, vocabulary: pa.Array, *, mark_echoes: bool) -> list[np.ndarray]:
+def is_rare(ids: np.ndarray) -> np.ndarray:
+    """Whether each id has a hash besides its code."""
+    return ids > CODE_MASK
+
+
+def shapes_by_code(frequent: pa.Array) -> np.ndarray:
+    """The shape that goes with each code. The boundary and the echo are shapes of their own."""
+    return np.append(np.arange(FIRST_WORD), _shapes(as_texts(frequent)))
+
+
+def trigrams(texts: Texts, frequent: pa.Array, *, mark_echoes: bool) -> list[np.ndarray]:
     """The row and the three ids of each trigram, with two boundaries at either end of a text.
 
     With `mark_echoes`, a word that repeats the two before it becomes ECHO. A text without words
     has no trigrams.
     """
     words = spaced_words(texts)
-    known = pc.index_in(words.distinct, value_set=vocabulary).fill_null(-1).to_numpy()
-    ids = np.where(known >= 0, FIRST_WORD + known, _shapes(as_texts(words.distinct)))[words.codes]
+    ids = _ids(words.distinct, frequent)[words.codes]
     rows = owners_of(words.bounds)
     if mark_echoes:
         again = (words.codes[1:] == words.codes[:-1]) & (rows[1:] == rows[:-1])
@@ -60,6 +74,13 @@ def trigrams(texts: Texts, vocabulary: pa.Array, *, mark_echoes: bool) -> list[n
     return [rows, padded[:-2], padded[1:-1], padded[2:]]
 
 
+def _ids(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    known = pc.index_in(words, value_set=frequent).fill_null(-1).to_numpy()
+    hashes = (string_hashes(words) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    long_ids = (np.maximum(hashes, 1) << CODE_BITS) + _shapes(as_texts(words))
+    return np.where(known >= 0, FIRST_WORD + known, long_ids)
+
+
 def _shapes(words: Texts) -> np.ndarray:
     def count(is_counted: np.ndarray, most: int) -> np.ndarray:
         return np.minimum(np.add.reduceat(is_counted, words.bounds[:-1], dtype=np.int32), most)

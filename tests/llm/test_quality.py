@@ -8,19 +8,19 @@ import pytest
 
 from tallyweir.llm import jobs
 from tallyweir.llm.corpus import read_corpus
-from tallyweir.llm.kneser_ney import WORDS_PER_SHAPE, fit_model, perplexities
+from tallyweir.llm.kneser_ney import UNSEEN_PER_SHAPE, fit_model
+from tallyweir.llm.perplexity import perplexities
 from tallyweir.llm.quality import classify_quality
-from tallyweir.llm.vocabulary import FIRST_WORD
+from tallyweir.llm.vocabulary import FIRST_WORD, MAX_FREQUENT_WORDS
 from tallyweir.session import settings
 from tests.llm.support import ODD_DOCUMENTS, ODD_ROWS, documents, prose
 
 
 class Textbook:
-    """Modified Kneser-Ney in dictionaries, for words in lower case. "|" is the boundary."""
+    """Modified Kneser-Ney in dictionaries, for words of letters. "|" is the boundary."""
 
     def __init__(self, texts):
-        frequencies = Counter(word for text in texts for word in text.split())
-        self.known = {word for word, count in frequencies.items() if count > 1}
+        self.shapes = Counter(map(self.shape, {"|", *" ".join(texts).split()}))
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text.split()))
         self.followers, self.discounts = defaultdict(dict), {}
         for length in (2, 1, 0):
@@ -31,14 +31,17 @@ class Textbook:
             self.discounts[length] = [0, *(k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3))]
             counts = Counter(ngram[1:] for ngram in counts)
 
+    def shape(self, word):
+        return word if word in ("|", "ECHO") else word.istitle()
+
     def trigrams(self, words, echoes=()):
-        tokens = [word if word in self.known else "UNKNOWN" for word in words]
-        tokens = ["|", "|", *("ECHO" if i in echoes else t for i, t in enumerate(tokens)), "|"]
+        tokens = ["|", "|", *("ECHO" if i in echoes else t for i, t in enumerate(words)), "|"]
         return list(zip(tokens, tokens[1:], tokens[2:]))
 
     def probability(self, context, word):
-        uniform = 1 / (FIRST_WORD + len(self.known))
-        lower = self.probability(context[1:], word) if context else uniform
+        alike = self.shapes[self.shape(word)]
+        floor = (alike + 1) / (self.shapes.total() + FIRST_WORD) / (alike + UNSEEN_PER_SHAPE)
+        lower = self.probability(context[1:], word) if context else floor
         seen, discounts = self.followers.get(context), self.discounts[len(context)]
         if not seen:
             return lower
@@ -48,25 +51,25 @@ class Textbook:
     def perplexity(self, text):
         words = text.split()
         echoes = {i for i in range(2, len(words)) if words[i] == words[i - 1] == words[i - 2]}
-        logs = [
-            math.log(self.probability((u, v), w) / (WORDS_PER_SHAPE if w.isupper() else 1))
-            for u, v, w in self.trigrams(words, echoes)
-        ]
+        logs = [math.log(self.probability((u, v), w)) for u, v, w in self.trigrams(words, echoes)]
         return math.exp(-sum(logs) / len(logs))
 
 
-@pytest.mark.parametrize("partitions", ["1", "24"])
-def test_perplexity_is_that_of_the_textbook_for_any_sharding(spark, partitions):
+@pytest.mark.parametrize(
+    ("partitions", "short_ids", "passes"), [("1", MAX_FREQUENT_WORDS, 3), ("24", 40, 2), ("5", 0, 1)]
+)
+def test_perplexity_is_that_of_the_textbook_for_any_sharding(spark, partitions, short_ids, passes):
     draw = random.Random(3)
     lexicon = ["".join(draw.choices("abcdefgh", k=6)) for _ in range(3000)]
+    lexicon[::7] = map(str.title, lexicon[::7])
     weights = [1 / rank for rank in range(1, len(lexicon) + 1)]
     texts = [" ".join(draw.choices(lexicon, weights, k=draw.randint(1, 90))) for _ in range(260)]
     training = texts[:200] + texts[:30] + texts[:8] + texts[:3]
     # Enough copies of one text for the shards of its word pairs to need several lanes.
     scored = dict(enumerate([*texts, "so so so so new", *[" ".join(lexicon[:2])] * 4000]))
     with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-        model = fit_model(documents(spark, enumerate(training)))
-        found = perplexities(documents(spark, scored), model).collect()
+        model = fit_model(documents(spark, enumerate(training)), short_ids=short_ids)
+        found = perplexities(documents(spark, scored), model, passes=passes).collect()
 
     textbook = Textbook(training)
     expected = {text: textbook.perplexity(text) for text in set(scored.values())}
@@ -76,6 +79,17 @@ def test_perplexity_is_that_of_the_textbook_for_any_sharding(spark, partitions):
         assert perplexity == pytest.approx(expected[scored[doc_id]], rel=3e-4)
 
 
+def test_the_model_knows_more_words_than_have_short_ids(spark):
+    def text(first):
+        return " ".join(f"w{number}" for number in range(first, first + 100))
+
+    texts = [text(first) for first in range(0, 2 * MAX_FREQUENT_WORDS, 100)]
+    model = fit_model(documents(spark, enumerate(texts * 2)))
+    scores = perplexities(documents(spark, [(-1, text(10**6)), *enumerate(texts)]), model, passes=1)
+    scores = dict(scores.select("doc_id", "perplexity").collect())
+    assert scores.pop(-1) > 100_000 and max(scores.values()) < 2
+
+
 def test_labelled_junk_goes_and_prose_that_the_model_never_saw_stays(spark, given_dir):
     trusted = jobs.trusted_ids(spark, given_dir).where("doc_id % 2 = 0")
     verdicts = classify_quality(read_corpus(spark, given_dir, "documents"), trusted)
