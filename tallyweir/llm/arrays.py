@@ -11,6 +11,12 @@ import pyarrow as pa
 _ODD_CONSTANTS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of lists with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -40,7 +40,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
 
 def small_batches(docs: DataFrame) -> AbstractContextManager:
-    """A block in which Python gets texts in batches of 3 MB. Workers keep their peak memory."""
+    """A block in which Python gets texts in batches of 3 MB, which keeps its workers small."""
     return settings(docs.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"})
 
 

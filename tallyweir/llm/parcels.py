@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyweir.llm.arrays import run_starts, sum_by_key
+from tallyweir.llm.arrays import release_memory, run_starts, sum_by_key
 from tallyweir.session import shuffle_partitions
 
 PARCELS = "shard int, kind int, records int, columns array<binary>"
@@ -59,6 +59,7 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             for row in batch.slice(first, 16).to_pylist():
                 steps, *values = (_expand(column, decompressor) for column in row["columns"])
                 yield row | {"columns": [steps.cumsum(), *values]}
+    release_memory()
 
 
 def deliver(parcels: DataFrame, handle: Handler, schema: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tallyweir.llm.arrays import bounds_of
+from tallyweir.llm.arrays import bounds_of, release_memory
 
 MAX_CHUNK_ROWS = 1 << 14
 
@@ -47,6 +47,7 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Rec
             count = int(np.clip(fitting, 1, MAX_CHUNK_ROWS))
             yield batch.slice(first, count)
             first += count
+    release_memory()
 
 
 def as_texts(column: pa.Array) -> Texts:

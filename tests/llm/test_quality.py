@@ -56,7 +56,8 @@ class Textbook:
 
 
 @pytest.mark.parametrize(
-    ("partitions", "short_ids", "passes"), [("1", MAX_FREQUENT_WORDS, 3), ("24", 40, 2), ("5", 0, 1)]
+    ("partitions", "short_ids", "passes"),
+    [("1", MAX_FREQUENT_WORDS, 3), ("24", 40, 2), ("5", 0, 1)],
 )
 def test_perplexity_is_that_of_the_textbook_for_any_sharding(spark, partitions, short_ids, passes):
     draw = random.Random(3)
