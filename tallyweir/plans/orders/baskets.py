@@ -1,43 +1,59 @@
 """Which parts are ordered together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.operators.ranking import top_per_key
+from tallyweir.session import sized_tasks
 from tallyweir.sources.folders import materialize
 from tallyweir.sources.tables import read_table
 
+_PAIR = ["part", "baskets", "other", "other_baskets"]
+
 
 def parts_bought_together(
-    spark: SparkSession, data_dir: str, *, count: int = 5, large_basket: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 5,
+    large_basket: int = 100,
+    task_rows: int = 1_000_000,
 ) -> DataFrame:
     """For each part, the `count` parts most often ordered with it, with confidence and lift.
 
     A basket is the distinct parts of an order. Ties go to the rarer part, then to the lower key.
     Every basket counts, but those of over `large_basket` parts are not expanded into all their
-    pairs; that limit changes no result.
+    pairs. A task gets about `task_rows` lines or pairs, so more input makes more tasks and not
+    larger ones. Neither limit changes a result.
     """
     lines = read_table(spark, data_dir, "lineitem").where("l_partkey IS NOT NULL")
-    items = lines.selectExpr("l_orderkey AS basket", "l_partkey AS part").distinct()
-    items = materialize(items, "baskets")
-    sizes = materialize(items.groupBy("basket").count(), "baskets")
-    parts = materialize(items.groupBy("part").agg(F.count("*").alias("baskets")), "baskets")
-    large = sizes.where(F.col("count") > large_basket)
-
-    if large.isEmpty():
-        pairs = _count_pairs(items)
-    else:
-        in_small, in_large = (items.join(large, "basket", how) for how in ("anti", "semi"))
-        pairs = _add_large_baskets(_count_pairs(in_small), in_large, parts, count)
-    ranked = pairs.join(parts.toDF("other", "other_baskets"), "other")
-    return _best(ranked, "part", count).join(parts, "part").selectExpr(
-        "part AS l_partkey",
-        "place",
-        "other AS other_partkey",
-        "together",
-        "together / baskets AS confidence",
-        f"together / baskets * {sizes.count()} / other_baskets AS lift",
-    )
+    with sized_tasks(spark, lines.count(), task_rows):
+        items = lines.selectExpr("l_orderkey AS basket", "l_partkey AS part").distinct()
+        items = materialize(items, "baskets")
+        sizes = materialize(items.groupBy("basket").count(), "baskets")
+        parts = materialize(items.groupBy("part").agg(F.count("*").alias("baskets")), "baskets")
+    size = F.col("count")
+    large = sizes.where(size > large_basket)
+    partners = F.when(size > large_basket, count + 1).otherwise(size)
+    n_baskets, n_pairs = sizes.agg(F.count("*"), F.zeroifnull(F.sum(size * partners))).first()
+    is_common = F.col("baskets") * large_basket > task_rows
+
+    with sized_tasks(spark, n_pairs, task_rows):
+        if large.isEmpty():
+            pairs = _count_pairs(items, parts, is_common)
+        else:
+            in_small, in_large = (items.join(large, "basket", how) for how in ("anti", "semi"))
+            pairs = _count_pairs(in_small, parts, is_common)
+            pairs = _add_large_baskets(pairs, in_large, parts, count, task_rows)
+        best = _best(pairs, "part", count).selectExpr(
+            "part AS l_partkey",
+            "place",
+            "other AS other_partkey",
+            "together",
+            "together / baskets AS confidence",
+            f"together / baskets * {n_baskets} / other_baskets AS lift",
+        )
+        return materialize(best, "baskets")
 
 
 def _best(pairs: DataFrame, key: str, count: int) -> DataFrame:
@@ -45,14 +61,28 @@ def _best(pairs: DataFrame, key: str, count: int) -> DataFrame:
     return top_per_key(pairs, [key], order, count)
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy("basket").agg(F.collect_list("part").alias("parts"))
-    pairs = baskets.selectExpr("explode(parts) AS part", "explode(parts) AS other")
-    return pairs.where("part != other").groupBy("part", "other").agg(F.count("*").alias("together"))
+def _count_pairs(items: DataFrame, parts: DataFrame, is_common: Column) -> DataFrame:
+    """How many of the baskets in `items` hold each pair, beside the totals of its two parts.
+
+    All pairs of a part are formed in one task, so that only its best need be shuffled again. Those
+    of a common part could be too many for that, and are spread by both parts.
+    """
+
+    def counted(rows: DataFrame) -> DataFrame:
+        pairs = rows.select("part", "baskets", F.inline("others")).where("part != other")
+        return pairs.groupBy(_PAIR).agg(F.count("*").alias("together"))
+
+    others = F.expr("collect_list(struct(part AS other, baskets AS other_baskets)) AS others")
+    baskets = items.join(parts, "part").repartition("basket").groupBy("basket").agg(others)
+    rows = baskets.selectExpr("inline(others) AS (part, baskets)", "others")
+    pairs = counted(rows.where(~is_common).repartition("part"))
+    if parts.where(is_common).isEmpty():
+        return pairs
+    return pairs.unionByName(counted(rows.where(is_common)))
 
 
 def _add_large_baskets(
-    pairs: DataFrame, items: DataFrame, parts: DataFrame, count: int
+    pairs: DataFrame, items: DataFrame, parts: DataFrame, count: int, task_rows: int
 ) -> DataFrame:
     """Add the large baskets in `items` to the counts, and the new pairs that could win a place.
 
@@ -70,16 +100,23 @@ def _add_large_baskets(
     )
     met = classes.join(offers, "basket").groupBy("class", "other", "other_baskets").count()
     winners = _best(met.withColumnRenamed("count", "together"), "class", count + 1)
+    meetings = (
+        leaders.select("place", F.explode("large").alias("basket"))
+        .groupBy("basket")
+        .agg(F.expr("count_if(place = 1) * count(*) AS rows"))
+    )
+    with sized_tasks(items.sparkSession, meetings.agg(F.sum("rows")).first()[0], task_rows):
+        winners = materialize(winners, "baskets")
 
-    new_pairs = members.join(materialize(winners, "baskets"), "class").where("part != other")
+    new_pairs = members.join(winners, "class").where("part != other")
     candidates = (
-        pairs.unionByName(new_pairs.selectExpr("part", "other", "0L AS together"))
-        .groupBy("part", "other")
+        pairs.unionByName(new_pairs.selectExpr(*_PAIR, "0L AS together"))
+        .groupBy(_PAIR)
         .agg(F.sum("together").alias("together"))
     )
     shared = "zeroifnull(array_size(array_intersect(large, other_large)))"
     return (
         candidates.join(members.select("part", "large"), "part", "left")
         .join(members.selectExpr("part AS other", "large AS other_large"), "other", "left")
-        .selectExpr("part", "other", f"together + {shared} AS together")
+        .selectExpr(*_PAIR, f"together + {shared} AS together")
     )
