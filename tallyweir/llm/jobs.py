@@ -39,15 +39,21 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and the rest with its digest.
+
+    `n_bytes` is the length before the removal. The counts and the digest go by bytes. `text` also
+    loses any character that a repeat covers in part, so it stays valid. Null texts are empty.
+    """
     docs = distinct_documents(read_corpus(spark, data_dir, "documents"))
     removed = F.expr("aggregate(spans, 0, (total, span) -> total + span.end - span.start)")
+    rest = without_spans(F.col("text"), F.col("spans"), whole_characters=True)
     return join_spans(docs, repeated_spans(docs)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
         F.zeroifnull(removed).cast("bigint").alias("n_removed"),
         F.zeroifnull(F.array_size("spans")).cast("bigint").alias("n_spans"),
         F.sha2(without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
+        rest.cast("string").alias("text"),
     )
 
 
