@@ -1,6 +1,6 @@
 """The operators applied to the tables of a corpus folder, with their production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyweir.functions.columns import or_empty
@@ -13,7 +13,7 @@ from tallyweir.llm.languages import fit_languages, identify_languages
 from tallyweir.llm.near_duplicates import near_duplicate_groups
 from tallyweir.llm.packing import assemble_sequences, pack_documents
 from tallyweir.llm.quality import classify_quality
-from tallyweir.llm.repeats import join_spans, repeated_spans, without_spans
+from tallyweir.llm.repeats import join_spans, repeated_spans, repeated_word_spans, without_spans
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +43,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `n_bytes` is the length before the removal. The counts and the digest go by bytes. `text` also
     loses any character that a repeat covers in part, so it stays valid. Null texts are empty.
+
+    Fifty words are often under 400 bytes. `n_repeated_words` counts the input's words in repeats of
+    over fifty words, removed or not, and `has_repeat` tells of a repeat of either kind.
     """
+
+    def covered(spans: str) -> Column:
+        total = F.expr(f"aggregate({spans}, 0, (total, span) -> total + span.end - span.start)")
+        return F.zeroifnull(total).cast("bigint")
+
     docs = distinct_documents(read_corpus(spark, data_dir, "documents"))
-    removed = F.expr("aggregate(spans, 0, (total, span) -> total + span.end - span.start)")
+    word_spans = repeated_word_spans(docs).withColumnRenamed("spans", "word_spans")
     rest = without_spans(F.col("text"), F.col("spans"), whole_characters=True)
-    return join_spans(docs, repeated_spans(docs)).select(
+    return join_spans(join_spans(docs, repeated_spans(docs)), word_spans).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
-        F.zeroifnull(removed).cast("bigint").alias("n_removed"),
+        covered("spans").alias("n_removed"),
         F.zeroifnull(F.array_size("spans")).cast("bigint").alias("n_spans"),
         F.sha2(without_spans(F.col("text"), F.col("spans")), 256).alias("kept_sha256"),
         rest.cast("string").alias("text"),
+        covered("word_spans").alias("n_repeated_words"),
+        F.expr("spans IS NOT NULL OR word_spans IS NOT NULL").alias("has_repeat"),
     )
 
 

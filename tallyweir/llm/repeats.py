@@ -26,13 +26,15 @@ from tallyweir.functions.columns import let, or_empty
 from tallyweir.llm.arrays import owners_of, run_starts, window_hashes, window_minima
 from tallyweir.llm.corpus import distinct_documents, small_batches
 from tallyweir.llm.suffix_sort import common_prefixes, suffix_array
-from tallyweir.llm.texts import Texts, as_texts, chunks
+from tallyweir.llm.texts import Texts, as_texts, chunks, spaced_words, string_hashes
 from tallyweir.session import shuffle_partitions
 from tallyweir.sources.folders import Scratch, materialize
 
 _SLAB_BYTES = 1 << 17
 _SHARD_BYTES = 1 << 16
 _MAX_LOOP_WINDOWS = 1024
+_WORD_CHUNK_BYTES = 1 << 20
+_HASH_BYTES = 8
 _PIECES = (
     "doc_id bigint, origin int, start int, length int, anchor bigint, digest bigint, looped boolean"
 )
@@ -71,6 +73,27 @@ def repeated_spans(docs: DataFrame, *, min_bytes: int = 400, max_pieces: int = 1
         return materialize(_merge(reduce(DataFrame.unionByName, found)), "repeated-spans")
 
 
+def repeated_word_spans(docs: DataFrame, *, min_words: int = 51) -> DataFrame:
+    """Like `repeated_spans`, but passages and their `spans` are counted in words, not in bytes.
+
+    Words lie between ASCII white space of any kind and length, and keep their case and punctuation.
+    Each is sorted as its 64-bit hash, which gives all passages of `min_words` words one width.
+    """
+    if min_words < 1:
+        raise ValueError("a passage has at least one word")
+    texts = distinct_documents(docs.select(F.col("doc_id").cast("bigint"), "text"))
+    with small_batches(docs), Scratch("repeats") as scratch:
+        hashed = scratch.keep(texts.mapInArrow(_hash_words, "doc_id bigint, text binary"))
+        found = repeated_spans(hashed, min_bytes=min_words * _HASH_BYTES)
+
+    # A span can reach a few bytes into the hashes of the different words on either side.
+    def whole_words(span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _HASH_BYTES), F.floor(span["end"] / _HASH_BYTES)
+        return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+    return found.withColumn("spans", F.transform("spans", whole_words))
+
+
 def remove_repeats(docs: DataFrame, *, min_bytes: int = 400) -> DataFrame:
     """`docs` with the passages that `repeated_spans` finds cut out of their text.
 
@@ -116,6 +139,15 @@ def without_spans(text: Column, spans: Column, *, whole_characters: bool = False
     return let(or_empty(text).cast("binary"), remaining)
 
 
+def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the hashes of its words, one after another."""
+    for chunk in chunks(batches, _WORD_CHUNK_BYTES):
+        words = spaced_words(as_texts(chunk["text"]))
+        hashes = string_hashes(words.distinct)[words.codes]
+        contents = (part.tobytes() for part in np.split(hashes, words.bounds[1:-1]))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "text": pa.array(contents, pa.binary())})
+
+
 def _cut(
     width: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
